@@ -1,0 +1,79 @@
+"""Joins that stay balanced when a few keys hold a large share of one side.
+
+A fact table can have a key (one borrower, one source) with a third of all rows; a
+plain shuffle join sends all of them to one task. ``find_hot_keys`` finds such keys and
+``salted_join`` spreads each of them over several tasks: fact rows of a hot key get a
+salt from a hash of the row, and the other side's rows of that key are repeated once per
+salt. Rows of other keys keep salt 0. The result is exactly that of the plain join, for
+any choice of hot keys; only the work distribution changes.
+
+Adaptive execution can also split skewed partitions at runtime; the explicit salt keeps
+the plan balanced where that does not apply (for example below another exchange on the
+same key) and makes the distribution independent of runtime thresholds.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+SALT = "_salt"
+
+
+def find_hot_keys(df: DataFrame, key: str, *, min_share: float = 0.01,
+                  min_rows: int = 10_000) -> list:
+    """Keys holding at least ``min_share`` of the rows of ``df`` and at least ``min_rows``
+    rows. At most ``1 / min_share`` keys can qualify, so the list brought to the driver
+    has a proven bound; the count itself is a partial (map-side) aggregation over the key
+    column only."""
+    keys = df.select(key).where(F.col(key).isNotNull())
+    total = keys.count()
+    threshold = max(min_rows, math.ceil(total * min_share))
+    bound = int(1 / min_share) + 1
+    hot = (keys.groupBy(key).count().where(F.col("count") >= threshold)
+           .select(key).limit(bound).collect())
+    return sorted(r[0] for r in hot)
+
+
+def salt_buckets(df: DataFrame, buckets: int | None) -> int:
+    if buckets:
+        return buckets
+    return max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def salt_facts(facts: DataFrame, key: str, hot_keys: Sequence, buckets: int) -> DataFrame:
+    """Add ``_salt``: a deterministic hash of the whole row for hot keys, 0 otherwise.
+    Deterministic so that a retried task sends every row to the same place."""
+    row_hash = F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(buckets))
+    return facts.withColumn(
+        SALT, F.when(F.col(key).isin(list(hot_keys)), row_hash).otherwise(F.lit(0)).cast("int"))
+
+
+def replicate_for_salts(side: DataFrame, key: str, hot_keys: Sequence,
+                        buckets: int) -> DataFrame:
+    """Repeat the rows of hot keys once per salt value (0 .. buckets-1); others get 0."""
+    salts = F.when(F.col(key).isin(list(hot_keys)), F.sequence(F.lit(0), F.lit(buckets - 1))) \
+        .otherwise(F.array(F.lit(0)))
+    return side.withColumn(SALT, F.explode(salts))
+
+
+def salted_join(facts: DataFrame, other: DataFrame, *, fact_key: str, other_key: str,
+                condition: Column | None = None, how: str = "left",
+                hot_keys: Sequence = (), buckets: int | None = None) -> DataFrame:
+    """``facts JOIN other ON fact_key = other_key [AND condition]``, with hot keys salted.
+
+    Column names of the two sides must not collide (except through ``condition``).
+    ``how`` is ``inner`` or ``left`` (facts kept).
+    """
+    equal = F.col(fact_key) == F.col(other_key)
+    cond = equal if condition is None else equal & condition
+    if not hot_keys:
+        return facts.join(other, cond, how)
+    n = salt_buckets(facts, buckets)
+    f = salt_facts(facts, fact_key, hot_keys, n)
+    o = replicate_for_salts(other, other_key, hot_keys, n).withColumnRenamed(SALT, "_osalt")
+    joined = f.join(o, cond & (F.col(SALT) == F.col("_osalt")), how)
+    return joined.drop(SALT, "_osalt")
