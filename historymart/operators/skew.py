@@ -66,7 +66,7 @@ def salted_join(facts: DataFrame, other: DataFrame, *, fact_key: str, other_key:
     """``facts JOIN other ON fact_key = other_key [AND condition]``, with hot keys salted.
 
     Column names of the two sides must not collide (except through ``condition``).
-    ``how`` is ``inner`` or ``left`` (facts kept).
+    ``how`` is ``inner``, ``left`` (facts kept) or ``left_anti`` (facts with no match).
     """
     equal = F.col(fact_key) == F.col(other_key)
     cond = equal if condition is None else equal & condition
