@@ -247,7 +247,7 @@ def refresh_point_in_time_facts(stored_facts: DataFrame, loans: DataFrame,
     Equal to rebuilding the fact on ``new_history`` when ``stored_facts`` was built from
     ``old_history`` and the same loans."""
     changed = changed_customers(old_history, new_history)
-    keep = stored_facts.join(changed, "customer_id", "left_anti")
+    keep = stored_facts.join(changed, "customer_id", "left_anti").select(*stored_facts.columns)
     affected = loans.join(changed, "customer_id", "left_semi")
     redo = marts.type2_facts(affected, new_history, hot_keys)
     return keep.unionByName(redo.select(*stored_facts.columns))
