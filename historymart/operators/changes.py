@@ -124,10 +124,11 @@ def apply_changes(history: DataFrame, changes: DataFrame, *, key: str = "custome
 
 def replica_after_changes(current: DataFrame, changes: DataFrame, *, key: str = "customer_id",
                           columns: Sequence[str], order: str = "change_id",
-                          op: str = "op") -> DataFrame:
+                          op: str = "op", tombstones: bool = False) -> DataFrame:
     """A current replica (one row per key) after applying changes in ``order``: the last
     change of a key decides: an upsert sets the row to its image, a delete removes it.
-    Keys without changes keep their row. Applying the same changes again changes nothing."""
+    Keys without changes keep their row. Applying the same changes again changes nothing.
+    With ``tombstones``, removed keys stay as rows with ``_live`` false."""
     payload = [c for c in columns if c != key]
     last = (changes.groupBy(key)
             .agg(F.max(F.struct(F.col(order).alias("_o"), F.col(op).alias("_op"),
@@ -135,7 +136,11 @@ def replica_after_changes(current: DataFrame, changes: DataFrame, *, key: str =
     j = current.select(key, F.struct(*payload).alias("_r")).join(last, key, "full")
     deleted = F.col("_c._op") == F.lit(DELETE_OP)
     upserted = F.col("_c._op").isin(*UPSERT_OPS)
-    out = j.where(~F.coalesce(deleted, F.lit(False))
-                  & (F.col("_r").isNotNull() | F.coalesce(upserted, F.lit(False))))
-    return out.select(key, *[
-        F.when(upserted, F.col(f"_c.{c}")).otherwise(F.col(f"_r.{c}")).alias(c) for c in payload])
+    live = ~F.coalesce(deleted, F.lit(False)) & (
+        F.col("_r").isNotNull() | F.coalesce(upserted, F.lit(False)))
+    out = j if tombstones else j.where(live)
+    cols = [key, *[F.when(upserted, F.col(f"_c.{c}")).otherwise(F.col(f"_r.{c}")).alias(c)
+                   for c in payload]]
+    if tombstones:
+        cols.append(live.alias("_live"))
+    return out.select(*cols)

@@ -34,3 +34,9 @@ def test_odd_tables(spark, data_root, job, sql):
     """The small copy with nulls, repeated rows and repeated keys."""
     odd = data_root + "/odd"
     assert_same(job(spark, odd), odd, load_sql(sql))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_check_suite_matches_reference_sql(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    assert_same(checks.dq_suite(spark, tables), tables, load_sql("declared_check_results"))
