@@ -270,3 +270,44 @@ def fct_type2_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = f"{root}/fct_loans_type2"
     merged.write.parquet(target)
     return spark.read.parquet(target)
+
+
+# ---------------------------------------------------------------- extract comparison
+
+DIFF_COLUMNS = ["full_name", "email", "city", "risk_tier", "member_since", "updated_at",
+                "is_deleted"]
+
+
+def extract_changes(extracts: DataFrame) -> DataFrame:
+    """Per extract after the first and customer: inserted, deleted or changed against the
+    extract at the next smaller extracted_at; valid rows only (quarantined keys count as
+    absent), exact null-safe comparison, synced_at ignored.
+
+    Each extract's valid rows are also keyed by the following run, so one full outer join
+    on (run, customer) pairs every row with its predecessor."""
+    runs = run_values(extracts, "extracted_at")
+    valid = classify_extract(extracts, by=["extracted_at"]).where("is_valid") \
+        .select("extracted_at", "customer_id", *DIFF_COLUMNS)
+    if len(runs) < 2:
+        return valid.select("extracted_at", "customer_id", F.lit(None).cast("string")
+                            .alias("change")).where(F.lit(False))
+    next_run = F.create_map(*[x for a, b in zip(runs, runs[1:])
+                              for x in (ts_literal(a), ts_literal(b))])
+    later = valid.where(F.col("extracted_at") > ts_literal(runs[0]))
+    earlier = valid.where(F.col("extracted_at") < ts_literal(runs[-1])).select(
+        next_run[F.col("extracted_at")].alias("extracted_at"), "customer_id",
+        *[F.col(c).alias(f"prev_{c}") for c in DIFF_COLUMNS], F.lit(True).alias("_was"))
+    j = later.withColumn("_is", F.lit(True)).join(earlier, ["extracted_at", "customer_id"], "full")
+    changed = F.lit(False)
+    for c in DIFF_COLUMNS:
+        changed = changed | ~F.col(c).eqNullSafe(F.col(f"prev_{c}"))
+    change = (F.when(F.col("_was").isNull(), F.lit("inserted"))
+              .when(F.col("_is").isNull(), F.lit("deleted"))
+              .when(changed, F.lit("changed")))
+    return j.select("extracted_at", "customer_id", change.alias("change")) \
+        .where(F.col("change").isNotNull())
+
+
+def extract_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inserted, deleted and changed customers between consecutive customer extracts."""
+    return extract_changes(read_table(spark, tables_dir, "customer_extracts"))

@@ -20,6 +20,7 @@ CASES = [
     (snapshots.source_load_customers, "valid_extract_rows"),
     (snapshots.extract_validation, "quarantined_extract_rows"),
     (snapshots.source_load_loans, "current_loans"),
+    (snapshots.extract_diff, "changes_between_consecutive_extracts"),
 ]
 
 
