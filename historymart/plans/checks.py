@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,8 +56,12 @@ def suite_on(spark: SparkSession, marts_tables: dict[str, DataFrame],
     tables["customer_extracts"] = extracts
     rule_list = [r.asDict() for r in rules.orderBy("rule_id").collect()]
     results, failing = run_checks(tables, rule_list, CHECKS_AS_OF)
-    results.write.mode("overwrite").parquet(f"{root}/dq_results")
-    failing.write.mode("overwrite").partitionBy("rule_id").parquet(f"{root}/dq_failures")
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        done = [pool.submit(results.write.mode("overwrite").parquet, f"{root}/dq_results"),
+                pool.submit(failing.write.mode("overwrite").partitionBy("rule_id").parquet,
+                            f"{root}/dq_failures")]
+        for f in done:
+            f.result()
     return spark.read.parquet(f"{root}/dq_results").orderBy("rule_id")
 
 

@@ -29,7 +29,7 @@ from historymart.operators.reconcile import (
 from historymart.operators.skew import find_hot_keys
 from historymart.session import job_dir
 from historymart.sources.schemas import CUSTOMER_COLUMNS, LOAN_COLUMNS
-from historymart.sources.tables import publish_table, publish_view, read_table
+from historymart.sources.tables import publish_table, publish_tables, publish_view, read_table
 from historymart.sources.validation import current_loans
 
 FACT_COLUMNS = ["loan_id", "customer_id", "loan_type", "principal_amount",
@@ -50,8 +50,13 @@ def stored_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_history(read_table(spark, tables_dir, "customer_history"))
 
 
-def loans_current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current_loans(read_table(spark, tables_dir, "loans"))
+def loans_current(spark: SparkSession, tables_dir: str,
+                  columns: list[str] | None = None) -> DataFrame:
+    """Current loans (all seven columns, or ``columns``)."""
+    return current_loans(read_table(spark, tables_dir, "loans"), columns or LOAN_COLUMNS)
+
+
+SUMMARY_COLUMNS = ["customer_id", "principal_amount", "origination_date"]
 
 
 def hot_borrowers(spark: SparkSession, tables_dir: str) -> list:
@@ -188,21 +193,22 @@ def fact_preview(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame
 
 def type1_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Principal and loan count per current tier; the NULL group holds unresolved loans."""
-    t1, _ = attribution_summaries(loans_current(spark, tables_dir),
+    t1, _ = attribution_summaries(loans_current(spark, tables_dir, SUMMARY_COLUMNS),
                                   stored_history(spark, tables_dir))
     return t1.select("risk_tier", "total_principal_type1", "loan_count_type1")
 
 
 def type2_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Principal and loan count per tier at origination; unresolved loans left out."""
-    _, t2 = attribution_summaries(loans_current(spark, tables_dir),
+    _, t2 = attribution_summaries(loans_current(spark, tables_dir, SUMMARY_COLUMNS),
                                   stored_history(spark, tables_dir))
     return t2.select("risk_tier", "total_principal_type2", "loan_count_type2")
 
 
 def report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The misattribution report, computed (not stored)."""
-    return reconcile_report(loans_current(spark, tables_dir), stored_history(spark, tables_dir))
+    return reconcile_report(loans_current(spark, tables_dir, SUMMARY_COLUMNS),
+                            stored_history(spark, tables_dir))
 
 
 def misattribution_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -215,13 +221,13 @@ def misattribution_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def misattribution_by_loan_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report per (loan_type, tier); loan_type text exact, NULL its own group."""
-    return reconcile_report(loans_current(spark, tables_dir), stored_history(spark, tables_dir),
-                            by=["loan_type"])
+    return reconcile_report(loans_current(spark, tables_dir, [*SUMMARY_COLUMNS, "loan_type"]),
+                            stored_history(spark, tables_dir), by=["loan_type"])
 
 
 def misattribution_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report per (first day of the origination month, tier)."""
-    loans = loans_current(spark, tables_dir).withColumn(
+    loans = loans_current(spark, tables_dir, SUMMARY_COLUMNS).withColumn(
         "origination_month", F.trunc("origination_date", "month"))
     return reconcile_report(loans, stored_history(spark, tables_dir), by=["origination_month"])
 
@@ -232,14 +238,14 @@ def build_marts_from(spark: SparkSession, history: DataFrame, loans: DataFrame,
     replaced in full. The report is computed from the stored facts. Returns the stored
     tables read back."""
     publish_view(loans, "stg_loans_current")
-    out = {}
-    out["dim_customers"] = current_dimension(history)
-    out["dim_customers_history"] = history_dimension(history)
-    out["fct_loans_type1"] = type1_facts(loans, history, hot_keys)
-    out["fct_loans_type2"] = type2_facts(loans, history, hot_keys)
-    stored = {}
-    for name, df in out.items():
-        stored[name] = spark.read.parquet(publish_table(df, root, "marts", name))
+    out = {
+        "dim_customers": current_dimension(history),
+        "dim_customers_history": history_dimension(history),
+        "fct_loans_type1": type1_facts(loans, history, hot_keys),
+        "fct_loans_type2": type2_facts(loans, history, hot_keys),
+    }
+    stored = {name: spark.read.parquet(path)
+              for name, path in publish_tables(out, root, "marts").items()}
     f1, f2 = stored["fct_loans_type1"], stored["fct_loans_type2"]
     t1 = f1.groupBy(F.col("risk_tier_current").alias("risk_tier")).agg(
         F.sum("principal_amount").cast("decimal(24,2)").alias("total_principal_type1"),

@@ -36,6 +36,7 @@ def build_session(master: str | None = None, app_name: str = "historymart",
         builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.ui.enabled"] = "false"
+    conf["spark.ui.showConsoleProgress"] = "false"
     conf.update(extra_conf or {})
     for k, v in conf.items():
         builder = builder.config(k, v)

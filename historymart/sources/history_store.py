@@ -20,7 +20,6 @@ from historymart.sources.schemas import CUSTOMER_HISTORY_SCHEMA, HISTORY_COLUMNS
 _RUN_LOG_SCHEMA = T.StructType([
     T.StructField("run_ts", T.StringType()),
     T.StructField("location", T.StringType()),
-    T.StructField("rows", T.LongType()),
     T.StructField("committed_at", T.StringType()),
 ])
 
@@ -72,8 +71,7 @@ class HistoryStore:
 
     def commit(self, run_ts: dt.datetime | str, location: str) -> dict:
         """Record a finished run; the history at ``location`` must be fully written."""
-        rows = read_history(self.spark, location).count()
-        entry = {"run_ts": _ts_text(run_ts), "location": location, "rows": rows,
+        entry = {"run_ts": _ts_text(run_ts), "location": location,
                  "committed_at": dt.datetime.now(dt.timezone.utc).isoformat()}
         (self.spark.createDataFrame([entry], _RUN_LOG_SCHEMA)
              .coalesce(1).write.mode("append").json(self.log_path))

@@ -7,6 +7,8 @@ being read.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,6 +57,17 @@ def publish_table(df: DataFrame, root: str, layer: str, name: str) -> str:
     return path
 
 
+def publish_tables(tables: dict[str, DataFrame], root: str, layer: str,
+                   threads: int = 4) -> dict[str, str]:
+    """Rebuild several independent marts at once: each write is its own Spark job,
+    submitted from a small thread pool so the jobs share the cluster instead of running
+    one after another. Returns their locations."""
+    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(tables)))) as pool:
+        futures = {name: pool.submit(publish_table, df, root, layer, name)
+                   for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def write_clustered(df: DataFrame, keys: list[str], target: str,
                     files: int | None = None) -> str:
     """Write ``df`` range-partitioned and sorted by ``keys``.

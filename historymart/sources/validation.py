@@ -102,10 +102,15 @@ def latest_per_key(df: DataFrame, key: str, order_by: str,
                         F.col(f"_r.{c}").alias(c) for c in columns]))
 
 
-def current_loans(loans: DataFrame) -> DataFrame:
-    """Current loans: per loan_id the delivery with the greatest synced_at, seven columns
-    as delivered (nothing is repaired). Applying a delivery twice changes nothing."""
-    return latest_per_key(loans, "loan_id", "synced_at", LOAN_COLUMNS)
+def current_loans(loans: DataFrame, columns: Sequence[str] = LOAN_COLUMNS) -> DataFrame:
+    """Current loans: per loan_id the delivery with the greatest synced_at, as delivered
+    (nothing is repaired). Applying a delivery twice changes nothing.
+
+    ``columns`` limits what is carried through the aggregation (loan_id and synced_at
+    are always included); deliveries equal in loan_id and synced_at are identical, so any
+    subset picks values of the same delivery."""
+    cols = ["loan_id", *[c for c in columns if c not in ("loan_id", "synced_at")], "synced_at"]
+    return latest_per_key(loans.select(*cols), "loan_id", "synced_at", cols)
 
 
 def dedupe_changes(cdc: DataFrame) -> DataFrame:
