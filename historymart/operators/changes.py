@@ -50,16 +50,15 @@ def apply_changes(history: DataFrame, changes: DataFrame, *, key: str = "custome
     cols = history_columns(columns)
     image = [c for c in columns if c not in (key, synced_at)]
 
-    marked = mark_open_versions(history, key=key, columns=columns)
-    heads = marked.where(F.col("_head")).select(
-        key,
-        (F.col("valid_to").isNull()).alias("_start_open"),
-        F.when(F.col("valid_to").isNull(), F.col("valid_from")).alias("_vf0"),
-        F.col("_last_to").alias("_l0"))
+    closed, open_rows, last_to = mark_open_versions(history, key=key, columns=columns)
+    heads = open_rows.where(F.col("_head")).select(
+        key, F.lit(True).alias("_start_open"), F.col("valid_from").alias("_vf0"))
 
     ch = changes.select(key, order, op, changed_at, synced_from, *image)
-    ch = ch.join(heads, key, "left").select(
-        "*", F.coalesce(F.col("_start_open"), F.lit(False)).alias("_open0")).drop("_start_open")
+    ch = (ch.join(heads, key, "left")
+          .join(last_to.withColumnRenamed("_last_to", "_l0"), key, "left")
+          .select("*", F.coalesce(F.col("_start_open"), F.lit(False)).alias("_open0"))
+          .drop("_start_open"))
 
     by_key = Window.partitionBy(key).orderBy(order)
     before = by_key.rowsBetween(Window.unboundedPreceding, -1)
@@ -114,12 +113,13 @@ def apply_changes(history: DataFrame, changes: DataFrame, *, key: str = "custome
 
     first_event = events.where(F.col("_ev_no") == 1).select(
         key, F.col("_t").alias("_close_at"), F.col("_open0").alias("_closes_head"))
-    touched = marked.join(first_event, key, "left")
-    closes = F.col("_head") & F.col("valid_to").isNull() & F.coalesce(F.col("_closes_head"), F.lit(False))
+    # Closed versions never change; only open rows meet the keys' first events.
+    touched = open_rows.join(first_event, key, "left")
+    closes = F.col("_head") & F.coalesce(F.col("_closes_head"), F.lit(False))
     kept = touched.select(*[
         F.when(closes, F.col("_close_at")).otherwise(F.col("valid_to")).alias("valid_to")
         if c == "valid_to" else F.col(c) for c in cols])
-    return kept.unionByName(new_versions)
+    return closed.unionByName(kept).unionByName(new_versions)
 
 
 def replica_after_changes(current: DataFrame, changes: DataFrame, *, key: str = "customer_id",

@@ -21,10 +21,12 @@ left alone. Closed versions never change. A run that would close a version at or
 its start is rejected: the job fails while writing rather than storing an inverted
 interval.
 
-Execution: the history is hash-partitioned on the key once; de-duplication, the window
-that finds each key's open version and the full outer join with the (key-grouped)
-extract all reuse that partitioning, and each key emits its closed and new rows from a
-single ``explode``, so the join is evaluated once.
+Execution: closed versions never change, so they flow from the scan to the output with
+no shuffle. Only open versions (about one per key) are hash-partitioned on the key,
+ranked to find each key's open version, and joined with the key-grouped extract and a
+per-key aggregate of the latest close; each key emits its closed and new rows from a
+single ``explode``, so the join is evaluated once. De-duplicating the input costs one
+shuffle and is skipped for histories this library wrote itself.
 """
 
 from __future__ import annotations
@@ -58,36 +60,46 @@ def initial_snapshot(extract_rows: DataFrame, *, key: str = "customer_id",
 
 
 def mark_open_versions(history: DataFrame, *, key: str = "customer_id",
-                       columns: Sequence[str] = CUSTOMER_COLUMNS) -> DataFrame:
-    """Distinct history rows with ``_head`` (the key's open version, or its latest closed
-    version when none is open) and ``_last_to`` (the key's latest ``valid_to``).
-
-    The open version is the open row with the latest ``valid_from``; ties are broken by
-    the version key and then the other columns, so the choice never depends on row order.
+                       columns: Sequence[str] = CUSTOMER_COLUMNS,
+                       distinct_input: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Split the (distinct) history for a merge: ``(closed, open_rows, last_to)``.
+
+    * ``closed``: rows with a ``valid_to``; they never change, so they are passed on as
+      they are, with no shuffle.
+    * ``open_rows``: rows without ``valid_to``, with ``_head`` marking each key's open
+      version (the latest ``valid_from``, then the greatest version key, then the other
+      columns, so the choice never depends on row order). Only these rows (about one per
+      key) are shuffled and sorted.
+    * ``last_to``: per key, its latest ``valid_to`` (a partial aggregation).
+
+    ``distinct_input`` skips de-duplication when the history is known to hold no
+    repeated rows (for example one this library wrote).
     """
     cols = history_columns(columns)
+    h = history.select(*cols)
+    if not distinct_input:
+        h = h.dropDuplicates()
+    closed = h.where(F.col("valid_to").isNotNull())
     rest = [c for c in cols if c not in ("valid_to", "valid_from", "version_key")]
-    order = ([F.col("valid_to").isNull().desc(), F.col("valid_from").desc(),
-              F.col("version_key").desc()] + [F.col(c).desc() for c in rest])
-    by_key = Window.partitionBy(key).orderBy(*order)
-    whole_key = by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (history.select(*cols)
-            .repartition(key)
-            .dropDuplicates()
-            .withColumn("_head", F.row_number().over(by_key) == 1)
-            .withColumn("_last_to", F.max("valid_to").over(whole_key)))
+    order = ([F.col("valid_from").desc(), F.col("version_key").desc()]
+             + [F.col(c).desc() for c in rest])
+    open_rows = h.where(F.col("valid_to").isNull()).withColumn(
+        "_head", F.row_number().over(Window.partitionBy(key).orderBy(*order)) == 1)
+    last_to = closed.groupBy(key).agg(F.max("valid_to").alias("_last_to"))
+    return closed, open_rows, last_to
 
 
 def snapshot(history: DataFrame, extract_state: DataFrame, run_ts: dt.datetime | str, *,
              key: str = "customer_id", updated_at: str = "updated_at",
              columns: Sequence[str] = CUSTOMER_COLUMNS, strategy: str = TIMESTAMP,
              check_cols: Sequence[str] = ("risk_tier",),
-             invalidate_hard_deletes: bool = True) -> DataFrame:
+             invalidate_hard_deletes: bool = True, distinct_input: bool = False) -> DataFrame:
     """Apply one full extract to ``history`` and return the whole new history.
 
     ``extract_state`` has one row per key present in the extract, with ``is_valid`` and
     the key's row (see ``sources.validation.classify_extract``). The extract must be
-    complete: with hard deletes on, every key missing from it is closed.
+    complete: with hard deletes on, every key missing from it is closed. Only open
+    versions take part in the join; closed versions are copied through untouched.
     """
     if strategy not in (TIMESTAMP, CHECK):
         raise ValueError(f"unknown snapshot strategy {strategy!r}")
@@ -95,36 +107,38 @@ def snapshot(history: DataFrame, extract_state: DataFrame, run_ts: dt.datetime |
     cols = history_columns(columns)
     payload = [c for c in columns if c != key]
 
-    marked = mark_open_versions(history, key=key, columns=columns)
-    unchanged = marked.where(~F.col("_head")).select(*cols)
-    heads = marked.where(F.col("_head")).select(
-        key, *[F.col(c).alias(f"h_{c}") for c in cols if c != key], "_last_to")
+    closed, open_rows, last_to = mark_open_versions(history, key=key, columns=columns,
+                                                    distinct_input=distinct_input)
+    unchanged = closed.unionByName(open_rows.where(~F.col("_head")).select(*cols))
+    heads = open_rows.where(F.col("_head")).select(
+        key, *[F.col(c).alias(f"h_{c}") for c in cols if c != key])
     ext = extract_state.select(key, F.col("is_valid").alias("e_valid"),
                                *[F.col(c).alias(f"e_{c}") for c in payload])
+    ext = ext.join(last_to, key, "left")
     joined = heads.join(ext, key, "full")
 
     has_head = F.col("h_version_key").isNotNull()
-    is_open = has_head & F.col("h_valid_to").isNull()
     present = F.col("e_valid").isNotNull()
     valid = F.coalesce(F.col("e_valid"), F.lit(False))
     e_updated = F.col(f"e_{updated_at}")
     h_from = F.col("h_valid_from")
 
     if strategy == TIMESTAMP:
-        advanced = is_open & valid & (e_updated > h_from)
+        advanced = has_head & valid & (e_updated > h_from)
         close_at = F.when(advanced, e_updated)
+        # With no open version, start at the later of the stamp and the key's last close
+        # (NULL for a key never seen, so the stamp itself).
         new_from = (F.when(advanced, e_updated)
-                    .when(has_head & ~is_open & valid, F.greatest(e_updated, F.col("_last_to")))
-                    .when(~has_head & valid, e_updated))
+                    .when(~has_head & valid, F.greatest(e_updated, F.col("_last_to"))))
     else:
         changed = F.lit(False)
         for c in check_cols:
             changed = changed | differs(f"e_{c}", f"h_{c}")
-        changed = is_open & valid & changed
+        changed = has_head & valid & changed
         close_at = F.when(changed, run)
-        new_from = F.when(changed, run).when(~is_open & valid, run)
+        new_from = F.when(changed, run).when(~has_head & valid, run)
     if invalidate_hard_deletes:
-        close_at = F.when(is_open & ~present, run).otherwise(close_at)
+        close_at = F.when(has_head & ~present, run).otherwise(close_at)
 
     rejected = close_at.isNotNull() & (close_at <= h_from)
     checked_close = F.when(
@@ -159,8 +173,8 @@ def hard_deleted_versions(history: DataFrame, extract_rows: DataFrame,
     """The open versions a run closes because their key has no row at all in the extract
     (rows with a NULL key aside; a key present only in quarantined rows is not absent),
     with ``valid_to`` set to the run time."""
-    marked = mark_open_versions(history, key=key, columns=columns)
-    heads = marked.where(F.col("_head") & F.col("valid_to").isNull())
+    _, open_rows, _ = mark_open_versions(history, key=key, columns=columns)
+    heads = open_rows.where(F.col("_head")).drop("_head")
     present = extract_rows.where(F.col(key).isNotNull()).select(key)
     return (heads.join(present, key, "left_anti")
             .withColumn("valid_to", ts_literal(run_ts)))

@@ -88,13 +88,15 @@ def _earliest_run(extracts: DataFrame) -> dt.datetime:
 
 
 def run_snapshot(history: DataFrame | None, extract_rows: DataFrame, run_ts, *,
-                 strategy: str = TIMESTAMP, invalidate_hard_deletes: bool = True) -> DataFrame:
+                 strategy: str = TIMESTAMP, invalidate_hard_deletes: bool = True,
+                 distinct_input: bool = False) -> DataFrame:
     """One snapshot run on raw extract rows (validated here). With no history, the run is
     an initial load."""
     if history is None:
         return initial_snapshot(valid_extract_rows(extract_rows))
     return snapshot(history, classify_extract(extract_rows), run_ts, strategy=strategy,
-                    invalidate_hard_deletes=invalidate_hard_deletes)
+                    invalidate_hard_deletes=invalidate_hard_deletes,
+                    distinct_input=distinct_input)
 
 
 def _store_new_history(spark: SparkSession, df: DataFrame, job: str, run_ts) -> DataFrame:
@@ -178,15 +180,18 @@ def replay_extracts(spark: SparkSession, history: DataFrame | None, extracts: Da
     runs = run_values(extracts, "extracted_at")
     done = store.completed()
     current = None if history is None else history
+    own = False  # whether ``current`` is a history this job wrote (hence distinct)
     if done:
         last = done[-1]
         current = store.read(last["location"])
+        own = True
         runs = [r for r in runs if r.isoformat(sep=" ") > last["run_ts"]]
     else:
         quarantine_reasons(extracts).write.mode("overwrite").parquet(f"{store.root}/quarantine")
     for run_ts in runs:
         new = run_snapshot(current, _extract_at(extracts, run_ts), run_ts, strategy=strategy,
-                           invalidate_hard_deletes=invalidate_hard_deletes)
+                           invalidate_hard_deletes=invalidate_hard_deletes,
+                           distinct_input=own)
         location = store.new_location(run_ts)
         try:
             write_history(new, location)
@@ -194,6 +199,7 @@ def replay_extracts(spark: SparkSession, history: DataFrame | None, extracts: Da
             raise RuntimeError(f"snapshot run {run_ts} failed: {exc}") from exc
         store.commit(run_ts, location)
         current = store.read(location)
+        own = True
     if current is None:
         raise ValueError("no extract to apply and no stored history")
     return current.select(*HISTORY_COLUMNS)
