@@ -15,6 +15,7 @@ from historymart.operators.quality import (
     check_unique,
     run_checks,
 )
+from historymart.operators.skew import salted_join
 from historymart.plans import marts
 from historymart.session import job_dir
 from historymart.sources.schemas import LOAN_STATUSES, LOAN_TYPES, RISK_TIERS
@@ -75,10 +76,12 @@ def dq_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
                     read_table(spark, tables_dir, "quality_rules"), root)
 
 
-def invalid_loans(loans: DataFrame, known_customers: DataFrame) -> DataFrame:
-    """(loan_id, reason) for every domain rule a loan breaks; exact text comparisons."""
+def invalid_loans(loans: DataFrame, known_customers: DataFrame, hot_keys=()) -> DataFrame:
+    """(loan_id, reason) for every domain rule a loan breaks; exact text comparisons.
+    Borrowers in ``hot_keys`` are salted in the join with the known customers."""
     known = known_customers.select(F.col("customer_id").alias("_known")).distinct()
-    j = loans.join(known, F.col("customer_id") == F.col("_known"), "left")
+    j = salted_join(loans, known, fact_key="customer_id", other_key="_known", how="left",
+                    hot_keys=hot_keys)
     cid, amount = F.col("customer_id"), F.col("principal_amount")
     reasons = F.array(
         F.when(cid.isNull(), F.lit("null_customer")),
@@ -101,7 +104,8 @@ def loan_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
              .unionByName(read_table(spark, tables_dir, "customer_extracts").select("customer_id"))
              .unionByName(read_table(spark, tables_dir, "customer_cdc").select("customer_id"))
              .where(F.col("customer_id").isNotNull()))
-    bad = invalid_loans(marts.loans_current(spark, tables_dir), known)
+    bad = invalid_loans(marts.loans_current(spark, tables_dir), known,
+                        marts.hot_borrowers(spark, tables_dir))
     path = f"{job_dir(spark, 'loan_validation')}/loan_quarantine"
     bad.write.parquet(path)
     return spark.read.parquet(path)
