@@ -23,7 +23,6 @@ from historymart.operators.attribution import (
 )
 from historymart.operators.reconcile import (
     attribution_summaries,
-    compare_summaries,
     misattribution_report as reconcile_report,
 )
 from historymart.operators.skew import find_hot_keys
@@ -234,30 +233,21 @@ def misattribution_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_marts_from(spark: SparkSession, history: DataFrame, loans: DataFrame, root: str,
                      hot_keys=()) -> dict[str, DataFrame]:
-    """Publish the staging views and write the five marts below ``root``; every table is
-    replaced in full. The report is computed from the stored facts. Returns the stored
-    tables read back."""
+    """Publish the staging view and write the five marts below ``root``, each replaced in
+    full. The five writes are independent Spark jobs and run concurrently; the report
+    uses the pre-aggregated attribution, which equals summing the stored facts. Returns
+    the stored tables read back."""
     publish_view(loans, "stg_loans_current")
+    summary_loans = loans.select(*SUMMARY_COLUMNS)
     out = {
         "dim_customers": current_dimension(history),
         "dim_customers_history": history_dimension(history),
         "fct_loans_type1": type1_facts(loans, history, hot_keys),
         "fct_loans_type2": type2_facts(loans, history, hot_keys),
+        "report_revenue_misattribution": reconcile_report(summary_loans, history),
     }
-    stored = {name: spark.read.parquet(path)
-              for name, path in publish_tables(out, root, "marts").items()}
-    f1, f2 = stored["fct_loans_type1"], stored["fct_loans_type2"]
-    t1 = f1.groupBy(F.col("risk_tier_current").alias("risk_tier")).agg(
-        F.sum("principal_amount").cast("decimal(24,2)").alias("total_principal_type1"),
-        F.count(F.lit(1)).alias("loan_count_type1"))
-    t2 = (f2.where(F.col("risk_tier_at_origination").isNotNull())
-          .groupBy(F.col("risk_tier_at_origination").alias("risk_tier")).agg(
-              F.sum("principal_amount").cast("decimal(24,2)").alias("total_principal_type2"),
-              F.count(F.lit(1)).alias("loan_count_type2")))
-    rep = compare_summaries(t1, t2)
-    stored["report_revenue_misattribution"] = spark.read.parquet(
-        publish_table(rep, root, "marts", "report_revenue_misattribution"))
-    return stored
+    return {name: spark.read.parquet(path)
+            for name, path in publish_tables(out, root, "marts", threads=5).items()}
 
 
 def build_marts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -31,6 +31,7 @@ from historymart.sources.validation import (
     classify_extract,
     current_loans,
     quarantine_reasons,
+    quarantined_rows,
     valid_extract_rows,
 )
 from historymart.sources.schemas import CUSTOMER_EXTRACTS_SCHEMA, LOANS_SCHEMA
@@ -50,7 +51,7 @@ def load_customer_extracts(spark: SparkSession, extracts: DataFrame, root: str)
     valid = valid_extract_rows(extracts, by=["extracted_at"]).select(*EXTRACT_COLUMNS)
     target = f"{root}/customer_extracts"
     load_table(valid, CUSTOMER_EXTRACTS_SCHEMA, target, partition_by=["extracted_at"])
-    quarantine_reasons(extracts).write.mode("overwrite").parquet(f"{root}/quarantine")
+    quarantined_rows(extracts).write.mode("overwrite").parquet(f"{root}/quarantine")
     return spark.read.schema(CUSTOMER_EXTRACTS_SCHEMA).parquet(target).select(*EXTRACT_COLUMNS)
 
 
@@ -64,10 +65,11 @@ def source_load_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every quarantined extract row by run, key and reason (null_key, null_updated_at,
     conflicting, repeated) with the number of rows concerned; also stored."""
-    reasons = quarantine_reasons(read_table(spark, tables_dir, "customer_extracts"))
-    path = f"{job_dir(spark, 'extract_validation')}/quarantine"
-    reasons.write.parquet(path)
-    return spark.read.parquet(path)
+    extracts = read_table(spark, tables_dir, "customer_extracts")
+    root = job_dir(spark, "extract_validation")
+    quarantined_rows(extracts).write.parquet(f"{root}/quarantined_rows")
+    quarantine_reasons(extracts).write.parquet(f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/quarantine")
 
 
 def source_load_loans(spark: SparkSession, tables_dir: str) -> DataFrame:

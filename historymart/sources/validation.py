@@ -84,6 +84,24 @@ def quarantine_reasons(rows: DataFrame, *, key: str = "customer_id",
             .select(*by, key, "_r.reason", "_r.rows"))
 
 
+def quarantined_rows(rows: DataFrame, *, key: str = "customer_id",
+                     updated_at: str = "updated_at",
+                     columns: Sequence[str] = CUSTOMER_COLUMNS,
+                     by: Sequence[str] = ("extracted_at",)) -> DataFrame:
+    """The delivered rows that are quarantined, each with its reasons (an array): rows of
+    NULL keys, of keys with a NULL stamp, and of keys with conflicting rows; repeated
+    copies of an otherwise valid row are kept once and not listed."""
+    reasons = quarantine_reasons(rows, key=key, updated_at=updated_at, columns=columns, by=by) \
+        .where(F.col("reason") != "repeated") \
+        .groupBy(*by, key).agg(F.sort_array(F.collect_set("reason")).alias("reasons"))
+    cond = F.lit(True)
+    for c in by:
+        cond = cond & (F.col(f"r.{c}") == F.col(f"q.{c}"))
+    cond = cond & F.col(f"r.{key}").eqNullSafe(F.col(f"q.{key}"))
+    return (rows.alias("r").join(reasons.alias("q"), cond, "inner")
+            .select(*[F.col(f"r.{c}") for c in rows.columns], F.col("q.reasons")))
+
+
 def latest_per_key(df: DataFrame, key: str, order_by: str,
                    columns: Sequence[str] | None = None, *, earliest: bool = False) -> DataFrame:
     """One row per ``key``: the row with the greatest (or least) ``order_by``.

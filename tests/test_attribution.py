@@ -3,7 +3,9 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from historymart.operators.attribution import join_point_in_time, open_versions
-from historymart.operators.reconcile import misattribution_report
+import pytest
+
+from historymart.operators.reconcile import compare_summaries, misattribution_report, summarize
 from historymart.operators.skew import find_hot_keys
 from historymart.plans.marts import TYPE2_ATTRS, build_marts_from, type1_facts, type2_facts
 from tests.builders import GOLDEN_LOANS, GOLDEN_REPORT, loans_df
@@ -53,14 +55,28 @@ def test_salted_join_equals_plain_join(spark):
     assert hot == [1]
 
 
-def test_report_matches_row_level_facts_on_real_tables(spark, small_tables):
+def row_level_report(f1, f2):
+    """The report summed from row-level facts, as a plain reading of its definition."""
+    t1 = summarize(f1, by=[F.col("risk_tier_current").alias("risk_tier")],
+                   amount="principal_amount", total_name="total_principal_type1",
+                   count_name="loan_count_type1")
+    t2 = summarize(f2.where(F.col("risk_tier_at_origination").isNotNull()),
+                   by=[F.col("risk_tier_at_origination").alias("risk_tier")],
+                   amount="principal_amount", total_name="total_principal_type2",
+                   count_name="loan_count_type2")
+    return compare_summaries(t1, t2)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_report_matches_row_level_facts_on_real_tables(spark, data_root, folder):
     from historymart.plans.marts import loans_current, stored_history
-    history = stored_history(spark, small_tables)
-    loans = loans_current(spark, small_tables)
-    fast = misattribution_report(loans, history).collect()
-    marts_dir = f"{spark.conf.get('historymart.work.dir')}/report-check"
-    slow = build_marts_from(spark, history, loans, marts_dir,
-                            hot_keys=find_hot_keys(loans, "customer_id", min_share=0.01,
-                                                   min_rows=1))
-    assert [tuple(r) for r in fast] == [
-        tuple(r) for r in slow["report_revenue_misattribution"].orderBy("risk_tier").collect()]
+    tables = f"{data_root}/{folder}"
+    history = stored_history(spark, tables)
+    loans = loans_current(spark, tables)
+    marts_dir = f"{spark.conf.get('historymart.work.dir')}/report-check-{folder}"
+    built = build_marts_from(spark, history, loans, marts_dir,
+                             hot_keys=find_hot_keys(loans, "customer_id", min_share=0.01,
+                                                    min_rows=1))
+    slow = row_level_report(built["fct_loans_type1"], built["fct_loans_type2"]).collect()
+    fast = built["report_revenue_misattribution"].orderBy("risk_tier").collect()
+    assert [tuple(r) for r in fast] == [tuple(r) for r in slow]

@@ -82,3 +82,24 @@ def test_refresh_report_is_the_report_on_the_replayed_history(spark, small_table
     got = built["report_revenue_misattribution"].orderBy("risk_tier")
     assert [tuple(r) for r in got.collect()] == [tuple(r) for r in expected.collect()]
     assert built["dq_results"].count() == 20
+
+
+def test_quarantined_rows_carry_reasons(spark, tables):
+    from historymart.sources.validation import quarantined_rows
+    rows = quarantined_rows(read_table(spark, tables, "customer_extracts"))
+    reasons = {r for rs in rows.select("reasons").collect() for r in rs[0]}
+    assert reasons <= {"null_key", "null_updated_at", "conflicting"} and reasons
+    assert rows.where("customer_id is null").count() > 0
+
+
+def test_clustered_write_gives_disjoint_key_ranges(spark, tables):
+    from historymart.plans.history_reports import clustered_history_write
+    out = clustered_history_write(spark, tables)
+    ranges = sorted(tuple(r[1:]) for r in out.groupBy(F.input_file_name()).agg(
+        F.min("customer_id"), F.max("customer_id")).collect())
+    assert len(ranges) > 1
+    for (lo1, hi1), (lo2, hi2) in zip(ranges, ranges[1:]):
+        assert hi1 < lo2
+    probe = ranges[len(ranges) // 2][0]
+    hit = out.where(F.col("customer_id") == probe).select(F.input_file_name()).distinct().count()
+    assert hit == 1
