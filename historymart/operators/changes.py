@@ -43,14 +43,15 @@ def apply_changes(history: DataFrame, changes: DataFrame, *, key: str = "custome
                   columns: Sequence[str] = CUSTOMER_COLUMNS, order: str = "change_id",
                   op: str = "op", changed_at: str = "changed_at",
                   updated_at: str = "updated_at", synced_from: str = "received_at",
-                  synced_at: str = "synced_at") -> DataFrame:
+                  synced_at: str = "synced_at", distinct_input: bool = False) -> DataFrame:
     """The history after applying every change (one row per change, already de-duplicated)
     in ``order`` per key. New versions take the change's image; their ``synced_at`` is
     the change's arrival time. Keys without changes are copied unchanged."""
     cols = history_columns(columns)
     image = [c for c in columns if c not in (key, synced_at)]
 
-    closed, open_rows, last_to = mark_open_versions(history, key=key, columns=columns)
+    closed, open_rows, last_to = mark_open_versions(history, key=key, columns=columns,
+                                                    distinct_input=distinct_input)
     heads = open_rows.where(F.col("_head")).select(
         key, F.lit(True).alias("_start_open"), F.col("valid_from").alias("_vf0"))
 

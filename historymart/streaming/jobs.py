@@ -44,17 +44,16 @@ def stream_history_from_changes(spark: SparkSession, history: DataFrame, source:
     Each micro-batch's changes are stored, and every touched bucket of customers is
     rebuilt from the starting history plus all its changes received so far (de-duplicated
     by change_id, applied in change_id order). Returns the maintained history."""
-    base = distinct_history(history).withColumn(BUCKET, bucket_of("customer_id", buckets))
     state = BucketedState(spark, root, "customer_id", buckets)
-    state.initialise(base.drop(BUCKET))
+    state.initialise(distinct_history(history))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         state.store_batch(batch, batch_id)
         touched = state.touched(batch)
-        changes = dedupe_changes(state.received(CDC_COLUMNS, touched))
-        start = base.join(F.broadcast(touched), BUCKET, "left_semi").drop(BUCKET)
-        state.replace(apply_changes(start, changes))
+        if touched:
+            changes = dedupe_changes(state.received(CDC_COLUMNS, touched))
+            state.replace(apply_changes(state.base(touched), changes, distinct_input=True))
         batch.unpersist()
 
     run_stream(source, handle, f"{root}/_checkpoint")
@@ -66,19 +65,19 @@ def stream_current_replica(spark: SparkSession, seed: DataFrame, after, source:
     """Maintain a current replica seeded with ``seed`` from a stream of changes committed
     after ``after`` (a timestamp Column); deleted customers are kept as tombstones in the
     maintained table and left out of the result."""
-    base = seed.select(*REPLICA_COLUMNS).withColumn(BUCKET, bucket_of("customer_id", buckets))
     state = BucketedState(spark, root, "customer_id", buckets)
-    state.initialise(base.drop(BUCKET).withColumn("_live", F.lit(True)))
+    state.initialise(seed.select(*REPLICA_COLUMNS).withColumn("_live", F.lit(True)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         state.store_batch(batch, batch_id)
         touched = state.touched(batch)
-        changes = dedupe_changes(state.received(CDC_COLUMNS, touched)) \
-            .where(F.col("changed_at") > after)
-        start = base.join(F.broadcast(touched), BUCKET, "left_semi").drop(BUCKET)
-        state.replace(replica_after_changes(start, changes, columns=REPLICA_COLUMNS,
-                                            tombstones=True))
+        if touched:
+            changes = dedupe_changes(state.received(CDC_COLUMNS, touched)) \
+                .where(F.col("changed_at") > after)
+            start = state.base(touched).where("_live").drop("_live")
+            state.replace(replica_after_changes(start, changes, columns=REPLICA_COLUMNS,
+                                                tombstones=True))
         batch.unpersist()
 
     run_stream(source, handle, f"{root}/_checkpoint")
@@ -99,6 +98,9 @@ def stream_loan_attribution(spark: SparkSession, history: DataFrame, source: Dat
         batch = batch.persist()
         facts.store_batch(batch, batch_id)
         touched = facts.touched(batch)
+        if not touched:
+            batch.unpersist()
+            return
         loans = current_loans(facts.received(LOAN_COLUMNS, touched))
         facts.replace(type2_facts(loans, history))
         t1, t2 = attribution_summaries(loans.withColumn(BUCKET, bucket_of("loan_id", buckets)),

@@ -48,52 +48,70 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType,
 
 
 class BucketedState:
-    """A maintained table partitioned by hash bucket of its key, plus the received
-    deliveries, both under ``root``."""
+    """State of one streaming job under ``root``, all partitioned by hash bucket of the
+    key so a micro-batch reads and writes only the buckets it touches:
+
+    * ``base/``      the starting state, written once;
+    * ``received/``  every delivery, partitioned by (bucket, batch id);
+    * ``table/``     the maintained table.
+    """
 
     def __init__(self, spark: SparkSession, root: str, key: str, buckets: int):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
         self.buckets = buckets
+        self.base_path = f"{self.root}/base"
         self.table_path = f"{self.root}/table"
         self.received_path = f"{self.root}/received"
 
-    def _overwrite(self, df: DataFrame, path: str, column: str) -> None:
+    def _overwrite(self, df: DataFrame, path: str, *columns: str) -> None:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy(column).parquet(path))
+           .partitionBy(*columns).parquet(path))
 
-    def initialise(self, start: DataFrame) -> None:
-        """Write the starting state of every bucket (only when no table exists yet)."""
+    def _exists(self, path: str) -> bool:
         try:
-            self.spark.read.parquet(self.table_path).limit(1).collect()
-            return
+            self.spark.read.parquet(path).limit(1).collect()
+            return True
         except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-        self._overwrite(start.withColumn(BUCKET, bucket_of(self.key, self.buckets)),
-                        self.table_path, BUCKET)
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return False
+            raise
+
+    def initialise(self, start: DataFrame) -> None:
+        """Store the starting state, bucketed, as the base and as the first version of the
+        table (only when the job has no state yet)."""
+        if self._exists(self.table_path):
+            return
+        rows = start.withColumn(BUCKET, bucket_of(self.key, self.buckets))
+        self._overwrite(rows, self.base_path, BUCKET)
+        self._overwrite(self.spark.read.parquet(self.base_path), self.table_path, BUCKET)
 
     def store_batch(self, batch: DataFrame, batch_id: int, bucket_key: str | None = None) -> None:
         rows = batch.withColumn(BUCKET, bucket_of(bucket_key or self.key, self.buckets)) \
             .withColumn(BATCH, F.lit(batch_id).cast("long"))
-        self._overwrite(rows, self.received_path, BATCH)
+        self._overwrite(rows, self.received_path, BUCKET, BATCH)
+
+    def touched(self, batch: DataFrame, bucket_key: str | None = None) -> list[int]:
+        """The distinct buckets of a micro-batch: at most ``buckets`` small integers."""
+        rows = batch.select(bucket_of(bucket_key or self.key, self.buckets).alias(BUCKET)) \
+            .distinct().collect()
+        return sorted(r[0] for r in rows)
 
-    def received(self, schema_columns: list[str], buckets: DataFrame) -> DataFrame:
-        """All deliveries received so far whose bucket is in ``buckets``."""
+    def received(self, columns: list[str], buckets: list[int]) -> DataFrame:
+        """All deliveries received so far in ``buckets`` (partition-pruned read)."""
         got = self.spark.read.parquet(self.received_path)
-        return got.join(F.broadcast(buckets), BUCKET, "left_semi").select(*schema_columns)
+        return got.where(F.col(BUCKET).isin(buckets)).select(*columns)
 
-    def touched(self, batch: DataFrame, bucket_key: str | None = None) -> DataFrame:
-        """The distinct buckets of a micro-batch (at most ``buckets`` rows: safe to
-        broadcast)."""
-        return batch.select(bucket_of(bucket_key or self.key, self.buckets).alias(BUCKET)) \
-            .distinct()
+    def base(self, buckets: list[int]) -> DataFrame:
+        """The starting state of ``buckets`` (partition-pruned read)."""
+        got = self.spark.read.parquet(self.base_path)
+        return got.where(F.col(BUCKET).isin(buckets)).drop(BUCKET)
 
     def replace(self, rebuilt: DataFrame) -> None:
         """Replace the partitions of the buckets present in ``rebuilt``. Rebuilt rows come
-        from the starting state and the received deliveries, never from this table, so
-        the overwrite does not read what it replaces. A rebuilt bucket must not be empty
+        from the base and the received deliveries, never from this table, so the
+        overwrite does not read what it replaces. A rebuilt bucket must not be empty
         (jobs keep tombstone rows for removed keys)."""
         rows = rebuilt.withColumn(BUCKET, bucket_of(self.key, self.buckets))
         self._overwrite(rows, self.table_path, BUCKET)
