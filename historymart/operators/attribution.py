@@ -102,19 +102,3 @@ def latest_open_attribute(history: DataFrame, *, key: str, attr: str,
     return (history.where(F.col("valid_to").isNull())
             .groupBy(key).agg(F.max(packed).alias("_m"))
             .select(key, F.col("_m._v").alias(alias or attr)))
-
-
-def version_in_force(history: DataFrame, *, key: str, day, attr: str,
-                     alias: str | None = None) -> DataFrame:
-    """Per key, ``attr`` of its version in force on ``day`` (a date Column) with the latest
-    ``valid_from``, then the greatest version key; keys with none in force are absent."""
-    packed = F.struct(F.col("valid_from"), F.col("version_key"), F.col(attr).alias("_v"))
-    return (history.where(in_force_on_day(day, "valid_from", "valid_to"))
-            .groupBy(key).agg(F.max(packed).alias("_m"))
-            .select(key, F.col("_m._v").alias(alias or attr)))
-
-
-def rank_versions(history: DataFrame, *, key: str) -> DataFrame:
-    """Number each key's versions 1, 2, ... by ``valid_from`` then ``version_key``."""
-    w = Window.partitionBy(key).orderBy("valid_from", "version_key")
-    return history.withColumn("version_no", F.row_number().over(w))

@@ -96,7 +96,7 @@ def attribution_summaries(facts: DataFrame, history: DataFrame, *, key: str = "c
                            F.col("valid_from").alias("_vf"), F.col("valid_to").alias("_vt"))
     t2 = daily.join(hist, (F.col(key) == F.col("_hk"))
                     & in_force_on_day(event_date, "_vf", "_vt"), "inner")
-    type2 = summarize(t2.where(F.col("_tier").isNotNull()),
+    type2 = summarize(resolved(t2, "_tier"),
                       by=[*by, F.col("_tier").alias("risk_tier")], amount="_amount",
                       total_name="total_principal_type2", count_name="loan_count_type2",
                       weight="_n")

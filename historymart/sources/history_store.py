@@ -73,8 +73,9 @@ class HistoryStore:
         """Record a finished run; the history at ``location`` must be fully written."""
         entry = {"run_ts": _ts_text(run_ts), "location": location,
                  "committed_at": dt.datetime.now(dt.timezone.utc).isoformat()}
-        (self.spark.createDataFrame([entry], _RUN_LOG_SCHEMA)
-             .coalesce(1).write.mode("append").json(self.log_path))
+        row = self.spark.range(1).select(*[F.lit(entry[f.name]).cast(f.dataType).alias(f.name)
+                                           for f in _RUN_LOG_SCHEMA.fields])
+        row.write.mode("append").json(self.log_path)
         return entry
 
     def read(self, location: str) -> DataFrame:
