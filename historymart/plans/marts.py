@@ -234,17 +234,25 @@ def misattribution_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_marts_from(spark: SparkSession, history: DataFrame, loans: DataFrame, root: str,
                      hot_keys=()) -> dict[str, DataFrame]:
     """Publish the staging view and write the five marts below ``root``, each replaced in
-    full. The five writes are independent Spark jobs and run concurrently; the report
-    uses the pre-aggregated attribution, which equals summing the stored facts. Returns
-    the stored tables read back."""
+    full.
+
+    The de-duplicated loans and history feed all five marts, so they are written once
+    to ``<root>/staging`` first (one shuffle each, lineage cut) and every mart reads the
+    stored rows instead of repeating that work. The five mart writes are independent
+    Spark jobs and run concurrently; the report uses the pre-aggregated attribution,
+    which equals summing the stored facts. Returns the stored marts read back."""
+    staged = publish_tables({"loans_current": loans, "customer_history": history},
+                            root, "staging")
+    loans = spark.read.parquet(staged["loans_current"])
+    history = spark.read.parquet(staged["customer_history"])
     publish_view(loans, "stg_loans_current")
-    summary_loans = loans.select(*SUMMARY_COLUMNS)
     out = {
         "dim_customers": current_dimension(history),
         "dim_customers_history": history_dimension(history),
         "fct_loans_type1": type1_facts(loans, history, hot_keys),
         "fct_loans_type2": type2_facts(loans, history, hot_keys),
-        "report_revenue_misattribution": reconcile_report(summary_loans, history),
+        "report_revenue_misattribution": reconcile_report(loans.select(*SUMMARY_COLUMNS),
+                                                          history),
     }
     return {name: spark.read.parquet(path)
             for name, path in publish_tables(out, root, "marts", threads=5).items()}
