@@ -4,7 +4,9 @@ A fact table can have a key (one borrower, one source) with a third of all rows;
 plain shuffle join sends all of them to one task. ``find_hot_keys`` finds such keys and
 ``salted_join`` spreads each of them over several tasks: fact rows of a hot key get a
 salt from a hash of the row, and the other side's rows of that key are repeated once per
-salt. Rows of other keys keep salt 0. The result is exactly that of the plain join, for
+salt. A key gets salt buckets in proportion to its rows, so a key with a third of the
+rows is spread over about a third of the shuffle partitions and its other-side rows are
+repeated only that many times. Rows of other keys keep salt 0. The result is exactly that of the plain join, for
 any choice of hot keys; only the work distribution changes.
 
 Adaptive execution can also split skewed partitions at runtime; the explicit salt keeps
@@ -15,7 +17,7 @@ same key) and makes the distribution independent of runtime thresholds.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,18 +26,24 @@ SALT = "_salt"
 
 
 def find_hot_keys(df: DataFrame, key: str, *, min_share: float = 0.01,
-                  min_rows: int = 10_000) -> list:
+                  min_rows: int = 10_000, partitions: int | None = None) -> dict:
     """Keys holding at least ``min_share`` of the rows of ``df`` and at least ``min_rows``
-    rows. At most ``1 / min_share`` keys can qualify, so the list brought to the driver
-    has a proven bound; the count itself is a partial (map-side) aggregation over the key
-    column only."""
+    rows, each with its number of salt buckets: enough for about one average shuffle
+    partition of rows per bucket (between 2 and ``partitions``, default the session's
+    shuffle partition count).
+
+    At most ``1 / min_share`` keys can qualify, so what reaches the driver has a proven
+    bound; the count is a partial (map-side) aggregation over the key column only.
+    """
+    parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = df.select(key).where(F.col(key).isNotNull())
     total = keys.count()
     threshold = max(min_rows, math.ceil(total * min_share))
     bound = int(1 / min_share) + 1
     hot = (keys.groupBy(key).count().where(F.col("count") >= threshold)
-           .select(key).limit(bound).collect())
-    return sorted(r[0] for r in hot)
+           .limit(bound).collect())
+    per_bucket = max(1, math.ceil(total / parts))
+    return {r[0]: max(2, min(parts, math.ceil(r[1] / per_bucket))) for r in sorted(hot)}
 
 
 def salt_buckets(df: DataFrame, buckets: int | None) -> int:
@@ -44,36 +52,53 @@ def salt_buckets(df: DataFrame, buckets: int | None) -> int:
     return max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def salt_facts(facts: DataFrame, key: str, hot_keys: Sequence, buckets: int) -> DataFrame:
-    """Add ``_salt``: a deterministic hash of the whole row for hot keys, 0 otherwise.
-    Deterministic so that a retried task sends every row to the same place."""
-    row_hash = F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(buckets))
+def _bucket_map(hot_keys: Mapping | Sequence, default: int) -> dict:
+    if isinstance(hot_keys, Mapping):
+        return dict(hot_keys)
+    return {k: default for k in hot_keys}
+
+
+def _buckets_of(key_col: Column, key_type, buckets_by_key: Mapping) -> Column:
+    """The key's salt bucket count from a literal map (NULL for keys that are not hot)."""
+    pairs = [x for k, b in buckets_by_key.items()
+             for x in (F.lit(k).cast(key_type), F.lit(int(b)))]
+    return F.create_map(*pairs)[key_col]
+
+
+def salt_facts(facts: DataFrame, key: str, buckets_by_key: Mapping) -> DataFrame:
+    """Add ``_salt``: a deterministic hash of the whole row modulo the key's bucket count
+    for hot keys, 0 otherwise. Deterministic so a retried task sends every row to the
+    same place."""
+    n = _buckets_of(F.col(key), facts.schema[key].dataType, buckets_by_key)
+    row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
     return facts.withColumn(
-        SALT, F.when(F.col(key).isin(list(hot_keys)), row_hash).otherwise(F.lit(0)).cast("int"))
+        SALT, F.when(n.isNotNull(), F.pmod(row_hash, n)).otherwise(F.lit(0)).cast("int"))
 
 
-def replicate_for_salts(side: DataFrame, key: str, hot_keys: Sequence,
-                        buckets: int) -> DataFrame:
-    """Repeat the rows of hot keys once per salt value (0 .. buckets-1); others get 0."""
-    salts = F.when(F.col(key).isin(list(hot_keys)), F.sequence(F.lit(0), F.lit(buckets - 1))) \
-        .otherwise(F.array(F.lit(0)))
+def replicate_for_salts(side: DataFrame, key: str, buckets_by_key: Mapping) -> DataFrame:
+    """Repeat the rows of each hot key once per salt value of that key; others get 0."""
+    n = _buckets_of(F.col(key), side.schema[key].dataType, buckets_by_key)
+    salts = F.when(n.isNotNull(), F.sequence(F.lit(0), n - 1)).otherwise(F.array(F.lit(0)))
     return side.withColumn(SALT, F.explode(salts))
 
 
 def salted_join(facts: DataFrame, other: DataFrame, *, fact_key: str, other_key: str,
                 condition: Column | None = None, how: str = "left",
-                hot_keys: Sequence = (), buckets: int | None = None) -> DataFrame:
+                hot_keys: Mapping | Sequence = (), buckets: int | None = None) -> DataFrame:
     """``facts JOIN other ON fact_key = other_key [AND condition]``, with hot keys salted.
 
-    Column names of the two sides must not collide (except through ``condition``).
-    ``how`` is ``inner``, ``left`` (facts kept) or ``left_anti`` (facts with no match).
+    ``hot_keys`` maps each hot key to its salt bucket count (as ``find_hot_keys``
+    returns), or lists hot keys that all get ``buckets`` (default the shuffle partition
+    count). Column names of the two sides must not collide (except through
+    ``condition``). ``how`` is ``inner``, ``left`` (facts kept) or ``left_anti`` (facts
+    with no match).
     """
     equal = F.col(fact_key) == F.col(other_key)
     cond = equal if condition is None else equal & condition
     if not hot_keys:
         return facts.join(other, cond, how)
-    n = salt_buckets(facts, buckets)
-    f = salt_facts(facts, fact_key, hot_keys, n)
-    o = replicate_for_salts(other, other_key, hot_keys, n).withColumnRenamed(SALT, "_osalt")
+    by_key = _bucket_map(hot_keys, salt_buckets(facts, buckets))
+    f = salt_facts(facts, fact_key, by_key)
+    o = replicate_for_salts(other, other_key, by_key).withColumnRenamed(SALT, "_osalt")
     joined = f.join(o, cond & (F.col(SALT) == F.col("_osalt")), how)
     return joined.drop(SALT, "_osalt")

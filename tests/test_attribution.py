@@ -51,8 +51,12 @@ def test_salted_join_equals_plain_join(spark):
     salted = join_point_in_time(loans, history, key="customer_id", event_date="origination_date",
                                 attrs=TYPE2_ATTRS, hot_keys=[1, 3, 6])
     assert sorted(plain.collect()) == sorted(salted.collect())
-    hot = find_hot_keys(loans, "customer_id", min_share=0.3, min_rows=1)
-    assert hot == [1]
+    hot = find_hot_keys(loans, "customer_id", min_share=0.3, min_rows=1, partitions=8)
+    # Customer 1 holds 4 of 11 loans; a bucket takes ceil(11 / 8) = 2 rows, so 2 buckets.
+    assert hot == {1: 2}
+    by_map = join_point_in_time(loans, history, key="customer_id", event_date="origination_date",
+                                attrs=TYPE2_ATTRS, hot_keys={1: 3, 6: 2})
+    assert sorted(plain.collect()) == sorted(by_map.collect())
 
 
 def row_level_report(f1, f2):
