@@ -2,7 +2,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from historymart.operators.attribution import join_point_in_time, open_versions
+from historymart.operators.attribution import join_point_in_time
 import pytest
 
 from historymart.operators.reconcile import compare_summaries, misattribution_report, summarize

@@ -3,7 +3,6 @@
 import datetime as dt
 import random
 
-from historymart.functions.columns import VERSION_TS_FORMAT
 from historymart.operators.changes import apply_changes, replica_after_changes
 from historymart.sources.schemas import CUSTOMER_CDC_SCHEMA, CUSTOMER_HISTORY_SCHEMA
 import hashlib

@@ -4,7 +4,6 @@ import pytest
 
 from historymart.operators.reconcile import misattribution_report
 from historymart.plans import history_reports, loan_reports, marts
-from historymart.sources.tables import read_table
 
 FORBIDDEN = ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython",
              "ArrowEvalPython", "FlatMapGroupsInPandas")

@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from historymart.operators.quality import (
     check_accepted_values,
     check_freshness,

@@ -13,7 +13,6 @@ from tests.builders import (
     EXTRACT2,
     EXTRACT3,
     GOLDEN_HISTORY,
-    RUN1,
     RUN2,
     RUN3,
     customer,
