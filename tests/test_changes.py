@@ -1,11 +1,11 @@
 """The windowed change-feed fold against a plain sequential fold (brute force)."""
 
 import datetime as dt
+import hashlib
 import random
 
 from historymart.operators.changes import apply_changes, replica_after_changes
 from historymart.sources.schemas import CUSTOMER_CDC_SCHEMA, CUSTOMER_HISTORY_SCHEMA
-import hashlib
 
 T0 = dt.datetime(2024, 6, 1, 2, 0)
 

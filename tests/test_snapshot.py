@@ -93,7 +93,6 @@ def test_check_strategy(spark):
 
 
 def test_hard_deleted_versions(spark):
-    h, _ = run_all(spark)
     h2 = snapshot(initial_snapshot(valid_extract_rows(extract_df(spark, EXTRACT1))),
                   classify_extract(extract_df(spark, EXTRACT2)), RUN2)
     closed = hard_deleted_versions(h2, extract_df(spark, EXTRACT3), RUN3)
