@@ -11,6 +11,7 @@ synced_at. The history is always taken as its distinct rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -236,26 +237,28 @@ def build_marts_from(spark: SparkSession, history: DataFrame, loans: DataFrame,
     """Publish the staging view and write the five marts below ``root``, each replaced in
     full.
 
-    The de-duplicated loans and history feed all five marts, so they are written once
-    to ``<root>/staging`` first (one shuffle each, lineage cut) and every mart reads the
-    stored rows instead of repeating that work. The five mart writes are independent
-    Spark jobs and run concurrently; the report uses the pre-aggregated attribution,
-    which equals summing the stored facts. Returns the stored marts read back."""
-    staged = publish_tables({"loans_current": loans, "customer_history": history},
-                            root, "staging")
-    loans = spark.read.parquet(staged["loans_current"])
-    history = spark.read.parquet(staged["customer_history"])
-    publish_view(loans, "stg_loans_current")
-    out = {
-        "dim_customers": current_dimension(history),
-        "dim_customers_history": history_dimension(history),
-        "fct_loans_type1": type1_facts(loans, history, hot_keys),
-        "fct_loans_type2": type2_facts(loans, history, hot_keys),
-        "report_revenue_misattribution": reconcile_report(loans.select(*SUMMARY_COLUMNS),
-                                                          history),
-    }
-    return {name: spark.read.parquet(path)
-            for name, path in publish_tables(out, root, "marts", threads=5).items()}
+    The de-duplicated loans and history feed all five marts, so they are persisted
+    (memory and disk; rebuilt from their inputs if an executor is lost) and computed
+    once rather than once per mart. The five mart writes are independent Spark jobs and
+    run concurrently; the report uses the pre-aggregated attribution, which equals
+    summing the stored facts. Returns the stored marts read back."""
+    loans = loans.persist(StorageLevel.MEMORY_AND_DISK)
+    history = history.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        publish_view(loans, "stg_loans_current")
+        out = {
+            "dim_customers": current_dimension(history),
+            "dim_customers_history": history_dimension(history),
+            "fct_loans_type1": type1_facts(loans, history, hot_keys),
+            "fct_loans_type2": type2_facts(loans, history, hot_keys),
+            "report_revenue_misattribution": reconcile_report(loans.select(*SUMMARY_COLUMNS),
+                                                              history),
+        }
+        paths = publish_tables(out, root, "marts", threads=5)
+    finally:
+        loans.unpersist()
+        history.unpersist()
+    return {name: spark.read.parquet(path) for name, path in paths.items()}
 
 
 def build_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
