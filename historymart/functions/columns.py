@@ -79,5 +79,11 @@ def seconds_between(start: str | Column, end: str | Column) -> Column:
     return F.timestamp_diff("SECOND", col(start), col(end))
 
 
+def trim_whitespace(text: str | Column) -> Column:
+    """Text without leading and trailing white space of any kind (spaces, tabs, line
+    breaks); ``trim`` alone removes only spaces."""
+    return F.regexp_replace(col(text), r"^\s+|\s+$", "")
+
+
 def month_start(day: str | Column) -> Column:
     return F.trunc(col(day), "month")

@@ -14,6 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from historymart.functions.columns import trim_whitespace
 from historymart.sources.schemas import LOAN_STATUSES
 
 HOLDOUT_MODULUS = 5
@@ -34,8 +35,9 @@ def prepare(facts: DataFrame) -> DataFrame:
     return rows.select(
         "loan_id",
         (F.col("status") == "defaulted").cast("double").alias("label"),
-        F.coalesce(F.lower(F.trim("risk_tier_at_origination")), F.lit("none")).alias("tier_f"),
-        F.coalesce(F.lower(F.trim("loan_type")), F.lit("none")).alias("loan_type_f"),
+        F.coalesce(F.lower(trim_whitespace("risk_tier_at_origination")), F.lit("none"))
+        .alias("tier_f"),
+        F.coalesce(F.lower(trim_whitespace("loan_type")), F.lit("none")).alias("loan_type_f"),
         F.coalesce(F.log1p(F.greatest(amount, F.lit(0.0))), F.lit(0.0)).alias("log_principal"),
         F.coalesce(F.year(date), F.lit(2023)).cast("double").alias("origination_year"),
         F.coalesce(F.month(date), F.lit(6)).cast("double").alias("origination_month"),

@@ -21,6 +21,6 @@ rows AS (
     UNION ALL SELECT 'type2', risk_tier_at_origination, status FROM fct2
 )
 SELECT basis, tier, count(*) AS loans,
-       count(*) FILTER (WHERE lower(trim(status)) = 'defaulted') AS defaults,
-       CAST(count(*) FILTER (WHERE lower(trim(status)) = 'defaulted') AS DOUBLE) / count(*) AS default_rate
+       count(*) FILTER (WHERE lower(regexp_replace(status, '^\s+|\s+$', '', 'g')) = 'defaulted') AS defaults,
+       CAST(count(*) FILTER (WHERE lower(regexp_replace(status, '^\s+|\s+$', '', 'g')) = 'defaulted') AS DOUBLE) / count(*) AS default_rate
 FROM rows GROUP BY 1, 2
