@@ -180,9 +180,18 @@ def denormalized_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fact_preview(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
-    """The first ``n`` at-origination fact rows by loan_id, then version key (NULL first)."""
-    facts = type2_facts(loans_current(spark, tables_dir), stored_history(spark, tables_dir),
-                        hot_borrowers(spark, tables_dir))
+    """The first ``n`` at-origination fact rows by loan_id, then version key (NULL first).
+
+    The first n fact rows belong to the n smallest loan ids, so those ids are found with
+    a top-n (n values reach the driver) and only their loans are joined, with only their
+    customers' versions."""
+    loans = loans_current(spark, tables_dir)
+    first_ids = [r[0] for r in loans.select("loan_id").orderBy("loan_id").limit(n).collect()]
+    few = loans.where(F.col("loan_id").isin(first_ids))
+    customers = [r[0] for r in few.select("customer_id").distinct().collect()
+                 if r[0] is not None]
+    history = stored_history(spark, tables_dir).where(F.col("customer_id").isin(customers))
+    facts = type2_facts(few, history)
     return (facts.orderBy(F.col("loan_id").asc(), F.col("customer_snapshot_key").asc_nulls_first())
             .limit(n)
             .select("customer_id", "customer_snapshot_key", "risk_tier_at_origination",
