@@ -26,9 +26,14 @@ _VF = "_dim_valid_from"
 _VT = "_dim_valid_to"
 
 
-def distinct_history(history: DataFrame) -> DataFrame:
-    """Byte-identical history rows once."""
-    return history.dropDuplicates()
+def distinct_history(history: DataFrame, key: str = "customer_id") -> DataFrame:
+    """Byte-identical history rows once.
+
+    The rows are hash-partitioned on the business key first: de-duplication needs no
+    other exchange (equal rows have equal keys), and windows and joins on the key that
+    follow reuse the same partitioning instead of shuffling the history again. A key's
+    versions are few, so partitioning on it is not skewed."""
+    return history.repartition(key).dropDuplicates()
 
 
 def open_versions(history: DataFrame) -> DataFrame:
