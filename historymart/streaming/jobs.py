@@ -102,9 +102,12 @@ def stream_loan_attribution(spark: SparkSession, history: DataFrame, source: Dat
             batch.unpersist()
             return
         loans = current_loans(facts.received(LOAN_COLUMNS, touched))
-        facts.replace(type2_facts(loans, history))
+        # Only the versions of these loans' customers can match.
+        versions = history.join(loans.select("customer_id").distinct(), "customer_id",
+                                "left_semi")
+        facts.replace(type2_facts(loans, versions))
         t1, t2 = attribution_summaries(loans.withColumn(BUCKET, bucket_of("loan_id", buckets)),
-                                       history, by=[BUCKET])
+                                       versions, by=[BUCKET])
         per_bucket = (t1.select(BUCKET, "risk_tier", F.lit("type1").alias("basis"),
                                 F.col("total_principal_type1").alias("principal"),
                                 F.col("loan_count_type1").alias("loans"))
