@@ -16,7 +16,7 @@ def vkey(cid, start):
 
 
 def sequential(history_rows, change_rows):
-    """Reference fold, one change at a time, straight from the rules."""
+    """Plain fold, one change at a time, straight from the rules."""
     rows = [list(r) for r in history_rows]
     by_key = {}
     for ch in sorted(change_rows, key=lambda c: c[0]):

@@ -16,7 +16,7 @@ def vkey(cid, start):
     return hashlib.md5(f"{cid}|{start.strftime('%Y-%m-%d %H:%M:%S.%f')}".encode()).hexdigest()
 
 
-def reference(extract_runs):
+def fold_runs(extract_runs):
     """History as a list of [version_key, customer_id, tier, valid_from, valid_to, row]."""
     hist = []
     for i, (run, rows) in enumerate(extract_runs):
@@ -91,4 +91,4 @@ def test_replay_matches_reference_on_random_sequences(spark, tmp_path):
         out = replay_extracts(spark, None, extracts, str(tmp_path / f"case{case}"))
         got = sorted((r.version_key, r.customer_id, r.risk_tier, r.valid_from, r.valid_to)
                      for r in out.collect())
-        assert got == reference(runs), case
+        assert got == fold_runs(runs), case
