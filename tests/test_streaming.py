@@ -75,3 +75,10 @@ def test_loan_stream_equals_batch(spark, small_tables, tmp_path):
     assert norm_rows(out["facts"].select(*facts.columns).collect()) == norm_rows(facts.collect())
     report = misattribution_report(current, hist)
     assert [tuple(r) for r in out["report"].collect()] == [tuple(r) for r in report.collect()]
+
+
+def test_registered_stream_history_equals_batch_history(spark, tables):
+    from historymart.streaming.jobs import cdc_stream_history
+    streamed = cdc_stream_history(spark, tables)
+    batch = changes.history_from_cdc(spark, tables)
+    assert norm_rows(streamed.collect()) == norm_rows(batch.collect())
