@@ -58,8 +58,8 @@ def suite_on(spark: SparkSession, marts_tables: dict[str, DataFrame],
     rule_list = [r.asDict() for r in rules.orderBy("rule_id").collect()]
     results, failing = run_checks(tables, rule_list, CHECKS_AS_OF)
     with ThreadPoolExecutor(max_workers=2) as pool:
-        done = [pool.submit(results.write.mode("overwrite").parquet, f"{root}/dq_results"),
-                pool.submit(failing.write.mode("overwrite").partitionBy("rule_id").parquet,
+        done = [pool.submit(results.write.parquet, f"{root}/dq_results"),
+                pool.submit(failing.write.partitionBy("rule_id").parquet,
                             f"{root}/dq_failures")]
         for f in done:
             f.result()

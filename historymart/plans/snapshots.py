@@ -9,6 +9,7 @@ resumes after the last logged run when restarted with the same store.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,7 +52,7 @@ def load_customer_extracts(spark: SparkSession, extracts: DataFrame, root: str)
     valid = valid_extract_rows(extracts, by=["extracted_at"]).select(*EXTRACT_COLUMNS)
     target = f"{root}/customer_extracts"
     load_table(valid, CUSTOMER_EXTRACTS_SCHEMA, target, partition_by=["extracted_at"])
-    quarantined_rows(extracts).write.mode("overwrite").parquet(f"{root}/quarantine")
+    quarantined_rows(extracts).write.parquet(f"{root}/quarantine")
     return spark.read.schema(CUSTOMER_EXTRACTS_SCHEMA).parquet(target).select(*EXTRACT_COLUMNS)
 
 
@@ -189,7 +190,9 @@ def replay_extracts(spark: SparkSession, history: DataFrame | None, extracts: Da
         own = True
         runs = [r for r in runs if r.isoformat(sep=" ") > last["run_ts"]]
     else:
-        quarantine_reasons(extracts).write.mode("overwrite").parquet(f"{store.root}/quarantine")
+        # One folder per attempt: a restart never overwrites an earlier attempt's output.
+        quarantine_reasons(extracts).write.parquet(
+            f"{store.root}/quarantine/{uuid.uuid4().hex[:12]}")
     for run_ts in runs:
         new = run_snapshot(current, _extract_at(extracts, run_ts), run_ts, strategy=strategy,
                            invalidate_hard_deletes=invalidate_hard_deletes,

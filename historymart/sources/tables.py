@@ -1,8 +1,8 @@
 """Reading source tables and publishing views and tables.
 
 Sources are Parquet files read with a declared schema; published tables are Parquet
-folders replaced in full on every build, written to a location that is never the one
-being read.
+folders rebuilt in full on every build, each build into a new folder, so nothing being
+read is ever overwritten.
 """
 
 from __future__ import annotations
@@ -37,8 +37,9 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 def load_table(df: DataFrame, schema: T.StructType, target: str,
                partition_by: list[str] | None = None) -> None:
-    """Replace the table at ``target`` with ``df`` conformed to ``schema``."""
-    writer = conform(df, schema).write.mode("overwrite")
+    """Write ``df`` conformed to ``schema`` as a new table at ``target``. An existing
+    table is never replaced in place: a reload writes a new folder."""
+    writer = conform(df, schema).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
@@ -51,9 +52,10 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def publish_table(df: DataFrame, root: str, layer: str, name: str) -> str:
-    """Rebuild a mart in full as ``<root>/<layer>/<name>`` and return its location."""
+    """Build a mart in full as ``<root>/<layer>/<name>`` and return its location. Each
+    build writes below a new ``root``, so an existing mart is never overwritten."""
     path = f"{root.rstrip('/')}/{layer}/{name}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return path
 
 
