@@ -78,7 +78,9 @@ def mark_open_versions(history: DataFrame, *, key: str = "customer_id",
     cols = history_columns(columns)
     h = history.select(*cols)
     if not distinct_input:
-        h = h.dropDuplicates()
+        # Equal rows share the key, so partitioning on it lets de-duplication and the
+        # open-version window below share one exchange.
+        h = h.repartition(key).dropDuplicates()
     closed = h.where(F.col("valid_to").isNotNull())
     rest = [c for c in cols if c not in ("valid_to", "valid_from", "version_key")]
     order = ([F.col("valid_from").desc(), F.col("version_key").desc()]
