@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from historymart.functions.columns import version_key
-from historymart.operators.snapshot import history_columns, mark_open_versions
+from historymart.operators.snapshot import history_columns
 from historymart.sources.schemas import CUSTOMER_COLUMNS
 
 UPSERT_OPS = ("insert", "update")
@@ -46,30 +46,52 @@ def apply_changes(history: DataFrame, changes: DataFrame, *, key: str = "custome
                   synced_at: str = "synced_at", distinct_input: bool = False) -> DataFrame:
     """The history after applying every change (one row per change, already de-duplicated)
     in ``order`` per key. New versions take the change's image; their ``synced_at`` is
-    the change's arrival time. Keys without changes are copied unchanged."""
+    the change's arrival time. Keys without changes are copied unchanged.
+
+    Closed versions pass straight through. Open versions enter the same key partitions as
+    the changes, as *state rows* ordered before every change of their key, so one pass of
+    windows finds each key's open version, folds its changes and dates every version's
+    end (the first event after it) without joining the events back."""
     cols = history_columns(columns)
     image = [c for c in columns if c not in (key, synced_at)]
-
-    closed, open_rows, last_to = mark_open_versions(history, key=key, columns=columns,
-                                                    distinct_input=distinct_input)
-    heads = open_rows.where(F.col("_head")).select(
-        key, F.lit(True).alias("_start_open"), F.col("valid_from").alias("_vf0"))
-
-    ch = changes.select(key, order, op, changed_at, synced_from, *image)
-    ch = (ch.join(heads, key, "left")
-          .join(last_to.withColumnRenamed("_last_to", "_l0"), key, "left")
-          .select("*", F.coalesce(F.col("_start_open"), F.lit(False)).alias("_open0"))
-          .drop("_start_open"))
-
-    by_key = Window.partitionBy(key).orderBy(order)
+    h = history.select(*cols)
+    if not distinct_input:
+        h = h.repartition(key).dropDuplicates()
+    closed = h.where(F.col("valid_to").isNotNull())
+    last_to = closed.groupBy(key).agg(F.max("valid_to").alias("_l0"))
+
+    ts, nothing = "timestamp_ntz", F.lit(None)
+    state = h.where(F.col("valid_to").isNull()).select(
+        key, nothing.cast("bigint").alias(order), nothing.cast("string").alias(op),
+        nothing.cast(ts).alias(changed_at), nothing.cast(ts).alias(synced_from),
+        *image, F.col("version_key").alias("_s_vk"), F.col(synced_at).alias("_s_synced"),
+        F.col("valid_from").alias("_s_vf"), F.lit(True).alias("_state"))
+    events_in = changes.select(
+        key, F.col(order).cast("bigint").alias(order), op, changed_at, synced_from, *image,
+        nothing.cast("string").alias("_s_vk"), nothing.cast(ts).alias("_s_synced"),
+        nothing.cast(ts).alias("_s_vf"), F.lit(False).alias("_state"))
+    ch = state.unionByName(events_in).join(last_to, key, "left")
+
+    # The key's open version: its state row with the latest start (then version key, then
+    # the other columns), as in a snapshot run.
+    rank = Window.partitionBy(key).orderBy(
+        F.col("_state").desc(), F.col("_s_vf").desc(), F.col("_s_vk").desc(),
+        *[F.col(c).desc() for c in image], F.col("_s_synced").desc())
+    whole = Window.partitionBy(key)
+    ch = ch.withColumn("_head", F.col("_state") & (F.row_number().over(rank) == 1))
+    ch = ch.select("*", F.max(F.col("_head").cast("int")).over(whole).cast("boolean")
+                   .alias("_open0"),
+                   F.max(F.when(F.col("_head"), F.col("_s_vf"))).over(whole).alias("_vf0"))
+
+    by_key = Window.partitionBy(key).orderBy(F.col(order).asc_nulls_first())
     before = by_key.rowsBetween(Window.unboundedPreceding, -1)
-    is_del = F.col(op) == F.lit(DELETE_OP)
-    is_up = F.col(op).isin(*UPSERT_OPS) & F.col(updated_at).isNotNull()
+    is_del = F.coalesce(F.col(op) == F.lit(DELETE_OP), F.lit(False))
+    is_up = F.coalesce(F.col(op).isin(*UPSERT_OPS) & F.col(updated_at).isNotNull(), F.lit(False))
     u = F.col(updated_at)
     ch = ch.select("*", is_del.alias("_del"), is_up.alias("_up"),
                    F.coalesce(F.sum(is_del.cast("int")).over(before), F.lit(0)).alias("_seg"))
 
-    seg = Window.partitionBy(key, "_seg").orderBy(order)
+    seg = Window.partitionBy(key, "_seg").orderBy(F.col(order).asc_nulls_first())
     seg_all = seg.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     seg_before = seg.rowsBetween(Window.unboundedPreceding, -1)
     open_seg = F.col("_open0") & (F.col("_seg") == 0)
@@ -100,27 +122,27 @@ def apply_changes(history: DataFrame, changes: DataFrame, *, key: str = "custome
     start = F.when(first_closed, base).otherwise(u)
     ch = ch.select("*", applied.alias("_applied"), start.alias("_e"))
 
-    events = ch.where(F.col("_applied") | F.col("_eff_del")).select(
-        "*", F.when(F.col("_applied"), F.col("_e")).otherwise(F.col(changed_at)).alias("_t"))
-    events = events.select("*", F.lead("_t").over(by_key).alias("_next"),
-                           F.row_number().over(by_key).alias("_ev_no"))
-
-    new_versions = events.where(F.col("_applied")).select(*[
+    # Every version ends at the first event (applied upsert or effective delete) after it.
+    event_time = F.when(F.col("_applied"), F.col("_e")).when(F.col("_eff_del"), F.col(changed_at))
+    ch = ch.select("*", event_time.alias("_t"))
+    ch = ch.select("*", F.first("_t", ignorenulls=True).over(
+        by_key.rowsBetween(1, Window.unboundedFollowing)).alias("_next"))
+
+    kept_open = F.struct(*[
+        F.col("_s_vk").alias("version_key") if c == "version_key" else
+        F.col("_s_synced").alias(c) if c == synced_at else
+        F.col("_s_vf").alias("valid_from") if c == "valid_from" else
+        F.when(F.col("_head"), F.col("_next")).alias("valid_to") if c == "valid_to" else
+        F.col(c).alias(c) for c in cols])
+    new_version = F.struct(*[
         version_key(key, F.col("_e")).alias("version_key") if c == "version_key" else
         F.col(synced_from).alias(c) if c == synced_at else
         F.col("_e").alias("valid_from") if c == "valid_from" else
         F.col("_next").alias("valid_to") if c == "valid_to" else
-        F.col(c) for c in cols])
-
-    first_event = events.where(F.col("_ev_no") == 1).select(
-        key, F.col("_t").alias("_close_at"), F.col("_open0").alias("_closes_head"))
-    # Closed versions never change; only open rows meet the keys' first events.
-    touched = open_rows.join(first_event, key, "left")
-    closes = F.col("_head") & F.coalesce(F.col("_closes_head"), F.lit(False))
-    kept = touched.select(*[
-        F.when(closes, F.col("_close_at")).otherwise(F.col("valid_to")).alias("valid_to")
-        if c == "valid_to" else F.col(c) for c in cols])
-    return closed.unionByName(kept).unionByName(new_versions)
+        F.col(c).alias(c) for c in cols])
+    emitted = F.when(F.col("_state"), kept_open).when(F.col("_applied"), new_version)
+    out = ch.where(F.col("_state") | F.col("_applied")).select(emitted.alias("_v")).select("_v.*")
+    return closed.unionByName(out)
 
 
 def replica_after_changes(current: DataFrame, changes: DataFrame, *, key: str = "customer_id",
