@@ -26,7 +26,13 @@ from historymart.operators.snapshot import (
 from historymart.plans import marts
 from historymart.session import job_dir
 from historymart.sources.history_store import HistoryStore, run_values, write_history
-from historymart.sources.schemas import CUSTOMER_COLUMNS, HISTORY_COLUMNS, LOAN_COLUMNS
+from historymart.sources.schemas import (
+    CUSTOMER_COLUMNS,
+    CUSTOMER_EXTRACTS_SCHEMA,
+    HISTORY_COLUMNS,
+    LOAN_COLUMNS,
+    LOANS_SCHEMA,
+)
 from historymart.sources.tables import load_table, read_table
 from historymart.sources.validation import (
     classify_extract,
@@ -35,7 +41,6 @@ from historymart.sources.validation import (
     quarantined_rows,
     valid_extract_rows,
 )
-from historymart.sources.schemas import CUSTOMER_EXTRACTS_SCHEMA, LOANS_SCHEMA
 
 EXTRACT_COLUMNS = [*CUSTOMER_COLUMNS, "extracted_at"]
 
