@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -194,22 +195,28 @@ def replay_extracts(spark: SparkSession, history: DataFrame | None, extracts: Da
         current = store.read(last["location"])
         own = True
         runs = [r for r in runs if r.isoformat(sep=" ") > last["run_ts"]]
-    else:
-        # One folder per attempt: a restart never overwrites an earlier attempt's output.
-        quarantine_reasons(extracts).write.parquet(
-            f"{store.root}/quarantine/{uuid.uuid4().hex[:12]}")
-    for run_ts in runs:
-        new = run_snapshot(current, _extract_at(extracts, run_ts), run_ts, strategy=strategy,
-                           invalidate_hard_deletes=invalidate_hard_deletes,
-                           distinct_input=own)
-        location = store.new_location(run_ts)
-        try:
-            write_history(new, location)
-        except Exception as exc:
-            raise RuntimeError(f"snapshot run {run_ts} failed: {exc}") from exc
-        store.commit(run_ts, location)
-        current = store.read(location)
-        own = True
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        pending = None
+        if not done:
+            # Independent of the runs, so it is written alongside them; one folder per
+            # attempt, so a restart never overwrites an earlier attempt's output.
+            pending = pool.submit(quarantine_reasons(extracts).write.parquet,
+                                  f"{store.root}/quarantine/{uuid.uuid4().hex[:12]}")
+        for run_ts in runs:
+            new = run_snapshot(current, _extract_at(extracts, run_ts), run_ts,
+                               strategy=strategy,
+                               invalidate_hard_deletes=invalidate_hard_deletes,
+                               distinct_input=own)
+            location = store.new_location(run_ts)
+            try:
+                write_history(new, location)
+            except Exception as exc:
+                raise RuntimeError(f"snapshot run {run_ts} failed: {exc}") from exc
+            store.commit(run_ts, location)
+            current = store.read(location)
+            own = True
+        if pending is not None:
+            pending.result()
     if current is None:
         raise ValueError("no extract to apply and no stored history")
     return current.select(*HISTORY_COLUMNS)
