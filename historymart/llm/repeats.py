@@ -23,7 +23,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from historymart.llm.text import WORDS, Powers, Words, schema_with, span_hashes, with_columns, word_chunks
+from historymart.llm.text import (
+    WORDS, Powers, Words, packed, schema_with, span_hashes, unpacked, with_columns, word_chunks)
 
 ANCHOR_WORDS = 10
 SECOND = Powers(0xA0761D6478BD642F)
@@ -78,7 +79,7 @@ def single_edges(docs: DataFrame, span: int) -> DataFrame:
     """The edges within the ``ranges`` of each document, with two hashes of their words."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, words in word_chunks(batch.column("text")):
+            for row, words in word_chunks(unpacked(batch.column("text"))):
                 part = batch.slice(row, len(words.first) - 1)
                 start, text = ranges_of(part.column("ranges"))[::2]
                 at = start + words.first[text]
@@ -122,14 +123,14 @@ def remove_repeats(docs: DataFrame, *, span: int = 50, key: str = "doc_id",
     anchors = (found.groupBy("anchor").agg(
         F.min("doc").alias("first"), F.max("doc").alias("last"),
         (F.min("content") != F.max("content")).alias("branches")).where("first < last").drop("last"))
-    shared = found.join(anchors, "anchor")
+    shared = found.join(anchors, "anchor").checkpoint()
     repeated = shared.where("not branches and doc > first").select("doc", "row", "start", "edges")
-    branching = shared.where("branches").drop("first", "branches").checkpoint()
+    branching = shared.where("branches").drop("first", "branches")
     earliest = branching.groupBy("anchor", "content").agg(F.min("doc").alias("first"))
     branching = branching.join(earliest, ["anchor", "content"])
     copied = branching.where("doc > first").select("doc", "row", "start", "edges")
     unsettled = gathered(branching.where("doc = first").select("doc", "row", "start", "edges"))
-    edges = single_edges(thin.join(unsettled, ["doc", "row"]), span).checkpoint()
+    edges = single_edges(packed(thin, "text").join(unsettled, ["doc", "row"]), span).checkpoint()
     known = (edges.groupBy("one", "two").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
              .where("first < last").drop("last"))
     single = (edges.join(known, ["one", "two"]).where("doc > first")
@@ -141,7 +142,8 @@ def remove_repeats(docs: DataFrame, *, span: int = 50, key: str = "doc_id",
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first_row, words in word_chunks(batch.column(text)):
+            texts = unpacked(batch.column(text))
+            for first_row, words in word_chunks(texts):
                 part = batch.slice(first_row, len(words.first) - 1)
                 start, _, of = ranges_of(part.column("_ranges"))
                 change = np.zeros(len(words.hash) + span + 1, np.int32)
@@ -150,11 +152,12 @@ def remove_repeats(docs: DataFrame, *, span: int = 50, key: str = "doc_id",
                 keep = np.cumsum(change)[: len(words.hash)] == 0
                 count = np.append(0, np.cumsum(keep))[words.first]
                 yield with_columns(part, {
+                    text: texts.slice(first_row, len(part)).cast(pa.string()),
                     "kept": joined(words, np.flatnonzero(keep), count),
                     "n_words": pa.array(np.diff(words.first)),
                     "n_removed": pa.array(np.diff(words.first) - np.diff(count))}).select(schema.names)
 
-    marked = (docs.withColumn("_doc", F.col(key).cast("long")).withColumn("_row", row)
+    marked = (packed(docs.withColumn("_doc", F.col(key).cast("long")).withColumn("_row", row), text)
               .join(ranges.select(F.col("doc").alias("_doc"), F.col("row").alias("_row"),
                                   F.col("ranges").alias("_ranges")), ["_doc", "_row"], "left"))
     return marked.mapInArrow(cut, schema)

@@ -13,7 +13,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 # Texts are gathered into chunks of about this many bytes, which bounds the arrays below.
 CHUNK_BYTES = 2 << 20
@@ -126,6 +127,26 @@ def word_chunks(column: pa.Array, lower: bool = False) -> Iterator[tuple[int, Wo
         yield row, find_words(data, offsets, lower)
 
 
+def packed(docs: DataFrame, text: str) -> DataFrame:
+    """The rows with compressed texts, a third smaller in a shuffle than as they are."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd", 1)
+        for batch in batches:
+            texts = batch.column(text).cast(pa.large_binary())
+            values = [None if (x := t.as_buffer()) is None else
+                      x.size.to_bytes(8, "little") + codec.compress(x, asbytes=True) for t in texts]
+            yield with_columns(batch, {text: pa.array(values, pa.binary())})
+
+    return docs.mapInArrow(pack, schema_with(docs.schema, [StructField(text, BinaryType())]))
+
+
+def unpacked(column: pa.Array) -> pa.Array:
+    """The texts of a column that ``packed`` compressed."""
+    codec = pa.Codec("zstd")
+    return pa.array([None if t is None else codec.decompress(t[8:], int.from_bytes(t[:8], "little"), asbytes=True)
+                     for t in column.to_pylist()], pa.large_binary()).cast(pa.large_string())
+
+
 def with_columns(batch: pa.RecordBatch, columns: dict[str, pa.Array]) -> pa.RecordBatch:
     """The batch with the columns added last; columns of the same names are replaced."""
     kept = {n: batch.column(i) for i, n in enumerate(batch.schema.names) if n not in columns}
