@@ -5,6 +5,16 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame, functions as F
 
+from historymart.session import job_dir
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """The rows written to a new table in the shared folder and read back: half the size of a
+    checkpoint, and kept until the owner of the folder clears it."""
+    path = job_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
 
 def in_blocks(rows: DataFrame, cell: list[str], order: str, size: int) -> DataFrame:
     """Prepare a comparison of all rows of a cell without gathering the cell in one task.

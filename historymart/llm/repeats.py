@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
+from historymart.llm.groups import stored
 from historymart.llm.text import (
     WORDS, Powers, Words, packed, schema_with, span_hashes, unpacked, with_columns, word_chunks)
 
@@ -123,14 +124,14 @@ def remove_repeats(docs: DataFrame, *, span: int = 50, key: str = "doc_id",
     anchors = (found.groupBy("anchor").agg(
         F.min("doc").alias("first"), F.max("doc").alias("last"),
         (F.min("content") != F.max("content")).alias("branches")).where("first < last").drop("last"))
-    shared = found.join(anchors, "anchor").checkpoint()
+    shared = stored(found.join(anchors, "anchor"), "shared_paths")
     repeated = shared.where("not branches and doc > first").select("doc", "row", "start", "edges")
     branching = shared.where("branches").drop("first", "branches")
     earliest = branching.groupBy("anchor", "content").agg(F.min("doc").alias("first"))
     branching = branching.join(earliest, ["anchor", "content"])
     copied = branching.where("doc > first").select("doc", "row", "start", "edges")
     unsettled = gathered(branching.where("doc = first").select("doc", "row", "start", "edges"))
-    edges = single_edges(packed(thin, "text").join(unsettled, ["doc", "row"]), span).checkpoint()
+    edges = stored(single_edges(packed(thin, "text").join(unsettled, ["doc", "row"]), span), "single_edges")
     known = (edges.groupBy("one", "two").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
              .where("first < last").drop("last"))
     single = (edges.join(known, ["one", "two"]).where("doc > first")
