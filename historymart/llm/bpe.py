@@ -33,7 +33,7 @@ from historymart.llm.text import schema_with, text_chunks, with_columns
 Batches = Iterable[pa.RecordBatch]
 
 # Merged pieces that a worker remembers, about 250 bytes each.
-CACHED_PIECES = 400_000
+CACHED_PIECES = 200_000
 # Pieces of up to so many bytes are merged many at a time, longer ones alone.
 SHORT_PIECE = 40
 NO_TOKEN = 1 << 40

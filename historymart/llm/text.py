@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 # Texts are gathered into chunks of about this many bytes, which bounds the arrays below.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 WORD_BYTE = np.ones(256, dtype=bool)
 WORD_BYTE[[9, 10, 11, 12, 13, 32]] = False
