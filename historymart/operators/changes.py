@@ -72,16 +72,13 @@ def apply_changes(history: DataFrame, changes: DataFrame, *, key: str = "custome
         nothing.cast(ts).alias("_s_vf"), F.lit(False).alias("_state"))
     ch = state.unionByName(events_in).join(last_to, key, "left")
 
-    # The key's open version: its state row with the latest start (then version key, then
-    # the other columns), as in a snapshot run.
+    # A delete closes the open version with the latest start (then version key, then the
+    # other columns), as in a snapshot run, and leaves the next one open. So the n-th open
+    # version belongs to the changes that follow n - 1 deletes: its segment.
     rank = Window.partitionBy(key).orderBy(
         F.col("_state").desc(), F.col("_s_vf").desc(), F.col("_s_vk").desc(),
         *[F.col(c).desc() for c in image], F.col("_s_synced").desc())
-    whole = Window.partitionBy(key)
-    ch = ch.withColumn("_head", F.col("_state") & (F.row_number().over(rank) == 1))
-    ch = ch.select("*", F.max(F.col("_head").cast("int")).over(whole).cast("boolean")
-                   .alias("_open0"),
-                   F.max(F.when(F.col("_head"), F.col("_s_vf"))).over(whole).alias("_vf0"))
+    ch = ch.withColumn("_rank", F.row_number().over(rank))
 
     by_key = Window.partitionBy(key).orderBy(F.col(order).asc_nulls_first())
     before = by_key.rowsBetween(Window.unboundedPreceding, -1)
@@ -89,14 +86,16 @@ def apply_changes(history: DataFrame, changes: DataFrame, *, key: str = "custome
     is_up = F.coalesce(F.col(op).isin(*UPSERT_OPS) & F.col(updated_at).isNotNull(), F.lit(False))
     u = F.col(updated_at)
     ch = ch.select("*", is_del.alias("_del"), is_up.alias("_up"),
-                   F.coalesce(F.sum(is_del.cast("int")).over(before), F.lit(0)).alias("_seg"))
+                   F.when(F.col("_state"), F.col("_rank") - 1).otherwise(
+                       F.coalesce(F.sum(is_del.cast("int")).over(before), F.lit(0))).alias("_seg"))
 
     seg = Window.partitionBy(key, "_seg").orderBy(F.col(order).asc_nulls_first())
     seg_all = seg.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     seg_before = seg.rowsBetween(Window.unboundedPreceding, -1)
-    open_seg = F.col("_open0") & (F.col("_seg") == 0)
+    open_seg = F.max("_state").over(seg_all)
     up_idx = F.sum(F.col("_up").cast("int")).over(seg.rowsBetween(Window.unboundedPreceding, 0))
-    ch = ch.select("*", open_seg.alias("_open_seg"), up_idx.alias("_up_idx"))
+    ch = ch.select("*", open_seg.alias("_open_seg"),
+                   F.max("_s_vf").over(seg_all).alias("_vf0"), up_idx.alias("_up_idx"))
     first_u = F.first(F.when(F.col("_up") & (F.col("_up_idx") == 1), u), ignorenulls=True) \
         .over(seg_all)
     later_u = F.max(F.when(F.col("_up") & (F.col("_up_idx") >= 2), u)).over(seg_all)
@@ -126,13 +125,13 @@ def apply_changes(history: DataFrame, changes: DataFrame, *, key: str = "custome
     event_time = F.when(F.col("_applied"), F.col("_e")).when(F.col("_eff_del"), F.col(changed_at))
     ch = ch.select("*", event_time.alias("_t"))
     ch = ch.select("*", F.first("_t", ignorenulls=True).over(
-        by_key.rowsBetween(1, Window.unboundedFollowing)).alias("_next"))
+        seg.rowsBetween(1, Window.unboundedFollowing)).alias("_next"))
 
     kept_open = F.struct(*[
         F.col("_s_vk").alias("version_key") if c == "version_key" else
         F.col("_s_synced").alias(c) if c == synced_at else
         F.col("_s_vf").alias("valid_from") if c == "valid_from" else
-        F.when(F.col("_head"), F.col("_next")).alias("valid_to") if c == "valid_to" else
+        F.col("_next").alias("valid_to") if c == "valid_to" else
         F.col(c).alias(c) for c in cols])
     new_version = F.struct(*[
         version_key(key, F.col("_e")).alias("version_key") if c == "version_key" else

@@ -49,13 +49,17 @@ def sequential(history_rows, change_rows):
 def random_case(rng, n_keys=6, n_changes=40):
     history, changes = [], []
     for cid in range(1, n_keys + 1):
-        kind = rng.choice(["open", "closed", "none"])
+        kind = rng.choice(["open", "two open", "closed", "none"])
         if kind == "none":
             continue
         vf = T0 - dt.timedelta(days=rng.randint(5, 50))
-        vt = None if kind == "open" else vf + dt.timedelta(days=rng.randint(1, 4))
+        vt = None if "open" in kind else vf + dt.timedelta(days=rng.randint(1, 4))
         history.append((vkey(cid, vf), cid, "n", "e", "c", "Standard", dt.date(2020, 1, 1), vf,
                         T0, False, vf, vt))
+        if kind == "two open":
+            later = vf + dt.timedelta(days=rng.randint(1, 4))
+            history.append((vkey(cid, later), cid, "n", "e", "c", "Premium", dt.date(2020, 1, 1), later,
+                            T0, False, later, None))
     for i in range(n_changes):
         cid = rng.randint(1, n_keys)
         changed = T0 + dt.timedelta(hours=rng.randint(0, 2000))
