@@ -74,18 +74,21 @@ class BucketedState:
             self.spark.read.parquet(path).limit(1).collect()
             return True
         except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc) or "does not exist" in str(exc):
                 return False
             raise
 
     def initialise(self, start: DataFrame) -> None:
         """Store the starting state, bucketed, as the base and as the first version of the
-        table (only when the job has no state yet)."""
-        if self._exists(self.table_path):
+        table. A mark written last tells a restart that both are complete; without it, no
+        batch was taken yet and they are written again."""
+        ready = f"{self.root}/ready"
+        if self._exists(ready):
             return
         rows = start.withColumn(BUCKET, bucket_of(self.key, self.buckets))
         self._overwrite(rows, self.base_path, BUCKET)
         self._overwrite(self.spark.read.parquet(self.base_path), self.table_path, BUCKET)
+        self.spark.range(1).write.mode("overwrite").parquet(ready)
 
     def store_batch(self, batch: DataFrame, batch_id: int, bucket_key: str | None = None) -> None:
         rows = batch.withColumn(BUCKET, bucket_of(bucket_key or self.key, self.buckets)) \
