@@ -66,13 +66,6 @@ def differs(a: str | Column, b: str | Column) -> Column:
     return ~col(a).eqNullSafe(col(b))
 
 
-def any_differs(columns: list[str], left: str, right: str) -> Column:
-    """True when any of ``columns`` differs (null-safely) between two aliased inputs."""
-    out = F.lit(False)
-    for c in columns:
-        out = out | differs(F.col(f"{left}.{c}"), F.col(f"{right}.{c}"))
-    return out
-
 
 def seconds_between(start: str | Column, end: str | Column) -> Column:
     """Whole seconds from ``start`` to ``end`` (truncated toward zero)."""
@@ -83,7 +76,3 @@ def trim_whitespace(text: str | Column) -> Column:
     """Text without leading and trailing white space of any kind (spaces, tabs, line
     breaks); ``trim`` alone removes only spaces."""
     return F.regexp_replace(col(text), r"^\s+|\s+$", "")
-
-
-def month_start(day: str | Column) -> Column:
-    return F.trunc(col(day), "month")

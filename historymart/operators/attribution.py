@@ -8,32 +8,28 @@
 
 Every join keeps the key equality as a top-level conjunct, so Spark plans a hash or
 sort-merge join on the key with the interval test as a residual filter, never a nested
-loop. Hot keys of the fact side can be salted (see ``operators.skew``).
+loop. Both sides are shuffled by the join itself, which lets adaptive execution split the
+partitions of keys that hold many facts, at any size of the input.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from historymart.functions.columns import in_force_on_day
-from historymart.operators.skew import salted_join
 
 _HK = "_dim_key"
 _VF = "_dim_valid_from"
 _VT = "_dim_valid_to"
 
 
-def distinct_history(history: DataFrame, key: str = "customer_id") -> DataFrame:
-    """Byte-identical history rows once.
-
-    The rows are hash-partitioned on the business key first: de-duplication needs no
-    other exchange (equal rows have equal keys), and windows and joins on the key that
-    follow reuse the same partitioning instead of shuffling the history again. A key's
-    versions are few, so partitioning on it is not skewed."""
-    return history.repartition(key).dropDuplicates()
+def distinct_history(history: DataFrame) -> DataFrame:
+    """Byte-identical history rows once. They are not partitioned by key here: a join that
+    reused such a partitioning could not be split where a key has many facts."""
+    return history.dropDuplicates()
 
 
 def open_versions(history: DataFrame) -> DataFrame:
@@ -51,19 +47,18 @@ def _dim_side(dim: DataFrame, key: str, attrs: Mapping[str, str],
 
 
 def join_current(facts: DataFrame, current: DataFrame, *, key: str,
-                 attrs: Mapping[str, str], how: str = "left",
-                 hot_keys: Sequence = ()) -> DataFrame:
+                 attrs: Mapping[str, str], how: str = "left") -> DataFrame:
     """Attach attributes of the current dimension rows (``attrs``: output name -> dimension
     column). One row per (fact, matching current row); with ``how='left'`` a fact with no
     match keeps one row with NULL attributes. A key with two current rows doubles its facts."""
     dim = _dim_side(current, key, attrs, with_interval=False)
-    out = salted_join(facts, dim, fact_key=key, other_key=_HK, how=how, hot_keys=hot_keys)
+    out = facts.join(dim, F.col(key) == F.col(_HK), how)
     return out.select(*facts.columns, *attrs.keys())
 
 
 def join_point_in_time(facts: DataFrame, history: DataFrame, *, key: str, event_date: str,
                        attrs: Mapping[str, str], how: str = "left",
-                       hot_keys: Sequence = (), backfill_first: bool = False) -> DataFrame:
+                       backfill_first: bool = False) -> DataFrame:
     """Attach the version(s) in force on each fact's date, at day grain.
 
     ``backfill_first`` lets each key's earliest versions (those with the key's least
@@ -83,19 +78,16 @@ def join_point_in_time(facts: DataFrame, history: DataFrame, *, key: str, event_
     else:
         side = _dim_side(history, key, attrs, with_interval=True)
         cond = in_force_on_day(event_date, _VF, _VT)
-    out = salted_join(facts, side, fact_key=key, other_key=_HK, condition=cond, how=how,
-                      hot_keys=hot_keys)
+    out = facts.join(side, (F.col(key) == F.col(_HK)) & cond, how)
     return out.select(*facts.columns, *attrs.keys())
 
 
 def join_version(facts: DataFrame, history: DataFrame, *, fact_version_key: str,
                  history_version_key: str = "version_key",
-                 attrs: Mapping[str, str], how: str = "inner",
-                 hot_keys: Sequence = ()) -> DataFrame:
+                 attrs: Mapping[str, str], how: str = "inner") -> DataFrame:
     """Fetch historical attributes through a stored version key, with no date test."""
     dim = _dim_side(history, history_version_key, attrs, with_interval=False)
-    out = salted_join(facts, dim, fact_key=fact_version_key, other_key=_HK, how=how,
-                      hot_keys=hot_keys)
+    out = facts.join(dim, F.col(fact_version_key) == F.col(_HK), how)
     return out.select(*facts.columns, *attrs.keys())
 
 

@@ -5,7 +5,6 @@ and pick keys by a predicate."""
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,7 +51,3 @@ def change_attribute(table: DataFrame, *, key: str, keys: DataFrame,
     """Set ``column`` to ``value`` for the chosen keys (a common single-column update)."""
     changes = keys.select(key).distinct().withColumn(column, F.lit(value))
     return apply_updates(table, changes, key=key, updated_at=updated_at, run_ts=run_ts)
-
-
-def keys_in(values: Sequence, key: str, df: DataFrame) -> DataFrame:
-    return df.where(F.col(key).isin(list(values))).select(key).distinct()

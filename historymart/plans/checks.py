@@ -15,11 +15,10 @@ from historymart.operators.quality import (
     check_unique,
     run_checks,
 )
-from historymart.operators.skew import salted_join
 from historymart.plans import marts
 from historymart.session import job_dir
 from historymart.sources.schemas import LOAN_STATUSES, LOAN_TYPES, RISK_TIERS
-from historymart.sources.tables import read_table
+from historymart.sources.tables import publish, read_table
 
 # The instant the checks are graded at.
 CHECKS_AS_OF = "2024-12-02 12:00:00"
@@ -58,30 +57,26 @@ def suite_on(spark: SparkSession, marts_tables: dict[str, DataFrame],
     rule_list = [r.asDict() for r in rules.orderBy("rule_id").collect()]
     results, failing = run_checks(tables, rule_list, CHECKS_AS_OF)
     with ThreadPoolExecutor(max_workers=2) as pool:
-        done = [pool.submit(results.write.parquet, f"{root}/dq_results"),
-                pool.submit(failing.write.partitionBy("rule_id").parquet,
-                            f"{root}/dq_failures")]
-        for f in done:
-            f.result()
-    return spark.read.parquet(f"{root}/dq_results").orderBy("rule_id")
+        done = [pool.submit(publish, results, f"{root}/dq_results"),
+                pool.submit(publish, failing, f"{root}/dq_failures", ["rule_id"])]
+        stored = [f.result() for f in done]
+    return stored[0].orderBy("rule_id")
 
 
 def dq_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the marts, then run every rule of quality_rules; one result row per rule."""
     root = job_dir(spark, "dq_suite")
     built = marts.build_marts_from(spark, marts.stored_history(spark, tables_dir),
-                                   marts.loans_current(spark, tables_dir), root,
-                                   marts.hot_borrowers(spark, tables_dir))
+                                   marts.loans_current(spark, tables_dir), root)
     return suite_on(spark, built, read_table(spark, tables_dir, "customer_extracts"),
                     read_table(spark, tables_dir, "quality_rules"), root)
 
 
-def invalid_loans(loans: DataFrame, known_customers: DataFrame, hot_keys=()) -> DataFrame:
-    """(loan_id, reason) for every domain rule a loan breaks; exact text comparisons.
-    Borrowers in ``hot_keys`` are salted in the join with the known customers."""
-    known = known_customers.select(F.col("customer_id").alias("_known")).distinct()
-    j = salted_join(loans, known, fact_key="customer_id", other_key="_known", how="left",
-                    hot_keys=hot_keys)
+def invalid_loans(loans: DataFrame, known_customers: DataFrame) -> DataFrame:
+    """(loan_id, reason) for every domain rule a loan breaks; exact text comparisons."""
+    # Dealt anew after the distinct, so that the join shuffles both sides and can be split.
+    known = known_customers.select(F.col("customer_id").alias("_known")).distinct().hint("rebalance")
+    j = loans.join(known, F.col("customer_id") == F.col("_known"), "left")
     cid, amount = F.col("customer_id"), F.col("principal_amount")
     reasons = F.array(
         F.when(cid.isNull(), F.lit("null_customer")),
@@ -104,8 +99,7 @@ def loan_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
              .unionByName(read_table(spark, tables_dir, "customer_extracts").select("customer_id"))
              .unionByName(read_table(spark, tables_dir, "customer_cdc").select("customer_id"))
              .where(F.col("customer_id").isNotNull()))
-    bad = invalid_loans(marts.loans_current(spark, tables_dir), known,
-                        marts.hot_borrowers(spark, tables_dir))
+    bad = invalid_loans(marts.loans_current(spark, tables_dir), known)
     path = f"{job_dir(spark, 'loan_validation')}/loan_quarantine"
     bad.write.parquet(path)
     return spark.read.parquet(path)

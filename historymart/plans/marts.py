@@ -26,10 +26,9 @@ from historymart.operators.reconcile import (
     attribution_summaries,
     misattribution_report as reconcile_report,
 )
-from historymart.operators.skew import find_hot_keys
 from historymart.session import job_dir
 from historymart.sources.schemas import CUSTOMER_COLUMNS, LOAN_COLUMNS
-from historymart.sources.tables import publish_table, publish_tables, publish_view, read_table
+from historymart.sources.tables import publish, publish_tables, publish_view, read_table
 from historymart.sources.validation import current_loans
 
 FACT_COLUMNS = ["loan_id", "customer_id", "loan_type", "principal_amount",
@@ -59,11 +58,6 @@ def loans_current(spark: SparkSession, tables_dir: str,
 SUMMARY_COLUMNS = ["customer_id", "principal_amount", "origination_date"]
 
 
-def hot_borrowers(spark: SparkSession, tables_dir: str) -> list:
-    """Borrowers holding a large share of the loans (bounded list, see ``find_hot_keys``)."""
-    return find_hot_keys(read_table(spark, tables_dir, "loans"), "customer_id")
-
-
 # ---------------------------------------------------------------- staging
 
 def stage_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,22 +88,21 @@ def history_dimension(history: DataFrame) -> DataFrame:
                           *DIM_HISTORY_COLUMNS[1:])
 
 
-def type1_facts(loans: DataFrame, history: DataFrame, hot_keys=()) -> DataFrame:
+def type1_facts(loans: DataFrame, history: DataFrame) -> DataFrame:
     return join_current(loans.select(*FACT_COLUMNS), open_versions(history),
-                        key="customer_id", attrs=TYPE1_ATTRS, hot_keys=hot_keys)
+                        key="customer_id", attrs=TYPE1_ATTRS)
 
 
-def type2_facts(loans: DataFrame, history: DataFrame, hot_keys=(),
+def type2_facts(loans: DataFrame, history: DataFrame,
                 backfill_first: bool = False) -> DataFrame:
     return join_point_in_time(loans.select(*FACT_COLUMNS), history, key="customer_id",
                               event_date="origination_date", attrs=TYPE2_ATTRS,
-                              hot_keys=hot_keys, backfill_first=backfill_first)
+                              backfill_first=backfill_first)
 
 
 def _stored(spark: SparkSession, df: DataFrame, job: str, name: str,
             layer: str = "marts") -> DataFrame:
-    path = publish_table(df, job_dir(spark, job), layer, name)
-    return spark.read.parquet(path)
+    return publish(df, f"{job_dir(spark, job)}/{layer}/{name}")
 
 
 def dim_current(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,16 +119,14 @@ def dim_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fct_type1(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each current loan with its customer's current tier, stored as ``fct_loans_type1``."""
-    facts = type1_facts(loans_current(spark, tables_dir), stored_history(spark, tables_dir),
-                        hot_borrowers(spark, tables_dir))
+    facts = type1_facts(loans_current(spark, tables_dir), stored_history(spark, tables_dir))
     return _stored(spark, facts, "fct_type1", "fct_loans_type1")
 
 
 def fct_type2(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each current loan with the tier in force on its origination date (day grain),
     stored as ``fct_loans_type2``."""
-    facts = type2_facts(loans_current(spark, tables_dir), stored_history(spark, tables_dir),
-                        hot_borrowers(spark, tables_dir))
+    facts = type2_facts(loans_current(spark, tables_dir), stored_history(spark, tables_dir))
     return _stored(spark, facts, "fct_type2", "fct_loans_type2")
 
 
@@ -147,16 +138,14 @@ def pit_join_inner(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = join_point_in_time(raw, stored_history(spark, tables_dir), key="customer_id",
                              event_date="origination_date", how="inner",
                              attrs={"risk_tier": "risk_tier", "valid_from": "valid_from",
-                                    "valid_to": "valid_to"},
-                             hot_keys=hot_borrowers(spark, tables_dir))
+                                    "valid_to": "valid_to"})
     return out.select("loan_id", "principal_amount", "risk_tier", "valid_from", "valid_to")
 
 
 def version_key_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Historical attributes fetched through each fact's stored version key (no date test)."""
     history = stored_history(spark, tables_dir)
-    facts = type2_facts(loans_current(spark, tables_dir), history,
-                        hot_borrowers(spark, tables_dir))
+    facts = type2_facts(loans_current(spark, tables_dir), history)
     keyed = facts.where(F.col("customer_snapshot_key").isNotNull()).select(
         "loan_id", "customer_snapshot_key")
     out = join_version(keyed, history_dimension(history),
@@ -170,10 +159,9 @@ def version_key_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 def denormalized_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tier at origination kept on each loan, plus today's name, email and city."""
     history = stored_history(spark, tables_dir)
-    hot = hot_borrowers(spark, tables_dir)
-    facts = type2_facts(loans_current(spark, tables_dir), history, hot).select(
+    facts = type2_facts(loans_current(spark, tables_dir), history).select(
         "loan_id", "customer_id", "principal_amount", "risk_tier_at_origination")
-    out = join_current(facts, open_versions(history), key="customer_id", hot_keys=hot,
+    out = join_current(facts, open_versions(history), key="customer_id",
                        attrs={"current_full_name": "full_name", "current_email": "email",
                               "current_city": "city"})
     return out
@@ -241,10 +229,9 @@ def misattribution_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile_report(loans, stored_history(spark, tables_dir), by=["origination_month"])
 
 
-def build_marts_from(spark: SparkSession, history: DataFrame, loans: DataFrame, root: str,
-                     hot_keys=()) -> dict[str, DataFrame]:
-    """Publish the staging view and write the five marts below ``root``, each replaced in
-    full.
+def build_marts_from(spark: SparkSession, history: DataFrame, loans: DataFrame, root: str) -> dict[str, DataFrame]:
+    """Publish the staging view and publish the five marts below ``root``, each replaced in
+    full; ``read_published(spark, f"{root}/marts/<name>")`` reads one by name.
 
     The de-duplicated loans and history feed all five marts, so they are persisted
     (memory and disk; rebuilt from their inputs if an executor is lost) and computed
@@ -258,16 +245,15 @@ def build_marts_from(spark: SparkSession, history: DataFrame, loans: DataFrame,
         out = {
             "dim_customers": current_dimension(history),
             "dim_customers_history": history_dimension(history),
-            "fct_loans_type1": type1_facts(loans, history, hot_keys),
-            "fct_loans_type2": type2_facts(loans, history, hot_keys),
+            "fct_loans_type1": type1_facts(loans, history),
+            "fct_loans_type2": type2_facts(loans, history),
             "report_revenue_misattribution": reconcile_report(loans.select(*SUMMARY_COLUMNS),
                                                               history),
         }
-        paths = publish_tables(out, root, "marts", threads=5)
+        return publish_tables(out, f"{root}/marts", threads=5)
     finally:
         loans.unpersist()
         history.unpersist()
-    return {name: spark.read.parquet(path) for name, path in paths.items()}
 
 
 def build_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -275,6 +261,5 @@ def build_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     stage_customers(spark, tables_dir)
     stage_loans(spark, tables_dir)
     marts = build_marts_from(spark, stored_history(spark, tables_dir),
-                             loans_current(spark, tables_dir), job_dir(spark, "build_marts"),
-                             hot_borrowers(spark, tables_dir))
+                             loans_current(spark, tables_dir), job_dir(spark, "build_marts"))
     return marts["report_revenue_misattribution"].orderBy("risk_tier")

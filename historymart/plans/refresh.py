@@ -15,14 +15,13 @@ from historymart.sources.tables import read_table
 
 def refresh(spark: SparkSession, tables_dir: str, root: str) -> dict[str, DataFrame]:
     """Run the refresh with all state under ``root``; calling it again with the same
-    ``root`` after a stop resumes after the last completed snapshot run. Returns the
-    stored marts and the check results."""
+    ``root``, after a stop or with newer extracts, goes on after the last completed snapshot
+    run and replaces the marts. Returns the stored marts and the check results."""
     extracts = read_table(spark, tables_dir, "customer_extracts")
     history = replay_extracts(spark, read_table(spark, tables_dir, "customer_history"),
                               extracts, f"{root}/history")
     built = marts.build_marts_from(spark, distinct_history(history),
-                                   marts.loans_current(spark, tables_dir), root,
-                                   marts.hot_borrowers(spark, tables_dir))
+                                   marts.loans_current(spark, tables_dir), root)
     built["dq_results"] = suite_on(spark, built, extracts,
                                    read_table(spark, tables_dir, "quality_rules"), root)
     return built

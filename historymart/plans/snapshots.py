@@ -9,7 +9,6 @@ resumes after the last logged run when restarted with the same store.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +33,7 @@ from historymart.sources.schemas import (
     LOAN_COLUMNS,
     LOANS_SCHEMA,
 )
-from historymart.sources.tables import load_table, read_table
+from historymart.sources.tables import load_table, publish, read_table
 from historymart.sources.validation import (
     classify_extract,
     current_loans,
@@ -51,15 +50,13 @@ EXTRACT_COLUMNS = [*CUSTOMER_COLUMNS, "extracted_at"]
 def load_customer_extracts(spark: SparkSession, extracts: DataFrame, root: str) -> DataFrame:
     """Conform delivered extract rows, keep the valid rows per run and quarantine the rest.
 
-    Writes ``<root>/customer_extracts`` (valid rows, partitioned by extracted_at; a rerun
-    replaces the runs it loads, never appends twice) and ``<root>/quarantine`` (the
+    Publishes ``<root>/customer_extracts`` (valid rows, partitioned by extracted_at; a rerun
+    replaces them, never appends twice) and ``<root>/quarantine`` (the
     quarantined rows' keys with reason and count). Returns the valid rows read back.
     """
     valid = valid_extract_rows(extracts, by=["extracted_at"]).select(*EXTRACT_COLUMNS)
-    target = f"{root}/customer_extracts"
-    load_table(valid, CUSTOMER_EXTRACTS_SCHEMA, target, partition_by=["extracted_at"])
-    quarantined_rows(extracts).write.parquet(f"{root}/quarantine")
-    return spark.read.schema(CUSTOMER_EXTRACTS_SCHEMA).parquet(target).select(*EXTRACT_COLUMNS)
+    publish(quarantined_rows(extracts), f"{root}/quarantine")
+    return load_table(valid, CUSTOMER_EXTRACTS_SCHEMA, f"{root}/customer_extracts", ["extracted_at"])
 
 
 def source_load_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,9 +78,8 @@ def extract_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_load_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current loans table: per loan_id the latest delivery, stored and read back."""
-    target = f"{job_dir(spark, 'source_load_loans')}/loans_current"
-    load_table(current_loans(read_table(spark, tables_dir, "loans")), LOANS_SCHEMA, target)
-    return spark.read.schema(LOANS_SCHEMA).parquet(target).select(*LOAN_COLUMNS)
+    return load_table(current_loans(read_table(spark, tables_dir, "loans")), LOANS_SCHEMA,
+                      f"{job_dir(spark, 'source_load_loans')}/loans_current").select(*LOAN_COLUMNS)
 
 
 # ---------------------------------------------------------------- single runs
@@ -108,8 +104,16 @@ def run_snapshot(history: DataFrame | None, extract_rows: DataFrame, run_ts, *,
                     distinct_input=distinct_input)
 
 
-def _store_new_history(spark: SparkSession, df: DataFrame, job: str, run_ts) -> DataFrame:
+def store_quarantine(extracts: DataFrame, run_ts, root: str) -> None:
+    """Store the invalid rows of one run with their reasons, once per attempt at the run."""
+    rows = extracts.where(F.col("extracted_at") == ts_literal(run_ts))
+    publish(quarantined_rows(rows), f"{root}/quarantine/{run_ts:%Y-%m-%dT%H%M%S}")
+
+
+def _store_new_history(spark: SparkSession, df: DataFrame, job: str, extracts: DataFrame,
+                       run_ts) -> DataFrame:
     store = HistoryStore(spark, job_dir(spark, job))
+    store_quarantine(extracts, run_ts, store.root)
     location = store.new_location(run_ts)
     write_history(df, location)
     store.commit(run_ts, location)
@@ -123,7 +127,7 @@ def snapshot_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_ts = _earliest_run(extracts)
     history = read_table(spark, tables_dir, "customer_history")
     new = run_snapshot(history, _extract_at(extracts, run_ts), run_ts)
-    return _store_new_history(spark, new, "snapshot_run", run_ts)
+    return _store_new_history(spark, new, "snapshot_run", extracts, run_ts)
 
 
 def scd2_initial(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,7 +153,7 @@ def scd2_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     new = run_snapshot(read_table(spark, tables_dir, "customer_history"),
                        _extract_at(extracts, run_ts), run_ts, strategy=CHECK,
                        invalidate_hard_deletes=False)
-    return _store_new_history(spark, new, "scd2_check", run_ts)
+    return _store_new_history(spark, new, "scd2_check", extracts, run_ts)
 
 
 def scd2_hard_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,13 +200,9 @@ def replay_extracts(spark: SparkSession, history: DataFrame | None, extracts: Da
         own = True
         runs = [r for r in runs if r.isoformat(sep=" ") > last["run_ts"]]
     with ThreadPoolExecutor(max_workers=1) as pool:
-        pending = None
-        if not done:
-            # Independent of the runs, so it is written alongside them; one folder per
-            # attempt, so a restart never overwrites an earlier attempt's output.
-            pending = pool.submit(quarantine_reasons(extracts).write.parquet,
-                                  f"{store.root}/quarantine/{uuid.uuid4().hex[:12]}")
         for run_ts in runs:
+            # Independent of the run, so written alongside it, but before the run is logged.
+            quarantine = pool.submit(store_quarantine, extracts, run_ts, store.root)
             new = run_snapshot(current, _extract_at(extracts, run_ts), run_ts,
                                strategy=strategy,
                                invalidate_hard_deletes=invalidate_hard_deletes,
@@ -212,11 +212,10 @@ def replay_extracts(spark: SparkSession, history: DataFrame | None, extracts: Da
                 write_history(new, location)
             except Exception as exc:
                 raise RuntimeError(f"snapshot run {run_ts} failed: {exc}") from exc
+            quarantine.result()
             store.commit(run_ts, location)
             current = store.read(location)
             own = True
-        if pending is not None:
-            pending.result()
     if current is None:
         raise ValueError("no extract to apply and no stored history")
     return current.select(*HISTORY_COLUMNS)
@@ -244,8 +243,7 @@ def rebuild_orphan_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """At-origination facts on the stored history whose version key does not exist in the
     history rebuilt from the extracts alone."""
     old = marts.type2_facts(marts.loans_current(spark, tables_dir),
-                            marts.stored_history(spark, tables_dir),
-                            marts.hot_borrowers(spark, tables_dir))
+                            marts.stored_history(spark, tables_dir))
     rebuilt = rebuilt_history(spark, tables_dir).select(
         F.col("version_key").alias("customer_snapshot_key"))
     return (old.where(F.col("customer_snapshot_key").isNotNull())
@@ -263,8 +261,7 @@ def changed_customers(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def refresh_point_in_time_facts(stored_facts: DataFrame, loans: DataFrame,
-                                old_history: DataFrame, new_history: DataFrame,
-                                hot_keys=()) -> DataFrame:
+                                old_history: DataFrame, new_history: DataFrame) -> DataFrame:
     """Incremental refresh of the at-origination fact: only loans of customers whose
     versions changed are re-attributed; other loans' stored rows are kept untouched.
     Equal to rebuilding the fact on ``new_history`` when ``stored_facts`` was built from
@@ -272,7 +269,7 @@ def refresh_point_in_time_facts(stored_facts: DataFrame, loans: DataFrame,
     changed = changed_customers(old_history, new_history)
     keep = stored_facts.join(changed, "customer_id", "left_anti").select(*stored_facts.columns)
     affected = loans.join(changed, "customer_id", "left_semi")
-    redo = marts.type2_facts(affected, new_history, hot_keys)
+    redo = marts.type2_facts(affected, new_history)
     return keep.unionByName(redo.select(*stored_facts.columns))
 
 
@@ -281,15 +278,14 @@ def fct_type2_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     only the loans of customers whose versions changed, and store the merged fact."""
     loans = marts.loans_current(spark, tables_dir)
     old_history = marts.stored_history(spark, tables_dir)
-    hot = marts.hot_borrowers(spark, tables_dir)
     root = job_dir(spark, "fct_type2_upsert")
     stored = f"{root}/fct_loans_type2_before"
-    marts.type2_facts(loans, old_history, hot).write.parquet(stored)
+    marts.type2_facts(loans, old_history).write.parquet(stored)
     new_history = replay_extracts(spark, read_table(spark, tables_dir, "customer_history"),
                                   read_table(spark, tables_dir, "customer_extracts"),
                                   f"{root}/history")
     merged = refresh_point_in_time_facts(spark.read.parquet(stored), loans, old_history,
-                                         distinct_history(new_history), hot)
+                                         distinct_history(new_history))
     target = f"{root}/fct_loans_type2"
     merged.write.parquet(target)
     return spark.read.parquet(target)

@@ -2,7 +2,7 @@
 
 Jobs that must store something (marts, new history versions, quarantine tables, stream
 checkpoints) write below one shared folder. On a cluster that is the folder named by
-``spark.checkpoint.dir``, which every executor can reach; ``historymart.work.dir``
+``spark.checkpoint.dir``, which every executor can reach; ``spark.historymart.work.dir``
 overrides it. Only a local session with neither setting gets a fresh scratch folder.
 """
 
@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-WORK_DIR_CONF = "historymart.work.dir"
+WORK_DIR_CONF = "spark.historymart.work.dir"
 
 # Settings the jobs are tuned for: adaptive execution re-plans joins and partition
 # counts at runtime and splits skewed join partitions; all timestamps are UTC wall time.
@@ -50,7 +50,7 @@ def _is_local(spark: SparkSession) -> bool:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for stored results and lineage cuts.
 
-    Reads ``historymart.work.dir`` or ``spark.checkpoint.dir`` from the session. A local
+    Reads ``spark.historymart.work.dir`` or ``spark.checkpoint.dir`` from the session. A local
     session with neither gets a new scratch folder (and a checkpoint dir set to it); a
     cluster session with neither is an error, because a machine-local folder would not
     be visible to other executors.
@@ -61,7 +61,7 @@ def shared_dir(spark: SparkSession) -> str:
     if not base:
         if not _is_local(spark):
             raise RuntimeError(
-                "set spark.checkpoint.dir (or historymart.work.dir) to a folder shared by "
+                "set spark.checkpoint.dir (or spark.historymart.work.dir) to a folder shared by "
                 "all executors")
         base = tempfile.mkdtemp(prefix="historymart-")
         spark.sparkContext.setCheckpointDir(os.path.join(base, "checkpoints"))

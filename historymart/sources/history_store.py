@@ -86,7 +86,3 @@ def run_values(df: DataFrame, column: str) -> list:
     """The distinct values of a low-cardinality run column (e.g. extracted_at), sorted."""
     return [r[0] for r in df.select(column).distinct().orderBy(column).collect()
             if r[0] is not None]
-
-
-def earliest_value(df: DataFrame, column: str):
-    return df.agg(F.min(column)).first()[0]

@@ -7,6 +7,8 @@ read is ever overwritten.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,14 +37,33 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def load_table(df: DataFrame, schema: T.StructType, target: str,
-               partition_by: list[str] | None = None) -> None:
-    """Write ``df`` conformed to ``schema`` as a new table at ``target``. An existing
-    table is never replaced in place: a reload writes a new folder."""
-    writer = conform(df, schema).write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
+BUILDS_SCHEMA = "location string, built_at timestamp"
+
+
+def publish(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace the table named by the folder ``table`` and return its new rows.
+
+    Each build is written to a folder of its own below ``table`` and then entered in the
+    table's log of builds. Readers see the newest entry, so they have the earlier build
+    until the new one is complete, and a build that stops half-way changes nothing."""
+    spark = df.sparkSession
+    location = f"{table.rstrip('/')}/{uuid.uuid4().hex}"
+    df.write.partitionBy(*partition_by).parquet(location)
+    (spark.range(1).select(F.lit(location).alias("location"), F.current_timestamp().alias("built_at"))
+     .write.mode("append").json(f"{table.rstrip('/')}/_builds"))
+    return spark.read.schema(df.schema).parquet(location).select(*df.columns)
+
+
+def read_published(spark: SparkSession, table: str) -> DataFrame:
+    """The newest complete build of a published table."""
+    builds = spark.read.schema(BUILDS_SCHEMA).json(f"{table.rstrip('/')}/_builds")
+    return spark.read.parquet(builds.orderBy(F.desc("built_at")).first().location)
+
+
+def load_table(df: DataFrame, schema: T.StructType, table: str,
+               partition_by: Sequence[str] = ()) -> DataFrame:
+    """Publish ``df`` conformed to ``schema``: a second load replaces the first."""
+    return publish(conform(df, schema), table, partition_by)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -51,22 +72,12 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def publish_table(df: DataFrame, root: str, layer: str, name: str) -> str:
-    """Build a mart in full as ``<root>/<layer>/<name>`` and return its location. Each
-    build writes below a new ``root``, so an existing mart is never overwritten."""
-    path = f"{root.rstrip('/')}/{layer}/{name}"
-    df.write.mode("errorifexists").parquet(path)
-    return path
-
-
-def publish_tables(tables: dict[str, DataFrame], root: str, layer: str,
-                   threads: int = 4) -> dict[str, str]:
-    """Rebuild several independent marts at once: each write is its own Spark job,
-    submitted from a small thread pool so the jobs share the cluster instead of running
-    one after another. Returns their locations."""
+def publish_tables(tables: dict[str, DataFrame], layer: str, threads: int = 4) -> dict[str, DataFrame]:
+    """Publish several independent tables below the folder ``layer`` at once: each write is
+    its own Spark job, submitted from a small thread pool so the jobs share the cluster
+    instead of running one after another."""
     with ThreadPoolExecutor(max_workers=max(1, min(threads, len(tables)))) as pool:
-        futures = {name: pool.submit(publish_table, df, root, layer, name)
-                   for name, df in tables.items()}
+        futures = {name: pool.submit(publish, df, f"{layer}/{name}") for name, df in tables.items()}
         return {name: f.result() for name, f in futures.items()}
 
 

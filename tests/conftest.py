@@ -20,7 +20,7 @@ def spark():
     )
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
-    session.conf.set("historymart.work.dir", scratch)
+    session.conf.set("spark.historymart.work.dir", scratch)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

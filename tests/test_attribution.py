@@ -6,7 +6,6 @@ from historymart.operators.attribution import join_point_in_time
 import pytest
 
 from historymart.operators.reconcile import compare_summaries, misattribution_report, summarize
-from historymart.operators.skew import find_hot_keys
 from historymart.plans.marts import TYPE2_ATTRS, build_marts_from, type1_facts, type2_facts
 from tests.builders import GOLDEN_LOANS, GOLDEN_REPORT, loans_df
 from tests.test_snapshot import run_all
@@ -44,21 +43,6 @@ def test_report_from_stored_facts_matches(spark, tmp_path):
     assert marts["fct_loans_type2"].count() == len(GOLDEN_LOANS)
 
 
-def test_salted_join_equals_plain_join(spark):
-    history, loans = golden(spark)
-    plain = join_point_in_time(loans, history, key="customer_id", event_date="origination_date",
-                               attrs=TYPE2_ATTRS)
-    salted = join_point_in_time(loans, history, key="customer_id", event_date="origination_date",
-                                attrs=TYPE2_ATTRS, hot_keys=[1, 3, 6])
-    assert sorted(plain.collect()) == sorted(salted.collect())
-    hot = find_hot_keys(loans, "customer_id", min_share=0.3, min_rows=1, partitions=8)
-    # Customer 1 holds 4 of 11 loans; a bucket takes ceil(11 / 8) = 2 rows, so 2 buckets.
-    assert hot == {1: 2}
-    by_map = join_point_in_time(loans, history, key="customer_id", event_date="origination_date",
-                                attrs=TYPE2_ATTRS, hot_keys={1: 3, 6: 2})
-    assert sorted(plain.collect()) == sorted(by_map.collect())
-
-
 def row_level_report(f1, f2):
     """The report summed from row-level facts, as a plain reading of its definition."""
     t1 = summarize(f1, by=[F.col("risk_tier_current").alias("risk_tier")],
@@ -77,10 +61,40 @@ def test_report_matches_row_level_facts_on_real_tables(spark, data_root, folder)
     tables = f"{data_root}/{folder}"
     history = stored_history(spark, tables)
     loans = loans_current(spark, tables)
-    marts_dir = f"{spark.conf.get('historymart.work.dir')}/report-check-{folder}"
-    built = build_marts_from(spark, history, loans, marts_dir,
-                             hot_keys=find_hot_keys(loans, "customer_id", min_share=0.01,
-                                                    min_rows=1))
+    marts_dir = f"{spark.conf.get('spark.historymart.work.dir')}/report-check-{folder}"
+    built = build_marts_from(spark, history, loans, marts_dir)
     slow = row_level_report(built["fct_loans_type1"], built["fct_loans_type2"]).collect()
     fast = built["report_revenue_misattribution"].orderBy("risk_tier").collect()
     assert [tuple(r) for r in fast] == [tuple(r) for r in slow]
+
+
+@pytest.fixture()
+def low_thresholds(spark):
+    """Settings under which a few thousand rows of one key count as a skewed partition."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_loans_of_one_borrower_are_split_over_tasks(spark, low_thresholds):
+    from historymart.operators.attribution import distinct_history
+    from historymart.plans.checks import invalid_loans
+    from historymart.plans.marts import type1_facts, type2_facts
+    history = golden(spark)[0]
+    loans = spark.range(0, 40_000, 1, 8).selectExpr(
+        "id as loan_id", "if(id % 2 = 0, 1, id) as customer_id", "string(uuid()) as loan_type",
+        "cast(100 as decimal(14,2)) as principal_amount", "date'2024-02-01' as origination_date",
+        "'active' as status", "timestamp_ntz'2024-02-02 00:00:00' as synced_at")
+    history = distinct_history(history)
+    for joined in (type1_facts(loans, history), type2_facts(loans, history),
+                   invalid_loans(loans, history)):
+        joined.collect()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
