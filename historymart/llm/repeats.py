@@ -29,7 +29,6 @@ from historymart.llm.text import (
 
 ANCHOR_WORDS = 10
 SECOND = Powers(0xA0761D6478BD642F)
-RANGES = "array<struct<start:int,edges:int>>"
 
 
 def sliding_min(values: np.ndarray, size: int) -> np.ndarray:
@@ -62,18 +61,26 @@ def paths(words: Words, span: int) -> dict[str, np.ndarray]:
 
 
 def all_paths(docs: DataFrame, span: int) -> DataFrame:
-    """The paths of all documents (columns doc, row, text)."""
+    """The paths of all documents (columns doc, row, text), each once with all its starts."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, words in word_chunks(batch.column("text")):
                 p = paths(words, span)
+                order = np.lexsort((p["start"], p["content"], p["anchor"], p["text"]))
+                p = {name: values[order] for name, values in p.items()}
+                new = np.ones(len(order), bool)
+                new[1:] = np.any([np.diff(p[k]) != 0 for k in ("text", "anchor", "content")], axis=0)
+                first = np.flatnonzero(new)
+                starts = pa.ListArray.from_arrays(np.append(first, len(order)).astype(np.int32),
+                                                  p["start"].astype(np.int32))
+                p = {name: values[first] for name, values in p.items()}
                 of = pa.array(p["text"] + row)
                 yield pa.RecordBatch.from_pydict({
                     "anchor": p["anchor"], "content": p["content"], "doc": batch.column("doc").take(of),
-                    "row": batch.column("row").take(of), "start": p["start"].astype(np.int32),
+                    "row": batch.column("row").take(of), "starts": starts,
                     "edges": p["edges"].astype(np.int32)})
 
-    return docs.mapInArrow(found, "anchor long, content long, doc long, row long, start int, edges int")
+    return docs.mapInArrow(found, "anchor long, content long, doc long, row long, starts array<int>, edges int")
 
 
 def single_edges(docs: DataFrame, span: int) -> DataFrame:
@@ -96,8 +103,11 @@ def single_edges(docs: DataFrame, span: int) -> DataFrame:
 def ranges_of(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every single edge of a column of ranges: its start, its range and its text."""
     flat = column.flatten()
-    start, edges = (flat.field(k).to_numpy().astype(np.int64) for k in (0, 1))
+    starts, edges = flat.field(0), flat.field(1).to_numpy().astype(np.int64)
+    times = starts.value_lengths().to_numpy()
+    start, edges = starts.flatten().to_numpy().astype(np.int64), np.repeat(edges, times)
     text = np.repeat(np.arange(len(column)), column.value_lengths().fill_null(0).to_numpy())
+    text = np.repeat(text, times)
     before = np.cumsum(edges) - edges
     number = np.repeat(np.arange(len(edges)), edges)
     return np.arange(int(edges.sum())) - before[number] + start[number], number, text[number]
@@ -105,7 +115,7 @@ def ranges_of(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 def gathered(found: DataFrame) -> DataFrame:
     """One row for each document, with all its ranges."""
-    return found.groupBy("doc", "row").agg(F.collect_list(F.struct("start", "edges")).alias("ranges"))
+    return found.groupBy("doc", "row").agg(F.collect_list(F.struct("starts", "edges")).alias("ranges"))
 
 
 def remove_repeats(docs: DataFrame, *, span: int = 50, key: str = "doc_id",
@@ -125,17 +135,17 @@ def remove_repeats(docs: DataFrame, *, span: int = 50, key: str = "doc_id",
         F.min("doc").alias("first"), F.max("doc").alias("last"),
         (F.min("content") != F.max("content")).alias("branches")).where("first < last").drop("last"))
     shared = stored(found.join(anchors, "anchor"), "shared_paths")
-    repeated = shared.where("not branches and doc > first").select("doc", "row", "start", "edges")
+    repeated = shared.where("not branches and doc > first").select("doc", "row", "starts", "edges")
     branching = shared.where("branches").drop("first", "branches")
     earliest = branching.groupBy("anchor", "content").agg(F.min("doc").alias("first"))
     branching = branching.join(earliest, ["anchor", "content"])
-    copied = branching.where("doc > first").select("doc", "row", "start", "edges")
-    unsettled = gathered(branching.where("doc = first").select("doc", "row", "start", "edges"))
+    copied = branching.where("doc > first").select("doc", "row", "starts", "edges")
+    unsettled = gathered(branching.where("doc = first").select("doc", "row", "starts", "edges"))
     edges = stored(single_edges(packed(thin, "text").join(unsettled, ["doc", "row"]), span), "single_edges")
     known = (edges.groupBy("one", "two").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
              .where("first < last").drop("last"))
     single = (edges.join(known, ["one", "two"]).where("doc > first")
-              .select("doc", "row", "start", F.lit(1).alias("edges")))
+              .select("doc", "row", F.array("start").alias("starts"), F.lit(1).alias("edges")))
     ranges = gathered(repeated.union(copied).union(single))
     added = [T.StructField("kept", T.StringType()), T.StructField("n_words", T.LongType()),
              T.StructField("n_removed", T.LongType())]
