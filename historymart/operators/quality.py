@@ -1,6 +1,6 @@
 """Data checks. Each check returns its violations as a DataFrame and passes when that is
-empty; ``run_checks`` evaluates a table of declared rules and returns one result row per
-rule. Only counts reach the driver; the rule list itself is small and fixed.
+empty; ``failing_rows`` evaluates a table of declared rules, and ``grade_rules`` counts what
+it found into one result row per rule. The rule list itself is small and fixed.
 
 NULL handling: ``unique`` and ``accepted_values`` ignore NULLs (a separate ``not_null``
 rule covers them); comparisons are exact, so case and white space count.
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,93 +66,47 @@ def check_freshness(df: DataFrame, loaded_at: str, *, warn_after: dt.timedelta,
                          status.alias("status"))
 
 
-def run_checks(tables: Mapping[str, DataFrame], rules: Sequence[Mapping],
-               as_of: dt.datetime | str) -> tuple[DataFrame, DataFrame]:
-    """Evaluate declared rules on named tables.
+def failing_rows(tables: Mapping[str, DataFrame], rules: Sequence[Mapping],
+                 as_of: dt.datetime | str) -> DataFrame:
+    """What breaks each declared rule on named tables: rule_id, detail (JSON), rows, status.
 
     ``rules`` rows carry rule_id, model, column_name, check_name and, by check,
-    accepted_values or warn_after_hours / error_after_hours. Returns
-    ``(results, failing)``: one result row per rule (rule_id, model, column_name,
-    check_name, failures, status) and the failing rows per rule (rule_id, detail as
-    JSON, rows).
-
-    The not-null and accepted-values rules of one table are evaluated together in one
-    aggregation over it; each uniqueness rule is one grouped count.
+    accepted_values or warn_after_hours / error_after_hours. A ``not_null`` rule gives the
+    rows themselves, ``unique`` and ``accepted_values`` one row per offending value with
+    its number of rows, ``freshness`` one row unless the table is fresh.
     """
-    spark = next(iter(tables.values())).sparkSession
-    by_model: dict[str, list[Mapping]] = {}
+    found: list[DataFrame] = []
     for r in rules:
-        by_model.setdefault(r["model"], []).append(r)
-
-    counts: list[DataFrame] = []
-    failing: list[DataFrame] = []
-    no_status = F.lit(None).cast("string").alias("graded")
-    for model, model_rules in by_model.items():
-        df = tables[model]
-        simple = []
-        for r in model_rules:
-            rid, c, check = int(r["rule_id"]), r["column_name"], r["check_name"]
-            if check == "not_null":
-                simple.append((rid, F.count_if(F.col(c).isNull())))
-                failing.append(check_not_null(df, c).select(
-                    F.lit(rid).alias("rule_id"),
-                    F.to_json(F.struct(*df.columns)).alias("detail"),
-                    F.lit(1).cast("bigint").alias("rows")))
-            elif check == "accepted_values":
-                values = list(r["accepted_values"] or [])
-                simple.append((rid, F.count_distinct(
-                    F.when(_not_accepted(c, values), F.col(c)))))
-                failing.append(check_accepted_values(df, c, values).select(
-                    F.lit(rid).alias("rule_id"),
-                    F.to_json(F.struct("value")).alias("detail"), "rows"))
-            elif check == "unique":
-                dupes = check_unique(df, c)
-                counts.append(dupes.agg(F.count(F.lit(1)).alias("failures")).select(
-                    F.lit(rid).cast("bigint").alias("rule_id"), "failures", no_status))
-                failing.append(dupes.select(
-                    F.lit(rid).alias("rule_id"),
-                    F.to_json(F.struct(F.col(c).alias("value"))).alias("detail"),
-                    F.col("occurrences").alias("rows")))
-            elif check == "freshness":
-                newest = df.agg(F.max(c).alias("_m"))
-                age, status = freshness_status(
-                    F.col("_m"), ts_literal(as_of),
-                    F.lit(int(r["warn_after_hours"]) * 3600),
-                    F.lit(int(r["error_after_hours"]) * 3600))
-                graded = newest.select(F.col("_m"), age.alias("_age"), status.alias("graded"))
-                counts.append(graded.select(
-                    F.lit(rid).cast("bigint").alias("rule_id"),
-                    F.when(F.col("graded") == PASS, 0).otherwise(1).cast("bigint")
-                    .alias("failures"), "graded"))
-                failing.append(graded.where(F.col("graded") != PASS).select(
-                    F.lit(rid).alias("rule_id"),
-                    F.to_json(F.struct(F.col("_m").alias("max_loaded_at"),
-                                       F.col("_age").alias("age_seconds"),
-                                       F.col("graded").alias("status"))).alias("detail"),
-                    F.lit(1).cast("bigint").alias("rows")))
-            else:
-                raise ValueError(f"unknown check {check!r} in rule {rid}")
-        if simple:
-            one_pass = df.agg(*[expr.alias(f"r{rid}") for rid, expr in simple])
-            stacked = F.explode(F.array(*[
-                F.struct(F.lit(rid).cast("bigint").alias("rule_id"),
-                         F.col(f"r{rid}").cast("bigint").alias("failures"))
-                for rid, _ in simple]))
-            counts.append(one_pass.select(stacked.alias("_s")).select("_s.*", no_status))
-
-    rule_rows = spark.createDataFrame(
+        df, c, check = tables[r["model"]], r["column_name"], r["check_name"]
+        rows, status = F.lit(1), F.lit(FAIL)
+        if check == "not_null":
+            bad, detail = check_not_null(df, c), F.struct(*df.columns)
+        elif check == "accepted_values":
+            bad = check_accepted_values(df, c, list(r["accepted_values"] or []))
+            detail, rows = F.struct("value"), F.col("rows")
+        elif check == "unique":
+            bad = check_unique(df, c)
+            detail, rows = F.struct(F.col(c).alias("value")), F.col("occurrences")
+        elif check == "freshness":
+            bad = check_freshness(df, c, warn_after=dt.timedelta(hours=r["warn_after_hours"]),
+                                  error_after=dt.timedelta(hours=r["error_after_hours"]),
+                                  as_of=as_of).where(F.col("status") != PASS)
+            detail, status = F.struct("max_loaded_at", "age_seconds", "status"), F.col("status")
+        else:
+            raise ValueError(f"unknown check {check!r} in rule {r['rule_id']}")
+        found.append(bad.select(
+            F.lit(int(r["rule_id"])).cast("bigint").alias("rule_id"), F.to_json(detail).alias("detail"),
+            rows.cast("bigint").alias("rows"), status.alias("status")))
+    return reduce(DataFrame.unionByName, found)
+
+
+def grade_rules(rules: Sequence[Mapping], failing: DataFrame) -> DataFrame:
+    """One result row per rule (rule_id, model, column_name, check_name, failures, status),
+    counted from its failing rows. Store those first, so that each check runs once."""
+    listed = failing.sparkSession.createDataFrame(
         [(int(r["rule_id"]), r["model"], r["column_name"], r["check_name"]) for r in rules],
         "rule_id bigint, model string, column_name string, check_name string")
-    failures = counts[0]
-    for c in counts[1:]:
-        failures = failures.unionByName(c)
-    failures_col = F.coalesce("failures", F.lit(0)).cast("bigint")
-    status = F.coalesce(F.col("graded"),
-                        F.when(failures_col == 0, F.lit(PASS)).otherwise(F.lit(FAIL)))
-    results = rule_rows.join(failures, "rule_id", "left").select(
-        "rule_id", "model", "column_name", "check_name", failures_col.alias("failures"),
-        status.alias("status"))
-    failing_all = failing[0]
-    for f in failing[1:]:
-        failing_all = failing_all.unionByName(f)
-    return results.orderBy("rule_id"), failing_all
+    counts = failing.groupBy("rule_id").agg(F.count("*").alias("failures"), F.max("status").alias("status"))
+    return listed.join(counts, "rule_id", "left").select(
+        *listed.columns, F.coalesce("failures", F.lit(0)).alias("failures"),
+        F.coalesce("status", F.lit(PASS)).alias("status")).orderBy("rule_id")

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from historymart.functions.columns import differs, seconds_between, ts_literal
 from historymart.operators.attribution import distinct_history, latest_open_attribute
-from historymart.operators.changes import apply_changes, replica_after_changes
+from historymart.operators.changes import apply_changes
 from historymart.session import job_dir
 from historymart.sources.history_store import HistoryStore, run_values, write_history
 from historymart.sources.schemas import HISTORY_COLUMNS
-from historymart.sources.tables import read_table
+from historymart.sources.tables import is_published, publish, read_published, read_table
 from historymart.sources.validation import classify_extract, dedupe_changes
 
 KEY = "customer_id"
@@ -60,20 +60,33 @@ def latest_extract_rows(extracts: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, newest
 
 
+def merge_changes(start: DataFrame, changes: DataFrame, root: str) -> DataFrame:
+    """Merge changes into the replica stored below ``root``, which begins as ``start``, and
+    return the customers present in it.
+
+    Each stored row keeps the last change_id applied to its customer, also after a delete.
+    So a restart applies no change twice, and a change that arrives late still counts unless
+    a later one of the same customer has been applied.
+    """
+    spark, table = start.sparkSession, f"{root}/customer_replica"
+    image = F.struct(*[c for c in REPLICA_COLUMNS if c != KEY]).alias("image")
+    if is_published(spark, table):
+        stored = read_published(spark, table)
+    else:
+        stored = start.select(KEY, F.lit(None).cast("bigint").alias("change_id"),
+                              F.lit(True).alias("is_present"), image)
+    changed = changes.select(KEY, "change_id", (F.col("op") != "delete").alias("is_present"), image)
+    last = F.max(F.struct("change_id", "is_present", "image")).alias("last")
+    merged = publish(stored.unionByName(changed).groupBy(KEY).agg(last).select(KEY, "last.*"), table)
+    return merged.where("is_present").select(KEY, "image.*")
+
+
 def cdc_upsert_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current replica: the newest extract's valid rows with later feed changes merged in
-    (upserts set the row, deletes remove it). Stores the replica and the last applied
-    change_id, so a restart knows where it stopped."""
-    extracts = read_table(spark, tables_dir, "customer_extracts")
-    start, newest = latest_extract_rows(extracts)
-    changes = dedupe_changes(read_table(spark, tables_dir, "customer_cdc")) \
-        .where(F.col("changed_at") > newest)
-    replica = replica_after_changes(start.select(*REPLICA_COLUMNS), changes,
-                                    columns=REPLICA_COLUMNS)
-    root = job_dir(spark, "cdc_upsert_current")
-    replica.write.parquet(f"{root}/customer_replica")
-    changes.agg(F.max("change_id").alias("last_change_id")).write.json(f"{root}/_applied")
-    return spark.read.parquet(f"{root}/customer_replica")
+    (upserts set the row, deletes remove it)."""
+    start, newest = latest_extract_rows(read_table(spark, tables_dir, "customer_extracts"))
+    changes = dedupe_changes(read_table(spark, tables_dir, "customer_cdc")).where(F.col("changed_at") > newest)
+    return merge_changes(start, changes, job_dir(spark, "cdc_upsert_current"))
 
 
 def _window_start(changed_at, runs: list[dt.datetime]):

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,8 @@ from historymart.operators.quality import (
     check_freshness,
     check_not_null,
     check_unique,
-    run_checks,
+    failing_rows,
+    grade_rules,
 )
 from historymart.plans import marts
 from historymart.session import job_dir
@@ -50,17 +50,13 @@ def source_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def suite_on(spark: SparkSession, marts_tables: dict[str, DataFrame],
              extracts: DataFrame, rules: DataFrame, root: str) -> DataFrame:
-    """Run every declared rule on built marts and the customer source; store the results
-    and the failing rows per rule below ``root``; return the stored results."""
+    """Run every declared rule on built marts and the customer source; store the failing
+    rows per rule and the results below ``root``; return the stored results."""
     tables = dict(marts_tables)
     tables["customer_extracts"] = extracts
     rule_list = [r.asDict() for r in rules.orderBy("rule_id").collect()]
-    results, failing = run_checks(tables, rule_list, CHECKS_AS_OF)
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        done = [pool.submit(publish, results, f"{root}/dq_results"),
-                pool.submit(publish, failing, f"{root}/dq_failures", ["rule_id"])]
-        stored = [f.result() for f in done]
-    return stored[0].orderBy("rule_id")
+    failing = publish(failing_rows(tables, rule_list, CHECKS_AS_OF), f"{root}/dq_failures", ["rule_id"])
+    return publish(grade_rules(rule_list, failing), f"{root}/dq_results").orderBy("rule_id")
 
 
 def dq_suite(spark: SparkSession, tables_dir: str) -> DataFrame:

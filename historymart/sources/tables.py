@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,6 +55,17 @@ def publish(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> Data
     return spark.read.schema(df.schema).parquet(location).select(*df.columns)
 
 
+def is_published(spark: SparkSession, table: str) -> bool:
+    """Whether a published table has a complete build."""
+    try:
+        spark.read.schema(BUILDS_SCHEMA).json(f"{table.rstrip('/')}/_builds")
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
 def read_published(spark: SparkSession, table: str) -> DataFrame:
     """The newest complete build of a published table."""
     builds = spark.read.schema(BUILDS_SCHEMA).json(f"{table.rstrip('/')}/_builds")

@@ -5,6 +5,7 @@ import hashlib
 import random
 
 from historymart.operators.changes import apply_changes, replica_after_changes
+from historymart.plans.changes import merge_changes
 from historymart.sources.schemas import CUSTOMER_CDC_SCHEMA, CUSTOMER_HISTORY_SCHEMA
 
 T0 = dt.datetime(2024, 6, 1, 2, 0)
@@ -105,3 +106,26 @@ def test_replica_last_change_wins(spark):
     assert got == {2: "Standard", 3: "Premium"}
     again = replica_after_changes(out, changes, columns=cols)
     assert sorted(again.collect()) == sorted(out.collect())
+
+
+def test_merge_goes_on_after_a_restart_with_late_changes(spark, tmp_path):
+    start = spark.createDataFrame(
+        [(n, "a", "e", "c", "Standard", dt.date(2020, 1, 1), T0, False) for n in (1, 2, 3)],
+        "customer_id bigint, full_name string, email string, city string, risk_tier string, "
+        "member_since date, updated_at timestamp_ntz, is_deleted boolean")
+
+    def merged(*changes):
+        image = ("a", "e", "c")
+        rows = [(number, key, op, T0, T0) + ((None,) * 7 if op == "delete" else
+                                             (*image, tier, dt.date(2020, 1, 1), T0, False))
+                for number, key, op, tier in changes]
+        out = merge_changes(start, spark.createDataFrame(rows, CUSTOMER_CDC_SCHEMA), str(tmp_path))
+        return {r.customer_id: r.risk_tier for r in out.collect()}
+
+    first = [(20, 1, "update", "Premium"), (21, 2, "delete", None)]
+    assert merged(*first) == {1: "Premium", 3: "Standard"}
+    assert merged(*first) == {1: "Premium", 3: "Standard"}
+    # Late: older than what customers 1 and 2 have seen, but new to customers 3 and 4.
+    late = [(10, 1, "update", "High-Risk"), (11, 2, "update", "High-Risk"),
+            (12, 3, "update", "High-Risk"), (13, 4, "insert", "Premium")]
+    assert merged(*late) == {1: "Premium", 3: "High-Risk", 4: "Premium"}

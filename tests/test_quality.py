@@ -7,7 +7,8 @@ from historymart.operators.quality import (
     check_freshness,
     check_not_null,
     check_unique,
-    run_checks,
+    failing_rows,
+    grade_rules,
 )
 from historymart.plans.marts import stage_customers
 
@@ -56,10 +57,15 @@ def test_rule_table_reports_failures(spark):
          "accepted_values": ["Standard"]},
         {"rule_id": 4, "model": "m", "column_name": "t", "check_name": "not_null"},
     ]
-    results, failing = run_checks({"m": df}, rules, "2024-12-02 12:00:00")
-    got = [(r.rule_id, r.failures, r.status) for r in results.collect()]
-    assert got == [(1, 1, "fail"), (2, 1, "fail"), (3, 1, "fail"), (4, 1, "fail")]
-    assert failing.select("rule_id").distinct().count() == 4
+    loads = spark.createDataFrame([(dt.datetime(2024, 12, 1),)], "loaded timestamp_ntz")
+    rules += [{"rule_id": i, "model": "loads", "column_name": "loaded", "check_name": "freshness",
+               "warn_after_hours": warn, "error_after_hours": error}
+              for i, warn, error in ((5, 24, 48), (6, 24, 30), (7, 48, 72))]
+    failing = failing_rows({"m": df, "loads": loads}, rules, "2024-12-02 12:00:00")
+    got = [(r.rule_id, r.failures, r.status) for r in grade_rules(rules, failing).collect()]
+    assert got == [(1, 1, "fail"), (2, 1, "fail"), (3, 1, "fail"), (4, 1, "fail"),
+                   (5, 1, "warn"), (6, 1, "error"), (7, 0, "pass")]
+    assert {r.rows for r in failing.where("rule_id = 1").collect()} == {2}
 
 
 def test_staging_drops_true_and_null_flags(spark, tmp_path):
