@@ -31,7 +31,8 @@ def sampled_splitters(rows: DataFrame, pieces: int, total: int) -> np.ndarray:
         return points
     bounds = points[np.arange(1, pieces) * len(points) // pieces]
     first = np.append(True, bounds.real[1:] != bounds.real[:-1])
-    return np.unique(np.where(first, bounds.real - 1j * np.inf, bounds)) if len(bounds) else bounds
+    bounds.imag[first[: len(bounds)]] = -np.inf  # before the key's first record
+    return np.unique(bounds)
 
 
 def range_number(bounds: np.ndarray):

@@ -5,8 +5,9 @@ import hashlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from historymart.llm import near_vectors, nearest, warc
+from historymart.llm import near_vectors, nearest, sharding, warc
 from historymart.session import job_dir
 
 
@@ -77,3 +78,26 @@ def test_archives_return_every_page_and_are_written_alike(spark):
     assert one == two and len(one) > 3
     warc.write_archives(table.limit(0), (empty := job_dir(spark, "archives")))
     assert warc.read_archives(spark, empty).count() == 0
+
+
+def test_splitters_divide_evenly_and_inside_a_frequent_key(spark):
+    rows = spark.range(8000).select(
+        F.when(F.col("id") % 2 == 0, 500).otherwise(F.col("id") % 1000).alias("key"), "id", F.lit(10).alias("size"))
+    bounds = sharding.sampled_splitters(rows, 16, 80_000)
+    ranges = rows.groupBy(sharding.range_number(bounds)("key", "id").alias("range"), "key").count().collect()
+    held = {}
+    for r in ranges:
+        held[r.range] = held.get(r.range, 0) + r["count"]
+    assert len(held) >= 15 and max(held.values()) <= 2 * 8000 / 16
+    assert len([r for r in ranges if r.key == 500]) >= 7
+
+
+def test_archives_of_several_ranges_refer_to_one_response(spark, tmp_path):
+    # Made up: half of the pages are equal and fill several ranges.
+    pages = spark.range(600).select(
+        F.col("id").alias("page_id"), F.lit("http://a.example/").alias("url"),
+        F.when(F.col("id") % 2 == 0, F.lit("same")).otherwise(F.concat(F.lit("page "), "id")).alias("html"))
+    warc.write_archives(pages, f"file://{tmp_path}/pages", range_bytes=30_000)
+    assert spark.read.parquet(f"file://{tmp_path}/pages/manifest").count() >= 8
+    found = {r.page_id: r.refers_to for r in warc.read_archives(spark, f"file://{tmp_path}/pages").collect()}
+    assert found == {i: 598 if i % 2 == 0 and i != 598 else None for i in range(600)}
