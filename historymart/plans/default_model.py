@@ -61,7 +61,10 @@ def pipeline() -> Pipeline:
 
 
 def score_holdout(spark: SparkSession, facts: DataFrame, root: str) -> DataFrame:
-    data = prepare(facts)
+    """Fit on the loans outside the holdout, score those in it, and store both below ``root``.
+    The prepared rows are stored first, so that no step of the fit repeats the fact join."""
+    prepare(facts).write.parquet(f"{root}/features")
+    data = spark.read.parquet(f"{root}/features")
     holdout = F.pmod(F.col("loan_id"), F.lit(HOLDOUT_MODULUS)) == 0
     train = data.where(~holdout)
     model = pipeline().fit(train)
