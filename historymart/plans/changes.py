@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from historymart.functions.columns import differs, seconds_between, ts_literal
 from historymart.operators.attribution import distinct_history, latest_open_attribute
 from historymart.operators.changes import apply_changes
-from historymart.session import job_dir
-from historymart.sources.history_store import HistoryStore, run_values, write_history
+from historymart.session import job_dir, shared_dir
+from historymart.sources.history_store import HistoryStore, read_history, run_values, write_history
 from historymart.sources.schemas import HISTORY_COLUMNS
 from historymart.sources.tables import is_published, publish, read_published, read_table
 from historymart.sources.validation import classify_extract, dedupe_changes
@@ -182,10 +182,21 @@ def erased_customers(cdc: DataFrame) -> DataFrame:
     return last.where(F.col("_c.op") == F.lit("delete")).select(KEY)
 
 
+def copies_holding(spark: SparkSession, customers: DataFrame) -> DataFrame:
+    """History copies that any job stored in the shared folder and that still hold versions
+    of ``customers``: the copy's folder and how many such rows it has. At least one copy must
+    be stored."""
+    copies = read_history(spark, f"{shared_dir(spark)}/historymart/{{*/*,*/*/*}}/runs/*")
+    folder = F.regexp_extract("_metadata.file_path", "^(.*)/[^/]+$", 1)
+    return (copies.select(KEY, folder.alias("folder")).join(customers, KEY, "left_semi")
+            .groupBy("folder").agg(F.count(F.lit(1)).alias("rows")))
+
+
 def gdpr_history_purge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The distinct history without any version of customers whose latest source change is
     a delete, written to a new folder together with an erasure record (erased ids, rows
-    removed, and the history copy the purge supersedes, to be retired by its owner)."""
+    removed, and the history copy the purge supersedes) and ``copies_to_retire``, the list of
+    all earlier copies that still hold erased rows, for their owner to retire."""
     history = distinct_history(read_table(spark, tables_dir, "customer_history"))
     erased = erased_customers(read_table(spark, tables_dir, "customer_cdc"))
     purged = history.join(erased, KEY, "left_anti")
@@ -196,5 +207,6 @@ def gdpr_history_purge(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows_removed"))
     (removed.withColumn("superseded_history", F.lit(f"{tables_dir}/customer_history.parquet"))
         .write.parquet(f"{store.root}/erasure_record"))
+    copies_holding(spark, erased).write.parquet(f"{store.root}/copies_to_retire")
     store.commit("purge", location)
     return store.read(location)

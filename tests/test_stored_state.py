@@ -2,7 +2,7 @@
 
 import pytest
 
-from historymart.plans import refresh, snapshots
+from historymart.plans import changes, refresh, snapshots
 from historymart.sources.tables import read_published, read_table
 from historymart.streaming.maintained import BucketedState
 
@@ -35,6 +35,24 @@ def test_every_month_has_its_quarantine(spark, tables, tmp_path):
         assert stored.count() == wanted.count() > 0
 
 
+def run_of(folder):
+    """The name of a stored copy, whatever form its address has."""
+    return folder.rpartition("/runs/")[2]
+
+
+def test_a_purge_lists_the_earlier_copies_to_retire(spark, tables):
+    earlier = [snapshots.snapshot_run(spark, tables), changes.history_from_cdc(spark, tables),
+               snapshots.rebuilt_history(spark, tables)]
+    purged = changes.gdpr_history_purge(spark, tables)
+    erased = changes.erased_customers(read_table(spark, tables, "customer_cdc"))
+    root = purged.inputFiles()[0].rpartition("/runs/")[0]
+    found = {run_of(r.folder): r.rows for r in spark.read.parquet(f"{root}/copies_to_retire").collect()}
+    for copy in earlier:
+        rows = copy.join(erased, "customer_id", "left_semi").count()
+        assert rows > 0 and found.get(run_of(copy.inputFiles()[0].rpartition("/")[0])) == rows, found
+    assert run_of(purged.inputFiles()[0].rpartition("/")[0]) not in found
+
+
 def test_a_half_written_start_is_written_again(spark, tmp_path, monkeypatch):
     state = BucketedState(spark, str(tmp_path), "id", 8)
     start, write = spark.range(200).selectExpr("id", "id * 2 as value"), state._overwrite
