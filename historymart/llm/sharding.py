@@ -70,6 +70,13 @@ def shard_by_bytes(docs: DataFrame, shards: int, size: Column, *, group: Column,
                 ordered.rowsBetween(Window.unboundedPreceding, 0)))
             .withColumn("_group_end", F.max("_end").over(of_group))
             .withColumn("_group_start", F.min(F.col("_end") - F.col("size")).over(of_group)))
+    # Groups that fill several ranges, fewer than there are ranges, are measured as a whole.
+    wide = [int(k) for k in np.unique(bounds.real[np.isfinite(bounds.imag)])]
+    whole = rows.where(F.col("_key").isin(wide)).groupBy("_key").agg(
+        F.min("_group_start").alias("_start"), F.max("_group_end").alias("_stop"))
+    rows = (rows.join(F.broadcast(whole), "_key", "left")
+            .withColumn("_group_start", F.coalesce("_start", "_group_start"))
+            .withColumn("_group_end", F.coalesce("_stop", "_group_end")).drop("_start", "_stop"))
     small = F.col("_group_end") - F.col("_group_start") <= whole_group * total / shards
     middle = F.when(small, F.col("_group_start") + F.col("_group_end")).otherwise(2 * F.col("_end") - F.col("size")) / 2
     shard = F.least(F.floor(middle * shards / max(1, total)), F.lit(shards - 1)).cast("int")

@@ -154,3 +154,15 @@ def test_pipeline_stages_keep_the_columns_of_documents(spark, small_tables):
         docs, before = stage(spark, docs, small_tables).checkpoint(), docs
         assert docs.columns == before.columns and docs.count() > 0, name
     assert corpus_pipeline.encode_tokens(spark, docs, small_tables).where("size(token_ids) = 0").count() == 0
+
+
+def test_a_group_wider_than_a_range_stays_in_one_shard(spark):
+    group = F.when(F.col("doc_id").between(4000, 6499), 4000).otherwise(F.col("doc_id")) * (1 << 20)
+    docs = spark.range(10_000).select(F.col("id").alias("doc_id"))
+    out = sharding.shard_by_bytes(docs, 2, F.lit(10), group=group, range_rows=200, whole_group=0.6)
+    found = out.groupBy("shard").agg(
+        F.count("*").alias("rows"), F.count_if(F.col("doc_id").between(4000, 6499)).alias("copies"),
+        F.countDistinct("slot").alias("slots"), F.max("slot").alias("last")).orderBy("shard").collect()
+    assert sorted(r.copies for r in found) == [0, 2500]
+    assert sum(r.rows for r in found) == 10_000
+    assert all(r.slots == r.rows == r.last + 1 for r in found)
