@@ -9,9 +9,9 @@ files into memory and look words and pairs up by binary search; nothing is broad
     q(w)     = max(n(w) - D', 0) / n + g' / (V + 1)
 
 n(w) is the number of different words before w, and the discounts D and D' follow from how
-many pairs and words occur once, twice, three and four times. Pairs seen fewer than
-``least`` times are not stored: their share goes to g(u), so probabilities still add up to
-one. A text is its words (A-Z lower-cased), then an end; unknown words share one place.
+many pairs and words occur once, twice, three and four times. g(u) is what the discounts take
+from the pairs of u, so probabilities add up to one. A text is its words (A-Z lower-cased),
+then an end; unknown words share one place.
 """
 
 from __future__ import annotations
@@ -30,9 +30,9 @@ from historymart.llm.text import Words, mix, schema_with, with_columns, word_chu
 END = mix(np.array([2 ** 63 + 11], np.uint64))[0]
 GATHERED = 4_000_000
 BLOBS = "bucket int, keys binary, counts binary"
-# What is counted for a word: words before it; then, of its stored pairs as the first word,
-# those seen twice, those seen more often, and all their occurrences.
-BEFORE, TWICE, MORE, SEEN = range(4)
+# What is counted for a word: words before it; then, of its pairs as the first word, those
+# seen once, twice, and three times or more. A pair seen n times is counted at min(n, MORE).
+BEFORE, ONCE, TWICE, MORE = range(4)
 
 
 def save(folder: str, name: str, *arrays: np.ndarray) -> None:
@@ -192,7 +192,7 @@ def statistics(folder: str, rows: tuple[int, ...]) -> list[np.ndarray]:
     return [load(folder, f"statistics-{i:05d}", n * 4, np.uint32)[0].reshape(-1, 4) for i, n in enumerate(rows)]
 
 
-def train(docs: DataFrame, folder: str, *, text: str = "text", least: int = 2) -> Model:
+def train(docs: DataFrame, folder: str, *, text: str = "text") -> Model:
     """Count the texts and store the model in a new ``folder`` that all workers reach.
 
     Null and empty texts are an end alone. Without any row every word is unknown.
@@ -221,20 +221,16 @@ def train(docs: DataFrame, folder: str, *, text: str = "text", least: int = 2) -
 
     def store_pairs(table: pa.Table) -> pa.Table:
         bucket, keys, counts = merged(table)
-        kept = counts >= least
-        save(folder, f"pairs-{bucket:05d}", keys[kept], counts[kept].astype(np.uint32))
+        save(folder, f"pairs-{bucket:05d}", keys, counts.astype(np.uint32))
         plain = unmix(keys)
         first, second = plain >> np.uint64(32), plain & np.uint64(0xFFFFFFFF)
         four = np.uint64(4)
-        of, seen = first[kept] * four, counts[kept]
-        facts = np.concatenate([second * four + np.uint64(BEFORE), of[seen == 2] + np.uint64(TWICE),
-                                of[seen > 2] + np.uint64(MORE), of + np.uint64(SEEN)])
-        more = np.ones(len(facts), np.int64)
-        more[len(facts) - len(seen):] = seen
-        facts, more = summed(facts, more)
+        facts = np.concatenate([second * four + np.uint64(BEFORE),
+                                first * four + np.minimum(counts, MORE).astype(np.uint64)])
+        facts, more = summed(facts, np.ones(len(facts), np.uint32))
         out = blobs(facts, more, (facts // np.uint64(4 * span)).astype(np.int64))
-        # One more row tells how many pairs were stored and how many occur once to four times.
-        told = np.append(np.bincount(np.minimum(counts, 5), minlength=6)[1:5], kept.sum())
+        # One more row tells how many pairs occur once to four times, and how many there are.
+        told = np.append(np.bincount(np.minimum(counts, 5), minlength=6)[1:5], len(keys))
         return pa.table({"bucket": pa.concat_arrays([out["bucket"], pa.array([-1 - bucket], pa.int32())]),
                          "keys": out["keys"] + [b""], "counts": out["counts"] + [told.astype(np.uint32).tobytes()]})
 
@@ -289,10 +285,10 @@ def probabilities(model: Model, hashes: np.ndarray, first: np.ndarray) -> tuple[
     both = np.flatnonzero((ids >= 0) & (context >= 0))
     seen = np.zeros(len(ids), np.int64)
     seen[both] = arrays(model.folder, "pairs", model.pairs).find(pair_keys(context[both], ids[both]))[1]
-    used = of[:, SEEN] - model.pair_discounts[2] * of[:, TWICE] - model.pair_discounts[3] * of[:, MORE]
+    taken = np.where(times > 0, of[:, ONCE:] @ model.pair_discounts[ONCE:], 1)
     times = np.maximum(times, 1)
     direct = np.maximum(seen - model.pair_discounts[np.minimum(seen, 3)], 0) / times
-    return direct + (1 - used / times) * lower, counts
+    return direct + taken / times * lower, counts
 
 
 def score(docs: DataFrame, model: Model, text: str = "text", smoothing: float = 0.1) -> DataFrame:

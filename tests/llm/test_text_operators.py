@@ -127,6 +127,26 @@ def test_probabilities_of_all_words_add_up_to_one(spark, docs):
         assert all(r.score < 0 and r.n_tokens >= 1 for r in scored)
 
 
+def test_word_pairs_seen_once_count(spark):
+    texts = ["a b", "a c", "d b", "d c", "e b", "e f", "e f", "g f", "g f", "g f"]
+    pairs = Counter(p for t in texts for p in zip(["", *t.split()], [*t.split(), "."]))
+    once, twice, three, four = (max(1, sum(n == k for n in pairs.values())) for k in (1, 2, 3, 4))
+    y = once / (once + 2 * twice)
+    taken = [0, 1 - 2 * y * twice / once, 2 - 3 * y * three / twice, 3 - 4 * y * four / three]
+    assert 0 < taken[1] < 1
+    model = language_model.train(spark.createDataFrame([(t,) for t in texts], "text string"), job_dir(spark, "model"))
+    assert model.pair_discounts[1] == pytest.approx(taken[1])
+
+    def chance(text):
+        data = np.frombuffer(text.encode(), np.uint8)
+        hashes, first = language_model.tokens(find_words(data, np.array([0, len(data)]), lower=True))
+        return language_model.probabilities(model, hashes, first)[0][1]
+
+    # "b" and "c" follow "a" once each; "b" never follows "g", whose pairs all are "g f".
+    lower = chance("unknown b")
+    assert chance("a b") == pytest.approx((1 - taken[1]) / 2 + 2 * taken[1] / 2 * lower)
+
+
 def test_classifier_tells_noise_from_text_it_has_not_seen(spark):
     # Made-up texts: every third one is noise.
     docs = spark.range(900).selectExpr("id as doc_id", """if(id % 3 = 0, repeat(concat('zz%% q', id, '## '), 30),
