@@ -26,13 +26,12 @@ def drop_poor_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document of smallest id of each group of near copies (five words, 80%), and all
-    documents without an id."""
+    documents without an id. Rows that share an id but are no near copies all stay."""
     shared_dir(spark)
     groups = shingles.group_documents(docs)
-    # An id stands for one document: of rows that share it, one stays.
-    kept = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.min("row_hash").alias("_row"))
+    kept = groups.where("doc_id = component_id").groupBy("doc_id", "group").agg(F.min("row_hash").alias("_row"))
     copy = F.row_number().over(Window.partitionBy("doc_id", "_row").orderBy("source"))
-    found = (docs.withColumn("_row", F.xxhash64("doc_id", "text")).join(kept, ["doc_id", "_row"])
+    found = (docs.withColumn("_row", F.xxhash64("doc_id", "text")).join(kept.drop("group"), ["doc_id", "_row"])
              .withColumn("_copy", copy).where("_copy = 1"))
     return found.select(docs.columns).union(docs.where("doc_id is null"))
 

@@ -99,7 +99,7 @@ def linked_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def grouped_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near copies among all documents, by sets of three words that overlap by 90%."""
     docs = table(spark, sf_dir, "documents").select("doc_id", "text")
-    return shingles.group_documents(docs, size=3, percent=90).drop("row_hash")
+    return shingles.group_documents(docs, size=3, percent=90).drop("row_hash", "group")
 
 
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:

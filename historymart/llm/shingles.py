@@ -143,12 +143,14 @@ def linked(sets: list[np.ndarray], a: np.ndarray, b: np.ndarray, percent: int) -
 
 def group_documents(docs: DataFrame, *, size: int = 5, percent: int = 80, key: str = "doc_id",
                     text: str = "text", block_rows: int = 1500) -> DataFrame:
-    """``key``, ``n_shingles``, ``component_id`` (the smallest key reachable by links) and
-    ``row_hash`` (the xxhash64 of key and text) for every row. Two documents link when their sets of ``size``-word n-grams (A-Z lower-cased)
-    have at least ``percent`` hundredths of their union in common.
+    """``key``, ``n_shingles``, ``component_id`` (the smallest key reachable by links),
+    ``row_hash`` (the xxhash64 of key and text) and ``group`` (equal for rows connected by
+    links) for every row. Two documents link when their sets of ``size``-word n-grams (A-Z
+    lower-cased) have at least ``percent`` hundredths of their union in common.
 
     Documents without words link with nothing, nor do rows without a key, whose component is
-    null. Rows that share a key are compared like any others.
+    null. Rows that share a key are compared like any others, so groups that do not link can
+    have the same component.
     """
     threshold = percent / 100
     rows = max(1, math.ceil(math.log(0.55) / math.log(threshold))) if percent < 100 else 1
@@ -194,8 +196,8 @@ def group_documents(docs: DataFrame, *, size: int = 5, percent: int = 80, key: s
         components(links).withColumnRenamed("id", "node"), "node", "left").withColumn(
         "root", F.coalesce("root", "node"))
     found = nodes.join(nodes.groupBy("root").agg(F.min("doc").alias("component_id")), "root").select(
-        "node", "component_id", F.lit(True).alias("whole"))
+        "node", "component_id", "root", F.lit(True).alias("whole"))
     return (all_.withColumn("whole", F.expr("n_shingles > 0 and doc is not null"))
             .join(found, ["node", "whole"], "left")
             .select(F.col("doc").alias(key), "n_shingles", F.coalesce("component_id", "doc").alias("component_id"),
-                    F.col("row").alias("row_hash")))
+                    F.col("row").alias("row_hash"), F.coalesce("root", "row").alias("group")))

@@ -88,7 +88,7 @@ def test_groups_equal_a_comparison_of_all_pairs(docs, size, percent):
     lowest = {k: min(r.doc_id for r, x in zip(rows, root) if x == k) for k in set(root)}
     wanted = Counter((r.doc_id, len(s), lowest[k]) for r, s, k in zip(rows, sets, root))
     found = shingles.group_documents(docs, size=size, percent=percent).where("doc_id is not null")
-    assert Counter(map(tuple, found.drop("row_hash").collect())) == wanted
+    assert Counter(map(tuple, found.drop("row_hash", "group").collect())) == wanted
 
 
 def test_mix_meets_its_targets_and_repeats_itself(spark):
@@ -176,6 +176,15 @@ def test_pipeline_stages_keep_the_columns_of_documents(spark, small_tables):
     assert corpus_pipeline.encode_tokens(spark, docs, small_tables).where("size(token_ids) = 0").count() == 0
 
 
+def test_near_copies_lose_no_text_that_shares_an_id(spark, small_tables):
+    one, two, three = words(0, 200), words(500, 200), words(900, 200)
+    rows = [(3, one), (3, two), (3, three), (7, one + " x"), (8, two + " x"), (8, three + " x"), (9, three),
+            (9, ""), (3, one)]
+    docs = spark.createDataFrame([(i, t, "en", "s", None, "size", "ids") for i, t in rows], SCHEMA)
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, small_tables).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == sorted([(3, one), (3, two), (3, three), (9, "")])
+
+
 def test_a_group_wider_than_a_range_stays_in_one_shard(spark):
     group = F.when(F.col("doc_id").between(4000, 6499), 4000).otherwise(F.col("doc_id")) * (1 << 20)
     docs = spark.range(10_000).select(F.col("id").alias("doc_id"))
