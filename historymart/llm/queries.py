@@ -13,7 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from historymart.llm import (
-    bpe, language_model, mixing, near_vectors, nearest, quality, repeats, sharding, shingles, warc)
+    alignment, bpe, language_model, mixing, near_vectors, nearest, quality, repeats, sharding, shingles, toxicity,
+    warc)
+from historymart.llm.groups import stored
 from historymart.session import job_dir, shared_dir
 
 
@@ -116,3 +118,38 @@ def modelled_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return language_model.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.total).alias("train_tokens"),
         "base_score", "score")
+
+
+def aligned_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers fall together in every document: numbers of tokens, groups
+    and links, how frequent the linked pairs are in the corpus, and a digest of the groups."""
+    folder = os.environ["TOKENIZER_DIR"]
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = stored(alignment.align(docs, os.path.join(folder, "byte_bpe_50k.json"),
+                                   os.path.join(folder, "piece_bpe_32k.model")).drop("text"), "aligned_documents")
+
+    def digests(batches):
+        numbers = alignment.marked_numbers(1 << 16)
+        for b in batches:
+            for part in (b.slice(i, 500) for i in range(0, len(b), 500)):
+                yield pa.RecordBatch.from_pydict({
+                    **{c: part[c] for c in ("doc_id", "n_links", "n_best", "count_sum")},
+                    **{n: part[c].value_lengths().cast(pa.int64())
+                       for n, c in (("n_a", "a_ids"), ("n_b", "b_ids"), ("n_groups", "a_sizes"))},
+                    "groups_sha256": [hashlib.sha256(x).hexdigest() if x else ""
+                                      for x in alignment.written_groups(part, numbers)]})
+
+    rated = alignment.rate_links(found, alignment.link_counts(found))
+    return rated.mapInArrow(digests, "doc_id long, n_links long, n_best long, count_sum long, n_a long, n_b long, "
+                                     "n_groups long, groups_sha256 string").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A toxicity score for every document from a model that never saw a quarter of the labels."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    model = toxicity.fit(docs, table(spark, sf_dir, "labels").where(~held_out))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.3).cast("int").alias("predicted"), "toxic_spans")
