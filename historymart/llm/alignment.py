@@ -13,19 +13,19 @@ vocabularies' tokens have bytes. Counts of pairs are therefore small, however la
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from sentencepiece import SentencePieceProcessor
 
 from historymart.llm.text import schema_with, text_chunks, with_columns
 
-ADDED = ["a_ids", "b_ids", "a_sizes", "b_sizes"]
+ADDED = ["a_ids", "b_ids", "a_sizes", "b_sizes", "a_linked", "b_linked"]
 # How byte-level tokenizers split a text before they merge.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -99,44 +99,55 @@ def lists(rows: list) -> pa.Array:
     return pa.ListArray.from_arrays(bounds, pa.array(flat, pa.int32()))
 
 
-def align(docs: DataFrame, byte_level_path: str, pieces_path: str, text: str = "text") -> DataFrame:
-    """Add ``a_ids`` and ``b_ids``, the ids of both tokenizers, and ``a_sizes`` and ``b_sizes``, how
-    many of them each group holds, in one pass without a shuffle.
-
-    All four are empty for null and empty texts, and for texts that the tokens of one tokenizer
-    do not give back byte for byte. Names of special tokens within a text are plain text. Columns
-    named like an added one are replaced."""
+def ends_of_groups(ids: pa.ListArray, sizes: pa.ListArray) -> pa.ListArray:
+    """The last id of every group."""
+    last = np.cumsum(sizes.flatten().to_numpy(), dtype=np.int64) - 1
+    return pa.ListArray.from_arrays(sizes.offsets, ids.flatten().take(pa.array(last)))
+
+
+def align_batches(batches: Iterable[pa.RecordBatch], shared, text: str) -> Iterator[pa.RecordBatch]:
+    """Add the columns of ``align``; ``shared`` comes from ``read_files``."""
+    a, b, a_tokens, b_tokens = loaded(*shared.value)
+    for batch in batches:
+        for row, data, offsets in text_chunks(batch.column(text), 1 << 18):
+            texts = [data[x:y].tobytes() for x, y in zip(offsets[:-1], offsets[1:])]
+            plain = [t.decode() for t in texts]
+            a_ids = [a.encode_ordinary(" " + t) if t else [] for t in plain]
+            b_ids = b.encode(plain, num_threads=1)
+            sizes = [group_sizes(*e) for e in zip(token_ends(a_tokens, a_ids, texts), token_ends(b_tokens, b_ids, texts))]
+            for i, (groups, _) in enumerate(sizes):
+                if not len(groups):
+                    a_ids[i], b_ids[i] = [], []
+            found = [*map(lists, (a_ids, b_ids, *zip(*sizes)))]
+            found += [ends_of_groups(found[i], found[i + 2]) for i in (0, 1)]
+            yield with_columns(batch.slice(row, len(texts)), dict(zip(ADDED, found)))
+
+
+def read_files(spark: SparkSession, *paths: str):
+    """The tokenizers' files, a few megabytes, sent to all workers."""
     files = []
-    for path in (byte_level_path, pieces_path):
+    for path in paths:
         with open(path, "rb") as file:
             files.append(file.read())
-    shared = docs.sparkSession.sparkContext.broadcast(files)
+    return spark.sparkContext.broadcast(files)
 
-    def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a, b, a_tokens, b_tokens = loaded(*shared.value)
-        for batch in batches:
-            for row, data, offsets in text_chunks(batch.column(text)):
-                texts = [data[x:y].tobytes() for x, y in zip(offsets[:-1], offsets[1:])]
-                plain = [t.decode() for t in texts]
-                a_ids = [a.encode_ordinary(" " + t) if t else [] for t in plain]
-                b_ids = b.encode(plain, num_threads=1)
-                sizes = [group_sizes(*e) for e in zip(token_ends(a_tokens, a_ids, texts), token_ends(b_tokens, b_ids, texts))]
-                for i, (groups, _) in enumerate(sizes):
-                    if not len(groups):
-                        a_ids[i], b_ids[i] = [], []
-                yield with_columns(batch.slice(row, len(texts)),
-                                   dict(zip(ADDED, map(lists, (a_ids, b_ids, *zip(*sizes))))))
-
-    return docs.mapInArrow(aligned, schema_with(
+
+def align(docs: DataFrame, byte_level_path: str, pieces_path: str, text: str = "text") -> DataFrame:
+    """Add ``a_ids`` and ``b_ids``, the ids of both tokenizers; ``a_sizes`` and ``b_sizes``, how many of
+    them each group holds; ``a_linked`` and ``b_linked``, the linked ids of each group. It takes
+    one pass without a shuffle.
+
+    All six are empty for null and empty texts, and for texts that the tokens of one tokenizer
+    do not give back byte for byte. Names of special tokens within a text are plain text. Columns
+    named like an added one are replaced."""
+    shared = read_files(docs.sparkSession, byte_level_path, pieces_path)
+    return docs.mapInArrow(lambda batches: align_batches(batches, shared, text), schema_with(
         docs.schema, [T.StructField(c, T.ArrayType(T.IntegerType())) for c in ADDED]))
 
 
-def links(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The linked ids of both tokenizers, one pair for every group, and each group's row."""
-    ends = []
-    for ids, sizes in (("a_ids", "a_sizes"), ("b_ids", "b_sizes")):
-        ends.append(batch[ids].flatten().to_numpy()[np.cumsum(batch[sizes].flatten().to_numpy(), dtype=np.int64) - 1])
-    return *ends, np.repeat(np.arange(len(batch)), batch["a_sizes"].value_lengths().to_numpy())
+def linked_pairs(batch: pa.RecordBatch) -> np.ndarray:
+    """All linked pairs of ids, each as one number."""
+    return batch["a_linked"].flatten().to_numpy().astype(np.int64) << 32 | batch["b_linked"].flatten().to_numpy()
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
@@ -144,14 +155,13 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, int] = {}
         for batch in batches:
-            a, b, _ = links(batch)
-            for pair, n in zip(*(x.tolist() for x in np.unique(a.astype(np.int64) << 32 | b, return_counts=True))):
+            for pair, n in zip(*(x.tolist() for x in np.unique(linked_pairs(batch), return_counts=True))):
                 total[pair] = total.get(pair, 0) + n
         pairs = np.fromiter(total, np.int64, len(total))
         yield pa.RecordBatch.from_pydict({"a_id": (pairs >> 32).astype(np.int32), "b_id": (pairs & 0xFFFFFFFF).astype(np.int32),
                                           "links": np.fromiter(total.values(), np.int64, len(total))})
 
-    found = aligned.select(*ADDED).mapInArrow(counted, "a_id int, b_id int, links long")
+    found = aligned.select("a_linked", "b_linked").mapInArrow(counted, "a_id int, b_id int, links long")
     return found.groupBy("a_id", "b_id").agg(F.sum("links").alias("links"))
 
 
@@ -169,9 +179,8 @@ def rate_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     def rated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, times, best = shared.value
         for batch in batches:
-            a, b, row = links(batch)
-            at = np.searchsorted(pairs, a.astype(np.int64) << 32 | b)
-            first = np.searchsorted(row, np.arange(len(batch) + 1))
+            at = np.searchsorted(pairs, linked_pairs(batch))
+            first = np.append(0, np.cumsum(batch["a_linked"].value_lengths().to_numpy()))
             sums = [np.append(0, np.cumsum(x, dtype=np.int64))[first] for x in (np.ones(len(at)), best[at], times[at])]
             yield with_columns(batch, {name: pa.array(np.diff(x)) for name, x in zip(names, sums)})
 

@@ -125,23 +125,22 @@ def aligned_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     and links, how frequent the linked pairs are in the corpus, and a digest of the groups."""
     folder = os.environ["TOKENIZER_DIR"]
     docs = table(spark, sf_dir, "documents").select("doc_id", "text")
-    found = stored(alignment.align(docs, os.path.join(folder, "byte_bpe_50k.json"),
-                                   os.path.join(folder, "piece_bpe_32k.model")).drop("text"), "aligned_documents")
+    shared = alignment.read_files(spark, os.path.join(folder, "byte_bpe_50k.json"),
+                                  os.path.join(folder, "piece_bpe_32k.model"))
 
     def digests(batches):
         numbers = alignment.marked_numbers(1 << 16)
-        for b in batches:
-            for part in (b.slice(i, 500) for i in range(0, len(b), 500)):
-                yield pa.RecordBatch.from_pydict({
-                    **{c: part[c] for c in ("doc_id", "n_links", "n_best", "count_sum")},
-                    **{n: part[c].value_lengths().cast(pa.int64())
-                       for n, c in (("n_a", "a_ids"), ("n_b", "b_ids"), ("n_groups", "a_sizes"))},
-                    "groups_sha256": [hashlib.sha256(x).hexdigest() if x else ""
-                                      for x in alignment.written_groups(part, numbers)]})
-
-    rated = alignment.rate_links(found, alignment.link_counts(found))
-    return rated.mapInArrow(digests, "doc_id long, n_links long, n_best long, count_sum long, n_a long, n_b long, "
-                                     "n_groups long, groups_sha256 string").select(
+        for b in alignment.align_batches(batches, shared, "text"):
+            yield pa.RecordBatch.from_pydict({
+                **{c: b[c] for c in ("doc_id", "a_linked", "b_linked")},
+                **{n: b[c].value_lengths().cast(pa.int64())
+                   for n, c in (("n_a", "a_ids"), ("n_b", "b_ids"), ("n_groups", "a_sizes"))},
+                "groups_sha256": [hashlib.sha256(x).hexdigest() if x else ""
+                                  for x in alignment.written_groups(b, numbers)]})
+
+    found = stored(docs.mapInArrow(digests, "doc_id long, a_linked array<int>, b_linked array<int>, n_a long, "
+                                            "n_b long, n_groups long, groups_sha256 string"), "aligned_documents")
+    return alignment.rate_links(found, alignment.link_counts(found)).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 

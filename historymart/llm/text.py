@@ -105,8 +105,8 @@ def find_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Wo
                  np.searchsorted(start, offsets))
 
 
-def text_chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Yield (first row, bytes, offsets) for runs of texts of about CHUNK_BYTES each."""
+def text_chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Yield (first row, bytes, offsets) for runs of texts of about ``size`` bytes each."""
     column = column.cast(pa.large_string()).fill_null("")
     if not len(column):
         return
@@ -115,7 +115,7 @@ def text_chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
     data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
     row = 0
     while row < len(column):
-        stop = int(np.searchsorted(offsets, offsets[row] + CHUNK_BYTES, "right")) - 1
+        stop = int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1
         stop = min(max(stop, row + 1), len(column))
         yield row, data[offsets[row]: offsets[stop]], offsets[row: stop + 1] - offsets[row]
         row = stop
