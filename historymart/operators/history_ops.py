@@ -38,9 +38,11 @@ def with_previous(history: DataFrame, key: str, columns: Sequence[str]) -> DataF
 
 
 def audit_trail(history: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Each version numbered 1, 2, ... within its key, ordered by key then number."""
-    out = history.select(key, F.row_number().over(_seq(key)).cast("int").alias("version_no"),
-                         *columns)
+    """Each version numbered 1, 2, ... within its key, ordered by key then number. Versions
+    that start together are numbered by version key, end (open ones last) and ``columns``."""
+    rest = [F.col(c).asc_nulls_first() for c in columns if c not in (*ORDER, "valid_to")]
+    order = Window.partitionBy(key).orderBy(*ORDER, F.col("valid_to").asc_nulls_last(), *rest)
+    out = history.select(key, F.row_number().over(order).cast("int").alias("version_no"), *columns)
     return out.orderBy(key, "version_no")
 
 

@@ -15,14 +15,14 @@ check strategy
   * a tracked column differs (null-safely) -> close at the run time, new version from it
   * key with no open version       -> new version from the run time
 
-Keys missing from the extract have their open version closed at the run time when hard
+Keys missing from the extract have all their open rows closed at the run time when hard
 deletes are invalidated (no tombstone row); keys present only in quarantined rows are
 left alone. Closed versions never change. A run that would close a version at or before
 its start is rejected: the job fails while writing rather than storing an inverted
 interval.
 
 Execution: closed versions never change, so they flow from the scan to the output with
-no shuffle. Only open versions (about one per key) are hash-partitioned on the key,
+no shuffle. Only open rows (about one per key) are hash-partitioned on the key,
 ranked to find each key's open version, and joined with the key-grouped extract and a
 per-key aggregate of the latest close; each key emits its closed and new rows from a
 single ``explode``, so the join is evaluated once. De-duplicating the input costs one
@@ -103,23 +103,38 @@ def snapshot(history: DataFrame, extract_state: DataFrame, run_ts: dt.datetime |
     complete: with hard deletes on, every key missing from it is closed. Only open
     versions take part in the join; closed versions are copied through untouched.
     """
+    closed, open_rows, last_to = mark_open_versions(history, key=key, columns=columns,
+                                                    distinct_input=distinct_input)
+    return closed.unionByName(advance_open_versions(
+        open_rows, last_to, extract_state, run_ts, key=key, updated_at=updated_at, columns=columns,
+        strategy=strategy, check_cols=check_cols, invalidate_hard_deletes=invalidate_hard_deletes))
+
+
+def advance_open_versions(open_rows: DataFrame, last_to: DataFrame, extract_state: DataFrame,
+                          run_ts: dt.datetime | str, *, key: str = "customer_id",
+                          updated_at: str = "updated_at", columns: Sequence[str] = CUSTOMER_COLUMNS,
+                          strategy: str = TIMESTAMP, check_cols: Sequence[str] = ("risk_tier",),
+                          invalidate_hard_deletes: bool = True) -> DataFrame:
+    """What a run makes of the open rows: each of them, still open or closed by the run, and
+    the versions it opens. ``open_rows`` and ``last_to`` are those of ``mark_open_versions``;
+    ``last_to`` matters only for keys of the extract that have no open row."""
     if strategy not in (TIMESTAMP, CHECK):
         raise ValueError(f"unknown snapshot strategy {strategy!r}")
     run = ts_literal(run_ts) if not isinstance(run_ts, Column) else run_ts
     cols = history_columns(columns)
     payload = [c for c in columns if c != key]
 
-    closed, open_rows, last_to = mark_open_versions(history, key=key, columns=columns,
-                                                    distinct_input=distinct_input)
-    unchanged = closed.unionByName(open_rows.where(~F.col("_head")).select(*cols))
-    heads = open_rows.where(F.col("_head")).select(
-        key, *[F.col(c).alias(f"h_{c}") for c in cols if c != key])
+    open_rows = open_rows.select(
+        key, F.col("_head").alias("h_head"), *[F.col(c).alias(f"h_{c}") for c in cols if c != key])
     ext = extract_state.select(key, F.col("is_valid").alias("e_valid"),
                                *[F.col(c).alias(f"e_{c}") for c in payload])
     ext = ext.join(last_to, key, "left")
-    joined = heads.join(ext, key, "full")
+    joined = open_rows.join(ext, key, "full")
 
-    has_head = F.col("h_version_key").isNotNull()
+    # A key with several open rows meets its extract row several times; only its open version
+    # (the head) follows the extract.
+    has_row = F.col("h_head").isNotNull()
+    has_head = F.coalesce(F.col("h_head"), F.lit(False))
     present = F.col("e_valid").isNotNull()
     valid = F.coalesce(F.col("e_valid"), F.lit(False))
     e_updated = F.col(f"e_{updated_at}")
@@ -131,16 +146,16 @@ def snapshot(history: DataFrame, extract_state: DataFrame, run_ts: dt.datetime |
         # With no open version, start at the later of the stamp and the key's last close
         # (NULL for a key never seen, so the stamp itself).
         new_from = (F.when(advanced, e_updated)
-                    .when(~has_head & valid, F.greatest(e_updated, F.col("_last_to"))))
+                    .when(~has_row & valid, F.greatest(e_updated, F.col("_last_to"))))
     else:
         changed = F.lit(False)
         for c in check_cols:
             changed = changed | differs(f"e_{c}", f"h_{c}")
         changed = has_head & valid & changed
         close_at = F.when(changed, run)
-        new_from = F.when(changed, run).when(~has_head & valid, run)
+        new_from = F.when(changed, run).when(~has_row & valid, run)
     if invalidate_hard_deletes:
-        close_at = F.when(has_head & ~present, run).otherwise(close_at)
+        close_at = F.when(has_row & ~present, run).otherwise(close_at)
 
     rejected = close_at.isNotNull() & (close_at <= h_from)
     checked_close = F.when(
@@ -151,7 +166,7 @@ def snapshot(history: DataFrame, extract_state: DataFrame, run_ts: dt.datetime |
             , h_from.cast("string")))
     ).otherwise(close_at)
 
-    head_row = F.struct(*[
+    kept_row = F.struct(*[
         F.col(key).alias(key) if c == key else
         F.coalesce(checked_close, F.col("h_valid_to")).alias("valid_to") if c == "valid_to" else
         F.col(f"h_{c}").alias(c)
@@ -163,20 +178,18 @@ def snapshot(history: DataFrame, extract_state: DataFrame, run_ts: dt.datetime |
         F.lit(None).cast("timestamp_ntz").alias("valid_to") if c == "valid_to" else
         F.col(f"e_{c}").alias(c)
         for c in cols])
-    emitted = F.array_compact(F.array(F.when(has_head, head_row),
+    emitted = F.array_compact(F.array(F.when(has_row, kept_row),
                                       F.when(new_from.isNotNull(), new_row)))
-    merged = joined.select(F.explode(emitted).alias("_v")).select("_v.*")
-    return unchanged.unionByName(merged)
+    return joined.select(F.explode(emitted).alias("_v")).select("_v.*")
 
 
 def hard_deleted_versions(history: DataFrame, extract_rows: DataFrame,
                           run_ts: dt.datetime | str, *, key: str = "customer_id",
                           columns: Sequence[str] = CUSTOMER_COLUMNS) -> DataFrame:
-    """The open versions a run closes because their key has no row at all in the extract
+    """The open rows a run closes because their key has no row at all in the extract
     (rows with a NULL key aside; a key present only in quarantined rows is not absent),
     with ``valid_to`` set to the run time."""
-    _, open_rows, _ = mark_open_versions(history, key=key, columns=columns)
-    heads = open_rows.where(F.col("_head")).drop("_head")
+    open_rows = history.select(*history_columns(columns)).where(F.col("valid_to").isNull()).dropDuplicates()
     present = extract_rows.where(F.col(key).isNotNull()).select(key)
-    return (heads.join(present, key, "left_anti")
+    return (open_rows.join(present, key, "left_anti")
             .withColumn("valid_to", ts_literal(run_ts)))

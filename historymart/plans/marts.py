@@ -229,9 +229,10 @@ def misattribution_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile_report(loans, stored_history(spark, tables_dir), by=["origination_month"])
 
 
-def build_marts_from(spark: SparkSession, history: DataFrame, loans: DataFrame, root: str) -> dict[str, DataFrame]:
-    """Publish the staging view and publish the five marts below ``root``, each replaced in
-    full; ``read_published(spark, f"{root}/marts/<name>")`` reads one by name.
+def build_marts_from(spark: SparkSession, history: DataFrame, loans: DataFrame, root: str,
+                     label: str | None = None) -> dict[str, DataFrame]:
+    """Publish the staging view and publish the five marts below ``root``, all replaced in full
+    and in one step; ``read_published(spark, f"{root}/marts/<name>")`` reads one by name.
 
     The de-duplicated loans and history feed all five marts, so they are persisted
     (memory and disk; rebuilt from their inputs if an executor is lost) and computed
@@ -250,7 +251,7 @@ def build_marts_from(spark: SparkSession, history: DataFrame, loans: DataFrame,
             "report_revenue_misattribution": reconcile_report(loans.select(*SUMMARY_COLUMNS),
                                                               history),
         }
-        return publish_tables(out, f"{root}/marts", threads=5)
+        return publish_tables(out, f"{root}/marts", threads=5, label=label)
     finally:
         loans.unpersist()
         history.unpersist()

@@ -84,7 +84,8 @@ def source_load_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- single runs
 
-def _extract_at(extracts: DataFrame, run_ts) -> DataFrame:
+def extract_at(extracts: DataFrame, run_ts) -> DataFrame:
+    """The customer rows of one extract."""
     return extracts.where(F.col("extracted_at") == ts_literal(run_ts)).select(*CUSTOMER_COLUMNS)
 
 
@@ -126,7 +127,7 @@ def snapshot_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     extracts = read_table(spark, tables_dir, "customer_extracts")
     run_ts = _earliest_run(extracts)
     history = read_table(spark, tables_dir, "customer_history")
-    new = run_snapshot(history, _extract_at(extracts, run_ts), run_ts)
+    new = run_snapshot(history, extract_at(extracts, run_ts), run_ts)
     return _store_new_history(spark, new, "snapshot_run", extracts, run_ts)
 
 
@@ -134,7 +135,7 @@ def scd2_initial(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Initial load: every valid row of the earliest extract becomes an open version."""
     extracts = read_table(spark, tables_dir, "customer_extracts")
     run_ts = _earliest_run(extracts)
-    return run_snapshot(None, _extract_at(extracts, run_ts), run_ts)
+    return run_snapshot(None, extract_at(extracts, run_ts), run_ts)
 
 
 def scd2_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,7 +143,7 @@ def scd2_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
     extracts = read_table(spark, tables_dir, "customer_extracts")
     run_ts = _earliest_run(extracts)
     return run_snapshot(read_table(spark, tables_dir, "customer_history"),
-                        _extract_at(extracts, run_ts), run_ts, invalidate_hard_deletes=False)
+                        extract_at(extracts, run_ts), run_ts, invalidate_hard_deletes=False)
 
 
 def scd2_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,7 +152,7 @@ def scd2_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     extracts = read_table(spark, tables_dir, "customer_extracts")
     run_ts = _earliest_run(extracts)
     new = run_snapshot(read_table(spark, tables_dir, "customer_history"),
-                       _extract_at(extracts, run_ts), run_ts, strategy=CHECK,
+                       extract_at(extracts, run_ts), run_ts, strategy=CHECK,
                        invalidate_hard_deletes=False)
     return _store_new_history(spark, new, "scd2_check", extracts, run_ts)
 
@@ -161,7 +162,7 @@ def scd2_hard_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
     extracts = read_table(spark, tables_dir, "customer_extracts")
     run_ts = _earliest_run(extracts)
     closed = hard_deleted_versions(read_table(spark, tables_dir, "customer_history"),
-                                   _extract_at(extracts, run_ts), run_ts)
+                                   extract_at(extracts, run_ts), run_ts)
     return closed.select("version_key", "customer_id", "risk_tier", "valid_from", "valid_to")
 
 
@@ -203,7 +204,7 @@ def replay_extracts(spark: SparkSession, history: DataFrame | None, extracts: Da
         for run_ts in runs:
             # Independent of the run, so written alongside it, but before the run is logged.
             quarantine = pool.submit(store_quarantine, extracts, run_ts, store.root)
-            new = run_snapshot(current, _extract_at(extracts, run_ts), run_ts,
+            new = run_snapshot(current, extract_at(extracts, run_ts), run_ts,
                                strategy=strategy,
                                invalidate_hard_deletes=invalidate_hard_deletes,
                                distinct_input=own)

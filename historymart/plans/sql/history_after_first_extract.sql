@@ -26,7 +26,7 @@ starts AS (
 SELECT r.version_key, r.customer_id, r.full_name, r.email, r.city, r.risk_tier, r.member_since,
        r.updated_at, r.synced_at, r.is_deleted, r.valid_from,
        CASE WHEN r.rn = 1 AND r.valid_to IS NULL AND v.updated_at > r.valid_from THEN v.updated_at
-            WHEN r.rn = 1 AND r.valid_to IS NULL AND k.customer_id IS NULL THEN (SELECT t FROM run)
+            WHEN r.valid_to IS NULL AND k.customer_id IS NULL THEN (SELECT t FROM run)
             ELSE r.valid_to END AS valid_to
 FROM ranked r
 LEFT JOIN valid v USING (customer_id)

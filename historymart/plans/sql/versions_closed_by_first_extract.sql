@@ -1,20 +1,7 @@
--- Open versions whose customer has no row at all in the earliest extract.
-WITH h AS (SELECT DISTINCT * FROM customer_history),
-run AS (SELECT min(extracted_at) AS t FROM customer_extracts),
-ex AS (
-    SELECT DISTINCT * EXCLUDE (extracted_at) FROM customer_extracts
-    WHERE extracted_at = (SELECT t FROM run) AND customer_id IS NOT NULL
-),
-k AS (SELECT customer_id, count(*) AS n, count(updated_at) AS nu FROM ex GROUP BY 1),
-valid AS (SELECT ex.* FROM ex JOIN k USING (customer_id) WHERE k.n = 1 AND k.nu = 1),
-ranked AS (
-    SELECT h.*,
-           row_number() OVER (PARTITION BY customer_id
-                              ORDER BY valid_to IS NULL DESC, valid_from DESC, version_key DESC) AS rn,
-           max(valid_to) OVER (PARTITION BY customer_id) AS last_to
-    FROM h
-),
-head AS (SELECT * FROM ranked WHERE rn = 1)
+-- Open rows whose customer has no row at all in the earliest extract.
+WITH run AS (SELECT min(extracted_at) AS t FROM customer_extracts),
+open_rows AS (SELECT DISTINCT * FROM customer_history WHERE valid_to IS NULL)
 SELECT version_key, customer_id, risk_tier, valid_from, (SELECT t FROM run) AS valid_to
-FROM head
-WHERE valid_to IS NULL AND customer_id NOT IN (SELECT customer_id FROM k)
+FROM open_rows
+WHERE customer_id NOT IN (SELECT customer_id FROM customer_extracts
+                          WHERE extracted_at = (SELECT t FROM run) AND customer_id IS NOT NULL)

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +39,7 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 BUILDS_SCHEMA = "location string, built_at timestamp"
+RELEASES_SCHEMA = "label string, tables map<string,string>, built_at timestamp"
 
 
 def publish(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -66,10 +67,25 @@ def is_published(spark: SparkSession, table: str) -> bool:
     return True
 
 
+def released(spark: SparkSession, layer: str) -> list[Row]:
+    """The releases of the folder ``layer`` (see ``publish_tables``), oldest first."""
+    try:
+        log = spark.read.schema(RELEASES_SCHEMA).json(f"{layer.rstrip('/')}/_releases")
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return []
+        raise
+    return log.orderBy("built_at").collect()
+
+
 def read_published(spark: SparkSession, table: str) -> DataFrame:
-    """The newest complete build of a published table."""
-    builds = spark.read.schema(BUILDS_SCHEMA).json(f"{table.rstrip('/')}/_builds")
-    return spark.read.parquet(builds.orderBy(F.desc("built_at")).first().location)
+    """The newest complete build of a table, published alone or in a release with others."""
+    layer, _, name = table.rstrip("/").rpartition("/")
+    builds = [(r.built_at, r.tables[name]) for r in released(spark, layer) if name in r.tables]
+    if not builds or is_published(spark, table):
+        log = spark.read.schema(BUILDS_SCHEMA).json(f"{layer}/{name}/_builds")
+        builds += [(r.built_at, r.location) for r in log.orderBy(F.desc("built_at")).limit(1).collect()]
+    return spark.read.parquet(max(builds)[1])
 
 
 def load_table(df: DataFrame, schema: T.StructType, table: str,
@@ -84,13 +100,26 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def publish_tables(tables: dict[str, DataFrame], layer: str, threads: int = 4) -> dict[str, DataFrame]:
-    """Publish several independent tables below the folder ``layer`` at once: each write is
-    its own Spark job, submitted from a small thread pool so the jobs share the cluster
-    instead of running one after another."""
+def publish_tables(tables: dict[str, DataFrame], layer: str, threads: int = 4,
+                   label: str | None = None) -> dict[str, DataFrame]:
+    """Replace several tables below the folder ``layer`` in one step, and return their new rows.
+
+    Each table is written to a folder of its own; the writes are Spark jobs submitted from a small
+    thread pool, so they share the cluster. Once all are complete, one row of the layer's
+    log of releases names them all: readers go from all old tables to all new ones. ``label`` is
+    kept in the log."""
+    layer = layer.rstrip("/")
+    places = {name: f"{layer}/{name}/{uuid.uuid4().hex}" for name in tables}
     with ThreadPoolExecutor(max_workers=max(1, min(threads, len(tables)))) as pool:
-        futures = {name: pool.submit(publish, df, f"{layer}/{name}") for name, df in tables.items()}
-        return {name: f.result() for name, f in futures.items()}
+        for write in [pool.submit(df.write.parquet, places[name]) for name, df in tables.items()]:
+            write.result()
+    spark = next(iter(tables.values())).sparkSession
+    named = F.create_map(*[F.lit(x) for place in places.items() for x in place])
+    (spark.range(1).select(F.lit(label).cast("string").alias("label"), named.alias("tables"),
+                           F.current_timestamp().alias("built_at"))
+     .write.mode("append").json(f"{layer}/_releases"))
+    return {name: spark.read.schema(df.schema).parquet(places[name]).select(*df.columns)
+            for name, df in tables.items()}
 
 
 def write_clustered(df: DataFrame, keys: list[str], target: str,
