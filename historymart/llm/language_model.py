@@ -46,16 +46,19 @@ def save(folder: str, name: str, *arrays: np.ndarray) -> None:
     store.move(temporary, f"{top}/{name}")
 
 
-def load(folder: str, name: str, size: int, *types: type) -> list[np.ndarray]:
-    """The arrays of a file, mapped into memory if the folder is mounted."""
+def load(folder: str, name: str, size: int, *before: type) -> list[np.ndarray]:
+    """The arrays of a file, mapped into memory if the folder is mounted: those of the types
+    ``before``, then counts."""
     if not size:
-        return [np.zeros(0, t) for t in types]
+        return [np.zeros(0, t) for t in (*before, np.uint32)]
     store, top = fs.FileSystem.from_uri(folder)
     if isinstance(store, fs.LocalFileSystem):
         data = np.memmap(f"{top}/{name}", np.uint8, "r")
     else:
         with store.open_input_file(f"{top}/{name}") as file:
             data = np.frombuffer(file.read_buffer(), np.uint8)
+    rest = len(data) // size - sum(np.dtype(t).itemsize for t in before)
+    types = [*before, np.uint64 if rest == 8 else np.uint32]
     ends = np.cumsum([0] + [size * np.dtype(t).itemsize for t in types])
     return [data[a:b].view(t) for a, b, t in zip(ends[:-1], ends[1:], types)]
 
@@ -82,19 +85,25 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[first], np.add.reduceat(counts[order].astype(np.int64), first) if len(first) else counts[:0]
 
 
+def narrow(counts: np.ndarray) -> np.ndarray:
+    """Counts in 32 bits each if all fit, else in 64. Readers tell which from the size."""
+    return counts.astype(np.uint32 if counts.max(initial=0) < 1 << 32 else np.uint64)
+
+
 def blobs(keys: np.ndarray, counts: np.ndarray, bucket: np.ndarray) -> dict[str, list]:
     """Sorted keys and their counts as one row for each bucket."""
     first = np.flatnonzero(np.append(True, np.diff(bucket) != 0)[: len(bucket)])
     ends = np.append(first[1:], len(bucket))
     return {"bucket": pa.array(bucket[first], pa.int32()),
             "keys": [keys[a:b].tobytes() for a, b in zip(first, ends)],
-            "counts": [counts[a:b].astype(np.uint32).tobytes() for a, b in zip(first, ends)]}
+            "counts": [narrow(counts[a:b]).tobytes() for a, b in zip(first, ends)]}
 
 
 def merged(table: pa.Table) -> tuple[int, np.ndarray, np.ndarray]:
-    keys, counts = (np.concatenate([np.frombuffer(x.as_buffer(), t) for x in table[c]])
-                    for c, t in (("keys", np.uint64), ("counts", np.uint32)))
-    return table["bucket"][0].as_py(), *summed(keys, counts)
+    keys = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["keys"]]
+    counts = [np.frombuffer(x.as_buffer(), np.uint8) for x in table["counts"]]
+    counts = [c.view(np.uint64 if len(c) == 8 * len(k) else np.uint32) for k, c in zip(keys, counts)]
+    return table["bucket"][0].as_py(), *summed(np.concatenate(keys), np.concatenate(counts))
 
 
 def counted(texts: DataFrame, keys_of, buckets: int) -> DataFrame:
@@ -133,7 +142,7 @@ class Arrays:
     """Sorted keys of all buckets, each a mapped file, looked up together."""
 
     def __init__(self, folder: str, name: str, sizes: tuple[int, ...]):
-        self.parts = [load(folder, f"{name}-{i:05d}", n, np.uint64, np.uint32) for i, n in enumerate(sizes)]
+        self.parts = [load(folder, f"{name}-{i:05d}", n, np.uint64) for i, n in enumerate(sizes)]
         self.base = np.append(0, np.cumsum(sizes))
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -189,7 +198,7 @@ class Model:
 
 @lru_cache(maxsize=4)
 def statistics(folder: str, rows: tuple[int, ...]) -> list[np.ndarray]:
-    return [load(folder, f"statistics-{i:05d}", n * 4, np.uint32)[0].reshape(-1, 4) for i, n in enumerate(rows)]
+    return [load(folder, f"statistics-{i:05d}", n * 4)[0].reshape(-1, 4) for i, n in enumerate(rows)]
 
 
 def train(docs: DataFrame, folder: str, *, text: str = "text") -> Model:
@@ -202,7 +211,7 @@ def train(docs: DataFrame, folder: str, *, text: str = "text") -> Model:
 
     def store_words(table: pa.Table) -> pa.Table:
         bucket, keys, counts = merged(table)
-        save(folder, f"words-{bucket:05d}", keys, counts.astype(np.uint32))
+        save(folder, f"words-{bucket:05d}", keys, narrow(counts))
         ends = counts[keys == END].sum()
         return pa.table({"bucket": [bucket], "size": [len(keys)], "total": [int(counts.sum())], "ends": [int(ends)]})
 
@@ -211,6 +220,8 @@ def train(docs: DataFrame, folder: str, *, text: str = "text") -> Model:
     sizes = tuple(found[i]["size"] if i in found else 0 for i in range(buckets))
     model = Model(folder, sizes, sum(r.total for r in found.values()), sum(r.ends for r in found.values()))
     start = model.size
+    if start + 1 >= 1 << 32:
+        raise ValueError(f"{start} different words: pairs hold word numbers of 32 bits")
 
     def pairs(words: Words) -> np.ndarray:
         hashes, first = tokens(words)
@@ -221,7 +232,7 @@ def train(docs: DataFrame, folder: str, *, text: str = "text") -> Model:
 
     def store_pairs(table: pa.Table) -> pa.Table:
         bucket, keys, counts = merged(table)
-        save(folder, f"pairs-{bucket:05d}", keys, counts.astype(np.uint32))
+        save(folder, f"pairs-{bucket:05d}", keys, narrow(counts))
         plain = unmix(keys)
         first, second = plain >> np.uint64(32), plain & np.uint64(0xFFFFFFFF)
         four = np.uint64(4)
@@ -232,16 +243,16 @@ def train(docs: DataFrame, folder: str, *, text: str = "text") -> Model:
         # One more row tells how many pairs occur once to four times, and how many there are.
         told = np.append(np.bincount(np.minimum(counts, 5), minlength=6)[1:5], len(keys))
         return pa.table({"bucket": pa.concat_arrays([out["bucket"], pa.array([-1 - bucket], pa.int32())]),
-                         "keys": out["keys"] + [b""], "counts": out["counts"] + [told.astype(np.uint32).tobytes()]})
+                         "keys": out["keys"] + [b""], "counts": out["counts"] + [told.astype(np.uint64).tobytes()]})
 
     def store_statistics(table: pa.Table) -> pa.Table:
         bucket = table["bucket"][0].as_py()
         if bucket < 0:
-            return pa.table({"bucket": [bucket], "told": [np.frombuffer(table["counts"][0].as_py(), np.uint32).tolist()]})
+            return pa.table({"bucket": [bucket], "told": [np.frombuffer(table["counts"][0].as_py(), np.uint64).tolist()]})
         bucket, keys, counts = merged(table)
-        rows = np.zeros(4 * span, np.uint32)
+        rows = np.zeros(4 * span, np.int64)
         rows[(keys - np.uint64(4 * span * bucket)).astype(np.int64)] = counts
-        save(folder, f"statistics-{bucket:05d}", rows)
+        save(folder, f"statistics-{bucket:05d}", narrow(rows))
         return pa.table({"bucket": [bucket], "told": [np.bincount(np.minimum(rows[BEFORE::4], 5), minlength=6)[1:5].tolist()
                                                      + [int(rows[BEFORE::4].sum())]]})
 

@@ -77,25 +77,27 @@ def link_vectors(vectors: DataFrame, *, key: str = "vec_id", vector: str = "embe
     """``key``, ``n_links`` (other vectors of cosine ``least`` or more), ``component_id``
     (smallest key reachable by links) and ``kept`` (the component's first vector) for every row.
 
-    Null or zero vectors, vectors with a null or non-finite component, and those whose length
-    is not the most frequent one link with nothing; nor do rows without a key, whose component
-    is null. Rows that share a key count one by one.
+    Null or zero vectors and vectors with a null or non-finite component link with nothing; nor
+    do rows without a key, whose component is null. Vectors are compared with those of their own
+    length. Rows that share a key count one by one.
     """
     rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
-    good = rows.where(usable("vector") & F.col("id").isNotNull())
-    sizes = good.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    width = sizes.n if sizes else 1
-    good = (good.where(F.size("vector") == width)
-            .withColumn("node", F.xxhash64("vector", F.lit(5))).checkpoint())
+    fits = usable("vector") & F.col("id").isNotNull()
+    good = rows.where(fits).withColumn("node", F.xxhash64("vector", F.lit(5))).checkpoint()
     distinct = good.groupBy("node").agg(F.first("vector").alias("vector"), F.count("*").alias("copies"))
-    draws = np.random.default_rng(8).normal(size=(tables, width, 8)) * scale
+
+    def draws(width: int) -> np.ndarray:
+        return np.random.default_rng((8, width)).normal(size=(tables, width, 8)) * scale
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 2000):
-                part = batch.slice(at, 2000)
+            widths = batch.column("vector").value_lengths().to_numpy()
+            parts = [batch.take(pa.array(some[at: at + 2000])) for width in np.unique(widths)
+                     for some in [np.flatnonzero(widths == width)] for at in range(0, len(some), 2000)]
+            for part in parts:
                 points = unit(part.column("vector"))
-                codes = np.concatenate([cells(points @ d, probes) + i for i, d in enumerate(draws)], axis=1)
+                codes = np.concatenate([cells(points @ d, probes) + i for i, d in enumerate(draws(points.shape[1]))],
+                                       axis=1)
                 yield pa.RecordBatch.from_pydict({
                     **{c: part.column(c) for c in ("node", "vector", "copies")},
                     "cells": pa.FixedSizeListArray.from_arrays(codes.reshape(-1), codes.shape[1]).cast(
@@ -131,8 +133,9 @@ def link_vectors(vectors: DataFrame, *, key: str = "vec_id", vector: str = "embe
         linked = np.flatnonzero((found > 0) | (root != np.arange(len(node))))
         return pa.table({"node": node[linked], "links": found[linked], "root": node[root[linked]]})
 
-    blocks = in_blocks(placed.withColumn("cell", F.explode(F.array_distinct("cells"))), ["cell"], "node", block_rows)
-    found = blocks.groupBy("cell", "low", "high").applyInArrow(
+    placed = placed.withColumn("cell", F.explode(F.array_distinct("cells"))).withColumn("width", F.size("vector"))
+    blocks = in_blocks(placed, ["cell", "width"], "node", block_rows)
+    found = blocks.groupBy("cell", "width", "low", "high").applyInArrow(
         compare, "node long, links long, root long").checkpoint()
     roots = components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -143,7 +146,6 @@ def link_vectors(vectors: DataFrame, *, key: str = "vec_id", vector: str = "embe
     nodes = nodes.join(lowest, "root").select(
         "node", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     linked = good.select("id", "node").join(nodes, "node").select("id", "n_links", "component_id")
-    fits = usable("vector") & F.col("id").isNotNull() & (F.size("vector") == width)
     alone = rows.where(~F.coalesce(fits, F.lit(False))).select("id", F.lit(0).cast("long").alias("n_links"),
                                      F.col("id").alias("component_id"))
     return linked.union(alone).select(F.col("id").alias(key), "n_links", "component_id",

@@ -47,9 +47,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, *, key: str = "vec_id", vect
     """``query_id``, ``rank`` (from 1), ``key`` and ``score`` of the ``k`` nearest found for
     every row of ``queries``, without the query's own key; ties go to the smaller key.
 
-    Rows take no part if their key or vector is null, their vector is zero or has null or
-    non-finite components, or its length is not the most frequent one. A key found several
-    times counts once. Of many equal vectors only those that can be in a result are compared.
+    Rows take no part if their key or vector is null, or their vector is zero or has null or
+    non-finite components. Vectors are compared with those of their own length, one length after
+    the other. A key found several times counts once. A query that finds fewer rows than there are
+    to find searches all of them.
     """
     def clean(rows: DataFrame) -> DataFrame:
         return (rows.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
@@ -57,14 +58,20 @@ def nearest(vectors: DataFrame, queries: DataFrame, *, key: str = "vec_id", vect
 
     result = f"query_id long, rank int, {key} long, score double"
     good, asked = clean(vectors), clean(queries)
-    lengths = good.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if lengths is None:
-        return vectors.sparkSession.createDataFrame([], result)
-    size = lengths.n
+    found = vectors.sparkSession.createDataFrame([], result)
+    for (size,) in good.select(F.size("vector")).distinct().collect():
+        own = F.size("vector") == size
+        found = found.union(nearest_of_length(good.where(own), asked.where(own), size, k, recall, tables, projections,
+                                              width, block_rows))
+    return found
+
+
+def nearest_of_length(good: DataFrame, asked: DataFrame, size: int, k: int, recall: float, tables: int,
+                      projections: int, width: float, block_rows: int) -> DataFrame:
+    """The search among vectors (``id``, ``vector``) of one length. Of many equal vectors only those
+    that can be in a result are compared."""
     same = Window.partitionBy(F.xxhash64("vector")).orderBy("id")
-    good = good.where(F.size("vector") == size).withColumn("place", F.row_number().over(same)).where(
-        F.col("place") <= k + 1).drop("place").checkpoint()
-    asked = asked.where(F.size("vector") == size)
+    good = good.withColumn("place", F.row_number().over(same)).where(F.col("place") <= k + 1).drop("place").checkpoint()
     square = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)
     longest = good.agg(F.max(square)).first()[0] ** 0.5
     distance = max(neighbour_distance(good, k, longest), 1e-6)
@@ -110,16 +117,6 @@ def nearest(vectors: DataFrame, queries: DataFrame, *, key: str = "vec_id", vect
 
     schema = "cell long, id long, vector array<double>"
     buckets, visits = good.mapInArrow(stored, schema), asked.mapInArrow(visited, schema)
-    counts = (buckets.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("parts"))
-              .join(visits.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("askers")), "cell"))
-
-    def dealt(rows: DataFrame, asks: bool) -> DataFrame:
-        own, other = ("askers", "parts") if asks else ("parts", "askers")
-        return (rows.join(counts, "cell").withColumn("_own", F.pmod(F.xxhash64("id", F.lit(3)), own))
-                .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-                .select("cell", F.col("_other" if asks else "_own").alias("part"), F.lit(asks).alias("asks"),
-                        F.col("_own" if asks else "_other").alias("asker"), "id", "vector"))
-
     def best(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         asks, ids = table["asks"].to_numpy(), table["id"].to_numpy()
@@ -141,8 +138,27 @@ def nearest(vectors: DataFrame, queries: DataFrame, *, key: str = "vec_id", vect
         found = np.concatenate(found) if found else np.rec.fromarrays([ids[:0], ids[:0], points[:0, 0]])
         return pa.table({"query_id": found["f0"], "id": found["f1"], "score": found["f2"]})
 
-    found = (dealt(buckets, False).union(dealt(visits, True)).groupBy("cell", "part", "asker")
-             .applyInArrow(best, "query_id long, id long, score double").distinct())
+    def search(visits: DataFrame) -> DataFrame:
+        counts = (buckets.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("parts"))
+                  .join(visits.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("askers")), "cell"))
+
+        def dealt(rows: DataFrame, asks: bool) -> DataFrame:
+            own, other = ("askers", "parts") if asks else ("parts", "askers")
+            return (rows.join(counts, "cell").withColumn("_own", F.pmod(F.xxhash64("id", F.lit(3)), own))
+                    .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+                    .select("cell", F.col("_other" if asks else "_own").alias("part"), F.lit(asks).alias("asks"),
+                            F.col("_own" if asks else "_other").alias("asker"), "id", "vector"))
+
+        return (dealt(buckets, False).union(dealt(visits, True)).groupBy("cell", "part", "asker")
+                .applyInArrow(best, "query_id long, id long, score double"))
+
+    found = search(visits).distinct().checkpoint()
+    # The buckets of one table, at most CODE ** projections, hold every row once.
+    all_cells = [r.cell for r in buckets.where(F.col("cell") % tables == 0).select("cell").distinct().collect()]
+    enough = min(k, good.select("id").distinct().count() - 1)
+    served = found.groupBy("query_id").agg(F.count("*").alias("n")).where(F.col("n") >= enough)
+    short = asked.join(served.select(F.col("query_id").alias("id")), "id", "left_anti")
+    more = search(short.withColumn("cell", F.explode(F.lit(all_cells).cast("array<long>"))).select("cell", "id", "vector"))
     ranked = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    return found.withColumn("rank", ranked).where(F.col("rank") <= k).select(
-        "query_id", F.col("rank").cast("int").alias("rank"), F.col("id").alias(key), "score")
+    return found.union(more).distinct().withColumn("rank", ranked).where(F.col("rank") <= k).select(
+        "query_id", F.col("rank").cast("int").alias("rank"), "id", "score")

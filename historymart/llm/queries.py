@@ -57,7 +57,7 @@ def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sharded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The shard (of 40, near equal in bytes) and slot of every document. Copies of a text
-    stay together unless they would fill a good part of a shard."""
+    stay together unless they fill more than a shard."""
     docs = table(spark, sf_dir, "documents")
     thin = docs.select("doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("bytes"),
                        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),

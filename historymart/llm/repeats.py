@@ -28,6 +28,7 @@ from historymart.llm.text import (
     WORDS, Powers, Words, packed, schema_with, span_hashes, unpacked, with_columns, word_chunks)
 
 ANCHOR_WORDS = 10
+POSITION_BITS = 24
 SECOND = Powers(0xA0761D6478BD642F)
 
 
@@ -48,9 +49,12 @@ def paths(words: Words, span: int) -> dict[str, np.ndarray]:
         return {k: np.zeros(0, np.int64) for k in ("anchor", "content", "text", "start", "edges")}
     at = np.arange(len(words.hash) - ANCHOR_WORDS + 1)
     short = span_hashes(words.hash, at, at + ANCHOR_WORDS, WORDS)
-    low = np.uint64((1 << 24) - 1)  # positions; a chunk has fewer words
-    ranked = (short & ~low) | at.astype(np.uint64)
-    anchor = (sliding_min(ranked, span - ANCHOR_WORDS + 1)[edge] & low).astype(np.int64)
+    # Hashes are ranked with the last bits of their positions. An anchor lies less than a span
+    # after its edge begins, so these bits tell where, however many words there are.
+    low = (1 << POSITION_BITS) - 1
+    ranked = (short & ~np.uint64(low)) | (at & low).astype(np.uint64)
+    anchor = (sliding_min(ranked, span - ANCHOR_WORDS + 1)[edge] & np.uint64(low)).astype(np.int64)
+    anchor = edge + (anchor - edge & low)
     text = words.text_of()[edge]
     opens = np.flatnonzero(np.append(True, (np.diff(anchor) != 0) | (np.diff(text) != 0)))
     edges = np.diff(np.append(opens, len(edge)))

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -195,3 +196,38 @@ def test_a_group_wider_than_a_range_stays_in_one_shard(spark):
     assert sorted(r.copies for r in found) == [0, 2500]
     assert sum(r.rows for r in found) == 10_000
     assert all(r.slots == r.rows == r.last + 1 for r in found)
+
+
+def test_anchors_of_spans_are_found_at_any_position(monkeypatch):
+    text = words(0, 5000).encode()
+    found = find_words(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+    wanted = repeats.paths(found, 50)
+    monkeypatch.setattr(repeats, "POSITION_BITS", 9)  # as a text of many million words is to 24 bits
+    again = repeats.paths(found, 50)
+    assert len(wanted["anchor"]) > 100 and all((wanted[k] == again[k]).all() for k in wanted)
+
+
+def test_counts_may_exceed_32_bits(spark):
+    keys, counts = np.arange(3, dtype=np.uint64), np.array([1, 1 << 33, 5])
+    rows = language_model.blobs(keys, counts, np.array([0, 0, 0]))
+    small = language_model.blobs(keys, np.array([1, 2, 3]), np.array([0, 0, 0]))
+    both = pa.concat_tables([pa.table(rows), pa.table(small)])
+    bucket, known, total = language_model.merged(both)
+    assert (bucket, known.tolist(), total.tolist()) == (0, [0, 1, 2], [2, (1 << 33) + 2, 8])
+    folder = job_dir(spark, "counts")
+    for name, values in (("wide", total), ("narrow", counts % 7)):
+        language_model.save(folder, name, known, language_model.narrow(values))
+        stored = language_model.load(folder, name, 3, np.uint64)
+        assert stored[0].tolist() == [0, 1, 2] and stored[1].tolist() == values.tolist()
+
+
+def test_groups_that_fill_a_good_part_of_a_shard_stay_whole(spark):
+    # Made up: 8 shards of 1000 rows; groups of a third and two thirds of a shard, and one of two shards.
+    docs = spark.range(8000).selectExpr("id as doc_id", """case when id < 2000 then 'two shards' when id < 4000 then
+        concat('third ', id div 333) when id < 5200 then concat('more ', id div 600) else concat('own ', id) end as g""")
+    out = sharding.shard_by_bytes(docs, 8, F.lit(10), group=F.xxhash64("g"), range_rows=300).toPandas()
+    parts = out.groupby("g").shard.nunique()
+    assert parts.drop("two shards").max() == 1 and parts["two shards"] > 1
+    totals = out.groupby("shard").size()
+    assert len(out) == 8000 and totals.max() < 1.02 * totals.min()
+    assert all(sorted(s) == list(range(len(s))) for _, s in out.groupby("shard").slot)

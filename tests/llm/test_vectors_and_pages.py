@@ -101,3 +101,27 @@ def test_archives_of_several_ranges_refer_to_one_response(spark, tmp_path):
     assert spark.read.parquet(f"file://{tmp_path}/pages/manifest").count() >= 8
     found = {r.page_id: r.refers_to for r in warc.read_archives(spark, f"file://{tmp_path}/pages").collect()}
     assert found == {i: 598 if i % 2 == 0 and i != 598 else None for i in range(600)}
+
+
+def test_vectors_of_every_length_link_among_themselves(spark):
+    # Made up: two lengths, the rarer one with one pair of near copies and one of equal vectors.
+    random = np.random.default_rng(4)
+    rows = [(i, random.normal(size=8).tolist()) for i in range(40)]
+    rare = random.normal(size=5)
+    rows += [(100, rare.tolist()), (101, (rare * 3).tolist()), (102, (-rare).tolist()), (103, (-rare).tolist())]
+    found = {r.vec_id: r for r in near_vectors.link_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert [(found[i].n_links, found[i].component_id) for i in range(100, 104)] == [(1, 100), (1, 100), (1, 102), (1, 102)]
+
+
+@pytest.mark.parametrize("rows", [2, 12, 21])
+def test_small_tables_and_rare_lengths_return_all_candidates(spark, rows):
+    # Made-up vectors of two lengths.
+    random = np.random.default_rng(rows)
+    points = [(i, random.normal(size=16 if i < rows else 3).tolist()) for i in range(rows + 4)]
+    table = spark.createDataFrame(points, "vec_id long, embedding array<double>")
+    found = nearest.nearest(table, table).toPandas()
+    assert len(found) == sum(min(20, n - 1) * n for n in (rows, 4))
+    for i, v in points:
+        of_length = [(-float(np.dot(v, w)), j) for j, w in points if j != i and len(w) == len(v)]
+        assert found[found.query_id == i].sort_values("rank").vec_id.tolist() == [j for _, j in sorted(of_length)[:20]]
