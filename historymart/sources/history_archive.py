@@ -49,6 +49,10 @@ class HistoryArchive(HistoryStore):
         """The open versions after the last completed run."""
         return self._rows(self.completed()[-1:], closed=False)
 
+    def open_after(self, run: dict) -> DataFrame:
+        """The open versions after one completed run."""
+        return self._rows([run], closed=False).select(*HISTORY_COLUMNS)
+
     def archived(self) -> DataFrame:
         """All closed versions, with the run that closed them (NULL if closed from the start)."""
         return self._rows(self.completed(), closed=True)
