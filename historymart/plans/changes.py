@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from historymart.functions.columns import differs, seconds_between, ts_literal
 from historymart.operators.attribution import distinct_history, latest_open_attribute
 from historymart.operators.changes import apply_changes
 from historymart.session import job_dir, shared_dir
-from historymart.sources.history_store import HistoryStore, read_history, run_values, write_history
+from historymart.sources.history_store import HistoryStore, run_values, write_history
 from historymart.sources.schemas import HISTORY_COLUMNS
 from historymart.sources.tables import is_published, publish, read_published, read_table
 from historymart.sources.validation import classify_extract, dedupe_changes
@@ -183,12 +184,18 @@ def erased_customers(cdc: DataFrame) -> DataFrame:
 
 
 def copies_holding(spark: SparkSession, customers: DataFrame) -> DataFrame:
-    """History copies that any job stored in the shared folder and that still hold versions
-    of ``customers``: the copy's folder and how many such rows it has. At least one copy must
-    be stored."""
-    copies = read_history(spark, f"{shared_dir(spark)}/historymart/{{*/*,*/*/*}}/runs/*")
-    folder = F.regexp_extract("_metadata.file_path", "^(.*)/[^/]+$", 1)
-    return (copies.select(KEY, folder.alias("folder")).join(customers, KEY, "left_semi")
+    """Tables of any kind that jobs stored in the shared folder and that still hold rows of
+    ``customers``: the table's folder (without folders of partitions) and how many such rows it
+    has. Of all files, only this column is read."""
+    try:
+        copies = (spark.read.schema(f"{KEY} bigint").option("recursiveFileLookup", "true")
+                  .option("pathGlobFilter", "*.parquet").parquet(f"{shared_dir(spark)}/historymart"))
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":  # no job has stored anything
+            return spark.createDataFrame([], "folder string, rows bigint")
+        raise
+    folder = F.regexp_extract("_metadata.file_path", "^(.*?)(/[^/=]+=[^/]*)*/[^/]+$", 1)
+    return (copies.where(F.col(KEY).isNotNull()).select(KEY, folder.alias("folder")).join(customers, KEY, "left_semi")
             .groupBy("folder").agg(F.count(F.lit(1)).alias("rows")))
 
 
