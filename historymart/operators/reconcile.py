@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from historymart.functions.columns import UNRESOLVED_LABEL, in_force_on_day
@@ -107,7 +107,37 @@ def misattribution_report(facts: DataFrame, history: DataFrame, *, by: Sequence[
                           key: str = "customer_id", event_date: str = "origination_date",
                           amount: str = "principal_amount", tier: str = "risk_tier",
                           label: str = UNRESOLVED_LABEL) -> DataFrame:
-    """Both attributions side by side per (``by``, tier), with the difference."""
-    type1, type2 = attribution_summaries(facts, history, key=key, event_date=event_date,
-                                         amount=amount, tier=tier, by=by)
-    return compare_summaries(type1, type2, by=by, label=label)
+    """Both attributions side by side per (``by``, tier), with the difference.
+
+    Equal to comparing the two summaries, but the history is read and joined once: a key's facts
+    of a day meet its open versions and those in force that day together. Facts without an open
+    version are what is left of all facts after those that have one."""
+    daily = facts.groupBy(key, event_date, *by).agg(
+        F.sum(amount).alias("_amount"), F.count(F.lit(1)).alias("_n"))
+    is_open = F.col("_vt").isNull()
+    order = Window.partitionBy("_hk").orderBy(is_open.desc(), "_vf")
+    versions = history.select(F.col(key).alias("_hk"), F.col(tier).alias("_tier"), F.col("valid_from").alias("_vf"),
+                              F.col("valid_to").alias("_vt")).withColumn("_one", is_open & (F.row_number().over(order) == 1))
+    in_force = F.coalesce(in_force_on_day(event_date, "_vf", "_vt"), F.lit(False))
+    dated = in_force & F.col("_tier").isNotNull()
+
+    def total(when: Column, names: Sequence[str]) -> list[Column]:
+        return [F.sum(F.when(when, F.col(c))).alias(name) for c, name in zip(("_amount", "_n"), names)]
+
+    parts = (daily.join(versions, (F.col(key) == F.col("_hk")) & (is_open | in_force))
+             .groupBy(*by, F.col("_tier").alias(tier))
+             .agg(*total(is_open, ["_a1", "_n1"]), *total(dated, ["_a2", "_n2"]), *total(F.col("_one"), ["_a0", "_n0"])))
+    # Few rows from here on: the facts with an open version leave the group of all facts.
+    zero = [F.lit(None).alias(c) for c in ("_a2", "_n2")]
+    found = parts.select(*by, tier, "_a1", "_n1", "_a2", "_n2").unionByName(
+        parts.select(*by, F.lit(None).alias(tier), (-F.col("_a0")).alias("_a1"), (-F.col("_n0")).alias("_n1"), *zero)).unionByName(
+        daily.groupBy(*by).agg(F.sum("_amount").alias("_a1"), F.sum("_n").alias("_n1")).select(
+            *by, F.lit(None).alias(tier), "_a1", "_n1", *zero))
+    sums = (found.groupBy(*by, tier).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("_a1", "_n1", "_a2", "_n2")])
+            .where("_n1 > 0 or _n2 > 0"))
+    p1, p2 = (F.coalesce(F.col(c), F.lit(0)).cast(AMOUNT_TYPE) for c in ("_a1", "_a2"))
+    return sums.select(
+        *by, F.coalesce(F.col(tier), F.lit(label)).alias(tier), p1.alias("total_principal_type1"),
+        p2.alias("total_principal_type2"), (p2 - p1).cast(DIFF_TYPE).alias("misattribution_amount"),
+        F.col("_n1").cast("bigint").alias("loan_count_type1"), F.col("_n2").cast("bigint").alias("loan_count_type2"),
+    ).orderBy(*by, tier)
