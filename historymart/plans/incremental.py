@@ -30,10 +30,10 @@ REPORT = "report_revenue_misattribution"
 def run_missing(store: HistoryStore, extracts: DataFrame,
                 advance: Callable[[dt.datetime, DataFrame], None]) -> None:
     """Call ``advance`` with the time and the rows of every extract later than the last
-    completed run, in order. The run's quarantined rows are stored before it."""
+    completed run, in order, but for withdrawn ones. The run's quarantined rows are stored before it."""
     last = max(r["run_ts"] or START for r in store.completed())
     for run_ts in run_values(extracts, "extracted_at"):
-        if run_ts.isoformat(sep=" ") > last:
+        if run_ts.isoformat(sep=" ") > last and run_ts.isoformat(sep=" ") not in store.withdrawn:
             store_quarantine(extracts, run_ts, store.root)
             advance(run_ts, extract_at(extracts, run_ts))
 
@@ -59,13 +59,17 @@ def run_on_archive(archive: HistoryArchive, run_ts: dt.datetime, extract_rows: D
     return advance_open_versions(open_rows, last_to, state, run_ts)
 
 
+def apply_missing(archive: HistoryArchive, extracts: DataFrame) -> None:
+    """Apply every extract that the archive lacks, one run each."""
+    run_missing(archive, extracts, lambda run_ts, rows: archive.add(run_ts, run_on_archive(archive, run_ts, rows)))
+
+
 def history_closed_archive(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """All extracts applied to a history whose closed versions are archived once and for all;
     both parts, with the run that archived each version."""
     archive = open_archive(spark, root or job_dir(spark, "history_closed_archive"),
                            read_table(spark, tables_dir, "customer_history"))
-    run_missing(archive, read_table(spark, tables_dir, "customer_extracts"),
-                lambda run_ts, rows: archive.add(run_ts, run_on_archive(archive, run_ts, rows)))
+    apply_missing(archive, read_table(spark, tables_dir, "customer_extracts"))
     return archive.both_parts()
 
 

@@ -12,16 +12,19 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from historymart.sources.history_store import HistoryStore
+from historymart.sources.history_store import HistoryStore, ts_text
+from historymart.sources.logs import add_entry, read_entries
 from historymart.sources.schemas import CUSTOMER_HISTORY_SCHEMA, HISTORY_COLUMNS
 
 # The log's name for the state before the first run; it sorts before every time.
 START = ""
+_WITHDRAWALS_SCHEMA = "run_ts string, log string, withdrawn_at timestamp"
 
 
 class HistoryArchive(HistoryStore):
@@ -29,15 +32,50 @@ class HistoryArchive(HistoryStore):
 
     ``<root>/parts/run=<label>/closed=true``   versions that the run closed
     ``<root>/parts/run=<label>/closed=false``  all open versions after the run
+
+    When a run is withdrawn, a new log takes the place of the old one: it names the parts of the
+    runs before, and new parts for those after. The old log stays, with all that it names.
     """
 
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self._before: str | None = None
+        done = sorted(read_entries(spark, f"{self.root}/_withdrawals", _WITHDRAWALS_SCHEMA), key=lambda r: r.withdrawn_at)
+        self.withdrawn = frozenset(r.run_ts for r in done)
+        if done:
+            self.log_path = done[-1].log
+
     def completed(self) -> list[dict]:
         """Completed runs in order. If a run was completed twice, the first one counts."""
         runs: dict[str, dict] = {}
         for entry in super().completed():
-            runs.setdefault(entry["run_ts"] or START, entry)
+            if self._before is None or (entry["run_ts"] or START) < self._before:
+                runs.setdefault(entry["run_ts"] or START, entry)
         return [runs[k] for k in sorted(runs)]
 
+    def before(self, run_ts: dt.datetime | str) -> HistoryArchive:
+        """The archive as a run finds it, whatever other jobs complete meanwhile."""
+        view = copy(self)
+        view._before = ts_text(run_ts)
+        return view
+
+    def without(self, run_ts: dt.datetime | str) -> HistoryArchive:
+        """The archive with the runs before ``run_ts`` only, to which later runs can be added.
+        It takes this one's place with ``confirm_withdrawal``."""
+        branch, run = copy(self), ts_text(run_ts)
+        branch.log_path = f"{self.log_path}_without_{run.replace(' ', 'T').replace(':', '')}"
+        branch.withdrawn = self.withdrawn | {run}
+        have = {r["run_ts"] or START for r in branch.completed()}
+        for entry in self.before(run_ts).completed():
+            if (entry["run_ts"] or START) not in have:
+                branch.commit(entry["run_ts"] or START, entry["location"])
+        return branch
+
+    def confirm_withdrawal(self, run_ts: dt.datetime | str) -> None:
+        """From now on, whoever opens the archive gets this branch."""
+        add_entry(self.spark, f"{self.root}/_withdrawals", run_ts=F.lit(ts_text(run_ts)),
+                  log=F.lit(self.log_path), withdrawn_at=F.current_timestamp())
+
     def _rows(self, runs: list[dict], closed: bool) -> DataFrame:
         schema = T.StructType([*CUSTOMER_HISTORY_SCHEMA.fields, T.StructField("archived_run", T.TimestampNTZType()),
                                T.StructField("closed", T.BooleanType())])
@@ -62,6 +100,14 @@ class HistoryArchive(HistoryStore):
         runs = self.completed()
         return self._rows(runs, closed=True).unionByName(self._rows(runs[-1:], closed=False))
 
+    def split_at(self, runs: int) -> tuple[DataFrame, DataFrame]:
+        """The versions closed by the first ``runs`` runs, and all others."""
+        done = self.completed()
+        rest = self._rows(done[-1:], closed=False)
+        if done[runs:]:
+            rest = rest.unionByName(self._rows(done[runs:], closed=True))
+        return self._rows(done[:runs], closed=True).select(*HISTORY_COLUMNS), rest.select(*HISTORY_COLUMNS)
+
     def add(self, run_ts: dt.datetime | str, rows: DataFrame) -> None:
         """Complete a run: ``rows`` are all open versions after it and those it closed."""
         location = self.new_location(run_ts).replace("/runs/", "/parts/run=")

@@ -13,15 +13,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from historymart.sources.logs import add_entry, read_entries
 from historymart.sources.schemas import CUSTOMER_HISTORY_SCHEMA, HISTORY_COLUMNS
 
-_RUN_LOG_SCHEMA = T.StructType([
-    T.StructField("run_ts", T.StringType()),
-    T.StructField("location", T.StringType()),
-    T.StructField("committed_at", T.StringType()),
-])
+_RUN_LOG_SCHEMA = "run_ts string, location string, committed_at string"
 
 
 def write_history(df: DataFrame, location: str) -> str:
@@ -34,7 +30,7 @@ def read_history(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(CUSTOMER_HISTORY_SCHEMA).parquet(location)
 
 
-def _ts_text(value: dt.datetime | str) -> str:
+def ts_text(value: dt.datetime | str) -> str:
     return value.isoformat(sep=" ") if isinstance(value, dt.datetime) else str(value)
 
 
@@ -45,6 +41,9 @@ class HistoryStore:
     ``<root>/_run_log/``           one JSON row per committed run
     """
 
+    # Runs whose extract proved faulty; they are not made up for.
+    withdrawn: frozenset[str] = frozenset()
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -52,30 +51,22 @@ class HistoryStore:
 
     def completed(self) -> list[dict]:
         """Committed runs in run order (one small row per run)."""
-        try:
-            log = self.spark.read.schema(_RUN_LOG_SCHEMA).json(self.log_path)
-            rows = log.orderBy("run_ts", "committed_at").collect()
-        except Exception as exc:  # no run committed yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
-        return [r.asDict() for r in rows]
+        runs = read_entries(self.spark, self.log_path, _RUN_LOG_SCHEMA)
+        return sorted((r.asDict() for r in runs), key=lambda r: (r["run_ts"] or "", r["committed_at"]))
 
     def latest(self) -> dict | None:
         runs = self.completed()
         return runs[-1] if runs else None
 
     def new_location(self, run_ts: dt.datetime | str) -> str:
-        label = _ts_text(run_ts).replace(" ", "T").replace(":", "")
+        label = ts_text(run_ts).replace(" ", "T").replace(":", "")
         return f"{self.root}/runs/{label}-{uuid.uuid4().hex[:12]}"
 
     def commit(self, run_ts: dt.datetime | str, location: str) -> dict:
         """Record a finished run; the history at ``location`` must be fully written."""
-        entry = {"run_ts": _ts_text(run_ts), "location": location,
+        entry = {"run_ts": ts_text(run_ts), "location": location,
                  "committed_at": dt.datetime.now(dt.timezone.utc).isoformat()}
-        row = self.spark.range(1).select(*[F.lit(entry[f.name]).cast(f.dataType).alias(f.name)
-                                           for f in _RUN_LOG_SCHEMA.fields])
-        row.write.mode("append").json(self.log_path)
+        add_entry(self.spark, self.log_path, **{name: F.lit(value) for name, value in entry.items()})
         return entry
 
     def read(self, location: str) -> DataFrame:

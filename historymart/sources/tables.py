@@ -11,11 +11,11 @@ import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from historymart.sources.logs import add_entry, read_entries
 from historymart.sources.schemas import TABLE_SCHEMAS
 
 
@@ -51,40 +51,27 @@ def publish(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> Data
     spark = df.sparkSession
     location = f"{table.rstrip('/')}/{uuid.uuid4().hex}"
     df.write.partitionBy(*partition_by).parquet(location)
-    (spark.range(1).select(F.lit(location).alias("location"), F.current_timestamp().alias("built_at"))
-     .write.mode("append").json(f"{table.rstrip('/')}/_builds"))
+    add_entry(spark, f"{table.rstrip('/')}/_builds", location=F.lit(location), built_at=F.current_timestamp())
     return spark.read.schema(df.schema).parquet(location).select(*df.columns)
 
 
 def is_published(spark: SparkSession, table: str) -> bool:
     """Whether a published table has a complete build."""
-    try:
-        spark.read.schema(BUILDS_SCHEMA).json(f"{table.rstrip('/')}/_builds")
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return False
-        raise
-    return True
+    return bool(read_entries(spark, f"{table.rstrip('/')}/_builds", BUILDS_SCHEMA))
 
 
 def released(spark: SparkSession, layer: str) -> list[Row]:
     """The releases of the folder ``layer`` (see ``publish_tables``), oldest first."""
-    try:
-        log = spark.read.schema(RELEASES_SCHEMA).json(f"{layer.rstrip('/')}/_releases")
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return []
-        raise
-    return log.orderBy("built_at").collect()
+    return sorted(read_entries(spark, f"{layer.rstrip('/')}/_releases", RELEASES_SCHEMA), key=lambda r: r.built_at)
 
 
 def read_published(spark: SparkSession, table: str) -> DataFrame:
     """The newest complete build of a table, published alone or in a release with others."""
     layer, _, name = table.rstrip("/").rpartition("/")
     builds = [(r.built_at, r.tables[name]) for r in released(spark, layer) if name in r.tables]
-    if not builds or is_published(spark, table):
-        log = spark.read.schema(BUILDS_SCHEMA).json(f"{layer}/{name}/_builds")
-        builds += [(r.built_at, r.location) for r in log.orderBy(F.desc("built_at")).limit(1).collect()]
+    builds += [(r.built_at, r.location) for r in read_entries(spark, f"{layer}/{name}/_builds", BUILDS_SCHEMA)]
+    if not builds:
+        raise ValueError(f"no complete build of {table}")
     return spark.read.parquet(max(builds)[1])
 
 
@@ -115,9 +102,8 @@ def publish_tables(tables: dict[str, DataFrame], layer: str, threads: int = 4,
             write.result()
     spark = next(iter(tables.values())).sparkSession
     named = F.create_map(*[F.lit(x) for place in places.items() for x in place])
-    (spark.range(1).select(F.lit(label).cast("string").alias("label"), named.alias("tables"),
-                           F.current_timestamp().alias("built_at"))
-     .write.mode("append").json(f"{layer}/_releases"))
+    add_entry(spark, f"{layer}/_releases", label=F.lit(label).cast("string"), tables=named,
+              built_at=F.current_timestamp())
     return {name: spark.read.schema(df.schema).parquet(places[name]).select(*df.columns)
             for name, df in tables.items()}
 
