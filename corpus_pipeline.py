@@ -47,10 +47,12 @@ def remove_repeated_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents of a mix of all sources, each as often as the mix takes it."""
+    """The documents of a mix of all sources, each as often as the mix takes it; those without
+    words are never taken. Columns keep their values whatever their names."""
     shared_dir(spark)
-    mixed = mixing.mix_sources(docs, mixing.word_count("text")).where("copies > 0")
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    rows = docs.select("doc_id", "source", F.struct("*").alias("document"))
+    mixed = mixing.mix_sources(rows, mixing.word_count("document.text")).where("copies > 0")
+    return mixed.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
