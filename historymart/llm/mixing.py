@@ -1,10 +1,12 @@
 """Mix sources to target weights by Pareto order sampling.
 
-Every source gets a target, counted in the documents' sizes. A document is expected
+Every source gets a target, counted in the documents' sizes. Its documents are expected
 ``target / source size`` times in the mix: the whole part of that is certain, the rest is
-its inclusion probability ``p``. Documents are ranked by the odds of a random number divided
-by the odds of ``p``, and are taken in that order until the source reaches its target; one
-further document, whose size fits the remaining gap best, closes it.
+the mean inclusion probability of one more copy. Short documents have a higher probability
+``p`` than long ones, so that no long text weighs heavily by chance; weighted by size, the
+mean is kept exactly. Documents are ranked by the odds of a random number divided by the odds
+of ``p``, and are taken in that order until the source reaches its target; one further
+document, whose size fits the remaining gap best, closes it.
 
 Random numbers are hashes of the document key, so reruns agree. Per source only a few
 numbers reach the driver; documents are neither shuffled nor collected.
@@ -18,6 +20,8 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 CELLS = 1 << 16
+# Size at which a document counts as half long.
+HALF_LONG = 500
 
 
 def word_count(text: str) -> Column:
@@ -40,6 +44,17 @@ def targets(sizes: Sequence[int], weights: Sequence[float], share: float,
     return found
 
 
+def length_rank(size: Column) -> Column:
+    """How long a document is, from 0 to 999; whole numbers, so that sums never depend on row order."""
+    return F.floor(size * 1000 / (size + HALF_LONG)).cast("long")
+
+
+def inclusion(size: Column) -> Column:
+    """Probability of one more copy: ``mean_chance`` on average, 0 to 1 for every document."""
+    spread = F.least(F.col("mean_chance"), 1 - F.col("mean_chance"))
+    return F.col("mean_chance") + spread * (F.col("mean_rank") - length_rank(size)) / 1000
+
+
 def mix_sources(docs: DataFrame, size: Column, *, key: str = "doc_id", source: str = "source",
                 weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
                 seed: int = 7) -> DataFrame:
@@ -54,7 +69,8 @@ def mix_sources(docs: DataFrame, size: Column, *, key: str = "doc_id", source: s
     u = (F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     thin = docs.select(F.col(source).alias("source"), F.coalesce(F.col(key), F.lit(-1 << 63)).alias("key"),
                        size.cast("long").alias("size"), u.alias("u")).where("size > 0").checkpoint()
-    sources = sorted(thin.groupBy("source").agg(F.sum("size").alias("size")).collect(),
+    sources = sorted(thin.groupBy("source").agg(
+        F.sum("size").alias("size"), F.sum(F.col("size") * length_rank(F.col("size"))).alias("ranks")).collect(),
                      key=lambda r: (r.source is None, r.source or ""))
     goal = targets([r["size"] for r in sources], [weights[i % len(weights)] for i in range(len(sources))],
                    share, most)
@@ -62,13 +78,14 @@ def mix_sources(docs: DataFrame, size: Column, *, key: str = "doc_id", source: s
     def per_source(rows: list[tuple], columns: str) -> DataFrame:
         return F.broadcast(spark.createDataFrame(rows, f"source_ string, {columns}"))
 
-    plan = [(r.source, r["size"], t, int(t / r["size"]), t / r["size"] % 1) for r, t in zip(sources, goal)]
-    columns = "source_size long, target double, certain long, chance double"
+    plan = [(r.source, r["size"], t, int(t / r["size"]), t / r["size"] % 1, r["ranks"] / r["size"]) for r, t in zip(sources, goal)]
+    columns = "source_size long, target double, certain long, mean_chance double, mean_rank double"
     same = F.col("source").eqNullSafe(F.col("source_"))
     # Odds of u over odds of the inclusion probability, mapped to 0..1 in the same order.
     order = (F.col("u") * (1 - F.col("chance"))
              / (F.col("u") * (1 - F.col("chance")) + (1 - F.col("u")) * F.col("chance")))
-    ranked = (thin.join(per_source(plan, columns), same).drop("source_").where("chance > 0")
+    ranked = (thin.join(per_source(plan, columns), same).drop("source_").where("mean_chance > 0")
+              .withColumn("chance", inclusion(F.col("size")))
               .withColumn("order", order).withColumn("cell", F.floor(F.col("order") * CELLS))
               .withColumn("wanted", F.col("target") - F.col("certain") * F.col("source_size")))
     cells = ranked.groupBy("source", "wanted", "cell").agg(F.sum("size").alias("words"))
@@ -92,16 +109,16 @@ def mix_sources(docs: DataFrame, size: Column, *, key: str = "doc_id", source: s
             .groupBy("source").agg(F.min(F.struct(fits.alias("fits"), "key")).alias("best")).collect()}
     ended = {r[0]: r[1:3] for r in ends}
     plan = [(*p, *ended.get(p[0], (1.0 if p[4] else 0.0, (1 << 63) - 1)), fill.get(p[0])) for p in plan]
-    added = ["source_size", "target", "certain", "chance", "end_order", "end_key", "fill_key"]
+    added = ["source_size", "target", "certain", "mean_chance", "mean_rank", "chance", "end_order", "end_key", "fill_key"]
     everything = (docs.drop("size", "copies", *added).withColumn("size", size.cast("long"))
                   .join(per_source(plan, columns + ", end_order double, end_key long, fill_key long"),
                         F.col(source).eqNullSafe(F.col("source_")), "left")
-                  .withColumn("u", u).withColumn("key_", F.coalesce(F.col(key), F.lit(-1 << 63))))
-    taken = ((F.col("chance") > 0) & ((F.struct(order.alias("o"), F.col("key_").alias("k"))
+                  .withColumn("chance", inclusion(F.col("size"))).withColumn("u", u).withColumn("key_", F.coalesce(F.col(key), F.lit(-1 << 63))))
+    taken = ((F.col("mean_chance") > 0) & ((F.struct(order.alias("o"), F.col("key_").alias("k"))
                                        <= F.struct(F.col("end_order").alias("o"), F.col("end_key").alias("k")))
                                       | F.col("key_").eqNullSafe(F.col("fill_key"))))
     copies = F.when(F.col("size") > 0, F.col("certain") + taken.cast("int")).otherwise(0)
     return (everything.withColumn("copies", copies.cast("int"))
             .withColumn("source_size", F.coalesce("source_size", F.lit(0)).cast("long"))
             .withColumn("target", F.coalesce("target", F.lit(0.0)))
-            .drop("source_", "u", "key_", "certain", "chance", "end_order", "end_key", "fill_key"))
+            .drop("source_", "u", "key_", "certain", "mean_chance", "mean_rank", "chance", "end_order", "end_key", "fill_key"))

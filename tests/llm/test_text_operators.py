@@ -104,6 +104,24 @@ def test_mix_meets_its_targets_and_repeats_itself(spark):
     assert first.sort_values("doc_id").copies.tolist() == again.sort_values("doc_id").copies.tolist()
 
 
+def test_long_documents_are_repeated_less_often(spark):
+    docs = spark.range(20000).selectExpr("id as doc_id", "'s' as source", "if(id % 2 = 0, 20, 2000) as words")
+    mixed = mixing.mix_sources(docs, F.col("words"), weights=[1]).toPandas()
+    twice = (mixed.copies == 2).groupby(mixed.words).mean()
+    assert (mixed["size"] * mixed.copies).sum() == pytest.approx(mixed.target.iloc[0], rel=1e-3)
+    # Ranks 38 and 800, half a copy on average by size.
+    mean = (20 * 38 + 2000 * 800) / 2020
+    assert twice[20] == pytest.approx(0.5 + 0.5 * (mean - 38) / 1000, abs=0.03)
+    assert twice[2000] == pytest.approx(0.5 + 0.5 * (mean - 800) / 1000, abs=0.03)
+
+
+def test_the_mix_keeps_columns_of_any_name(spark, small_tables):
+    rows = [(i, f"w{i} " * 9, "s", i, -i, str(i)) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copies long, chance long, size string")
+    mixed = corpus_pipeline.mix_to_weights(spark, docs, small_tables)
+    assert mixed.columns == docs.columns and {tuple(r) for r in mixed.collect()} == set(rows)
+
+
 def test_shards_are_near_equal_and_keep_small_groups(spark):
     docs = spark.range(5000).selectExpr("id as doc_id", "if(id < 1500, 7, id div 3) as g", "id % 50 + 16 as bytes")
     out = sharding.shard_by_bytes(docs, 8, F.col("bytes"), group=F.xxhash64("g"), range_rows=200).toPandas()
