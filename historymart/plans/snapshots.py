@@ -38,6 +38,7 @@ from historymart.sources.validation import (
     classify_extract,
     current_loans,
     quarantine_reasons,
+    doubtful_keys,
     quarantined_rows,
     valid_extract_rows,
 )
@@ -108,7 +109,13 @@ def run_snapshot(history: DataFrame | None, extract_rows: DataFrame, run_ts, *,
 def store_quarantine(extracts: DataFrame, run_ts, root: str) -> None:
     """Store the invalid rows of one run with their reasons, once per attempt at the run."""
     rows = extracts.where(F.col("extracted_at") == ts_literal(run_ts))
-    publish(quarantined_rows(rows), f"{root}/quarantine/{run_ts:%Y-%m-%dT%H%M%S}")
+    doubtful = doubtful_keys(rows).persist()
+    try:
+        doubtful.count()
+        chosen = rows.join(doubtful, rows["customer_id"].eqNullSafe(doubtful["_key"]), "left_semi")
+        publish(quarantined_rows(chosen), f"{root}/quarantine/{run_ts:%Y-%m-%dT%H%M%S}")
+    finally:
+        doubtful.unpersist()
 
 
 def _store_new_history(spark: SparkSession, df: DataFrame, job: str, extracts: DataFrame,
