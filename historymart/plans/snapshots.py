@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,8 +38,8 @@ from historymart.sources.tables import load_table, publish, read_table
 from historymart.sources.validation import (
     classify_extract,
     current_loans,
-    quarantine_reasons,
     doubtful_keys,
+    quarantine_reasons,
     quarantined_rows,
     valid_extract_rows,
 )
@@ -107,7 +108,11 @@ def run_snapshot(history: DataFrame | None, extract_rows: DataFrame, run_ts, *,
 
 
 def store_quarantine(extracts: DataFrame, run_ts, root: str) -> None:
-    """Store the invalid rows of one run with their reasons, once per attempt at the run."""
+    """Store the invalid rows of one run with their reasons, once per attempt at the run.
+
+    Most customers have one row with a stamp, which nothing can be wrong with. The others are found
+    first, by their keys alone; they are kept while the rows are chosen, so that Spark knows how
+    few they are and leaves the rows where they are."""
     rows = extracts.where(F.col("extracted_at") == ts_literal(run_ts))
     doubtful = doubtful_keys(rows).persist()
     try:
@@ -261,20 +266,18 @@ def rebuild_orphan_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def changed_customers(old: DataFrame, new: DataFrame) -> DataFrame:
     """Customers whose set of distinct versions differs between two histories."""
-    cols = HISTORY_COLUMNS
-    a = old.select(*cols).dropDuplicates()
-    b = new.select(*cols).dropDuplicates()
-    return (a.exceptAll(b).select("customer_id")
-            .unionByName(b.exceptAll(a).select("customer_id")).distinct())
+    sides = old.select(*HISTORY_COLUMNS, F.lit(0).alias("_side")).unionByName(
+        new.select(*HISTORY_COLUMNS, F.lit(1).alias("_side")))
+    return (sides.groupBy(*HISTORY_COLUMNS).agg(F.min("_side").alias("_first"), F.max("_side").alias("_last"))
+            .where("_first = _last").select("customer_id").distinct())
 
 
 def refresh_point_in_time_facts(stored_facts: DataFrame, loans: DataFrame,
-                                old_history: DataFrame, new_history: DataFrame) -> DataFrame:
-    """Incremental refresh of the at-origination fact: only loans of customers whose
-    versions changed are re-attributed; other loans' stored rows are kept untouched.
-    Equal to rebuilding the fact on ``new_history`` when ``stored_facts`` was built from
-    ``old_history`` and the same loans."""
-    changed = changed_customers(old_history, new_history)
+                                changed: DataFrame, new_history: DataFrame) -> DataFrame:
+    """Incremental refresh of the at-origination fact: only loans of the ``changed`` customers
+    are re-attributed; other loans' stored rows are kept untouched. Equal to rebuilding the
+    fact on ``new_history`` when ``stored_facts`` was built from the same loans and a history
+    that differs from it in no other customer."""
     keep = stored_facts.join(changed, "customer_id", "left_anti").select(*stored_facts.columns)
     affected = loans.join(changed, "customer_id", "left_semi")
     redo = marts.type2_facts(affected, new_history)
@@ -282,21 +285,26 @@ def refresh_point_in_time_facts(stored_facts: DataFrame, loans: DataFrame,
 
 
 def fct_type2_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Refresh the stored at-origination fact after replaying the extracts, recomputing
-    only the loans of customers whose versions changed, and store the merged fact."""
-    loans = marts.loans_current(spark, tables_dir)
-    old_history = marts.stored_history(spark, tables_dir)
+    """Refresh the stored at-origination fact after applying all extracts, recomputing
+    only the loans of customers whose versions changed, and store the merged fact.
+
+    The history is kept as an archive: versions closed before the first run are in it once, so
+    only the others are compared to find the changed customers."""
+    from historymart.plans.incremental import apply_missing, open_archive  # it builds on this module
+
     root = job_dir(spark, "fct_type2_upsert")
-    stored = f"{root}/fct_loans_type2_before"
-    marts.type2_facts(loans, old_history).write.parquet(stored)
-    new_history = replay_extracts(spark, read_table(spark, tables_dir, "customer_history"),
-                                  read_table(spark, tables_dir, "customer_extracts"),
-                                  f"{root}/history")
-    merged = refresh_point_in_time_facts(spark.read.parquet(stored), loans, old_history,
-                                         distinct_history(new_history))
-    target = f"{root}/fct_loans_type2"
-    merged.write.parquet(target)
-    return spark.read.parquet(target)
+    archive = open_archive(spark, f"{root}/history", read_table(spark, tables_dir, "customer_history"))
+    loans = marts.loans_current(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stored = publish(marts.type2_facts(loans, archive.both_parts()), f"{root}/fct_loans_type2_before")
+        apply_missing(archive, read_table(spark, tables_dir, "customer_extracts"))
+        _, later = archive.split_at(1)
+        changed = changed_customers(archive.open_after(archive.completed()[0]), later)
+        return publish(refresh_point_in_time_facts(
+            stored, loans, changed, distinct_history(archive.both_parts().select(*HISTORY_COLUMNS))),
+            f"{root}/fct_loans_type2")
+    finally:
+        loans.unpersist()
 
 
 # ---------------------------------------------------------------- extract comparison

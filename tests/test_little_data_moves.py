@@ -4,14 +4,22 @@ from historymart.operators.snapshot import initial_snapshot
 from historymart.plans import snapshots
 from historymart.sources.tables import read_published
 from historymart.sources.validation import doubtful_keys, quarantined_rows
-from tests.builders import EXTRACT1, RUN1, customer, extract_df, ts
+from tests.builders import EXTRACT1, EXTRACT2, RUN1, customer, extract_df, ts
 from tests.oracle import norm_rows
+from tests.test_plans import plan_text
 
 
 def history(spark, rows):
     return initial_snapshot(extract_df(spark, rows))
 
 
+def test_changed_customers_take_one_comparison_of_rows(spark):
+    old, new = history(spark, [*EXTRACT1, EXTRACT1[0]]), history(spark, [*EXTRACT2, EXTRACT2[2]])
+    changed = snapshots.changed_customers(old, new)
+    assert {r[0] for r in changed.collect()} == {1, 2, 4, 6}
+    assert plan_text(snapshots.changed_customers(old, new)).count("Exchange hashpartitioning") <= 2
+
+
 def test_quarantine_looks_only_at_doubtful_customers(spark, tmp_path):
     same = customer(7, "Standard", "2024-01-10 09:00:00")
     rows = extract_df(spark, [*EXTRACT1, customer(1, "Premium", "2024-01-11 09:00:00"), customer(8, "Premium", None),
