@@ -75,19 +75,18 @@ def apply_changes(history: DataFrame, changes: DataFrame, *, key: str = "custome
     # A delete closes the open version with the latest start (then version key, then the
     # other columns), as in a snapshot run, and leaves the next one open. So the n-th open
     # version belongs to the changes that follow n - 1 deletes: its segment.
-    rank = Window.partitionBy(key).orderBy(
-        F.col("_state").desc(), F.col("_s_vf").desc(), F.col("_s_vk").desc(),
+    # All windows share two sort orders, since each sort holds its rows in memory: this one
+    # until segments are known, and (key, segment, order) from then on.
+    arrival = Window.partitionBy(key).orderBy(
+        F.col("_state").desc(), F.col(order).asc_nulls_first(), F.col("_s_vf").desc(), F.col("_s_vk").desc(),
         *[F.col(c).desc() for c in image], F.col("_s_synced").desc())
-    ch = ch.withColumn("_rank", F.row_number().over(rank))
-
-    by_key = Window.partitionBy(key).orderBy(F.col(order).asc_nulls_first())
-    before = by_key.rowsBetween(Window.unboundedPreceding, -1)
+    deletes_before = F.sum(F.col("_del").cast("int")).over(arrival.rowsBetween(Window.unboundedPreceding, -1))
     is_del = F.coalesce(F.col(op) == F.lit(DELETE_OP), F.lit(False))
     is_up = F.coalesce(F.col(op).isin(*UPSERT_OPS) & F.col(updated_at).isNotNull(), F.lit(False))
     u = F.col(updated_at)
-    ch = ch.select("*", is_del.alias("_del"), is_up.alias("_up"),
-                   F.when(F.col("_state"), F.col("_rank") - 1).otherwise(
-                       F.coalesce(F.sum(is_del.cast("int")).over(before), F.lit(0))).alias("_seg"))
+    ch = ch.select("*", is_del.alias("_del"), is_up.alias("_up"))
+    ch = ch.select("*", F.when(F.col("_state"), F.row_number().over(arrival) - 1)
+                   .otherwise(F.coalesce(deletes_before, F.lit(0))).alias("_seg"))
 
     seg = Window.partitionBy(key, "_seg").orderBy(F.col(order).asc_nulls_first())
     seg_all = seg.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -109,6 +108,8 @@ def apply_changes(history: DataFrame, changes: DataFrame, *, key: str = "custome
         F.when(F.col("_open_seg") & (F.col("_m1") > F.col("_vf0")), F.col("_m1")),
         F.when(~F.col("_open_seg") & (F.col("_m2") > F.col("_u1")), F.col("_m2"))))
     ch = ch.select("*", eff_del.alias("_eff_del"), seg_close.alias("_g"))
+    before = (Window.partitionBy(key).orderBy("_seg", F.col(order).asc_nulls_first())
+              .rowsBetween(Window.unboundedPreceding, -1))
     last_close = F.greatest(F.col("_l0"), F.max("_g").over(before))
     ch = ch.select("*", last_close.alias("_ls"))
 

@@ -1,10 +1,13 @@
 """What the large jobs exchange, sort and store (all rows are made up for the tests)."""
 
+import re
+
+from historymart.operators.changes import apply_changes
 from historymart.operators.snapshot import initial_snapshot
 from historymart.plans import snapshots
 from historymart.sources.tables import read_published
 from historymart.sources.validation import doubtful_keys, quarantined_rows
-from tests.builders import EXTRACT1, EXTRACT2, RUN1, customer, extract_df, ts
+from tests.builders import EXTRACT1, EXTRACT2, RUN1, cdc_df, customer, extract_df, ts
 from tests.oracle import norm_rows
 from tests.test_plans import plan_text
 
@@ -29,3 +32,9 @@ def test_quarantine_looks_only_at_doubtful_customers(spark, tmp_path):
     stored = read_published(spark, f"{tmp_path}/quarantine/2024-02-01T000000").collect()
     assert norm_rows(stored) == norm_rows(quarantined_rows(rows).collect())
     assert {r.customer_id for r in stored} == {None, 1, 8}
+
+
+def test_the_change_fold_sorts_twice(spark):
+    changes = cdc_df(spark, [(1, 1, "update", "2024-02-01 00:00:00", "2024-02-01 00:00:00", "Premium", "2024-02-01 00:00:00")])
+    text = plan_text(apply_changes(history(spark, EXTRACT1), changes))
+    assert len(re.findall(r"Sort \[customer_id#\d+L? ASC NULLS FIRST, ", text)) == 2
