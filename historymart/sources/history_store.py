@@ -22,7 +22,7 @@ _RUN_LOG_SCHEMA = "run_ts string, location string, committed_at string"
 
 def write_history(df: DataFrame, location: str) -> str:
     """Write a full history to a new folder; refuses to replace an existing one."""
-    df.select(*HISTORY_COLUMNS).write.mode("errorifexists").parquet(location)
+    df.select(*HISTORY_COLUMNS).write.mode("errorifexists").option("compression", "zstd").parquet(location)
     return location
 
 

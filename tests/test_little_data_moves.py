@@ -3,11 +3,12 @@
 import re
 
 from historymart.operators.changes import apply_changes
+from historymart.operators.reconcile import misattribution_report
 from historymart.operators.snapshot import initial_snapshot
-from historymart.plans import snapshots
+from historymart.plans import marts, snapshots
 from historymart.sources.tables import read_published
 from historymart.sources.validation import doubtful_keys, quarantined_rows
-from tests.builders import EXTRACT1, EXTRACT2, RUN1, cdc_df, customer, extract_df, ts
+from tests.builders import EXTRACT1, EXTRACT2, GOLDEN_LOANS, RUN1, cdc_df, customer, extract_df, loans_df, ts
 from tests.oracle import norm_rows
 from tests.test_plans import plan_text
 
@@ -16,6 +17,16 @@ def history(spark, rows):
     return initial_snapshot(extract_df(spark, rows))
 
 
+def test_the_report_of_a_build_is_summed_from_its_facts(spark, tmp_path):
+    loans, versions = loans_df(spark, GOLDEN_LOANS), history(spark, [*EXTRACT1, customer(1, None, "2024-01-12 09:00:00")])
+    built = marts.build_marts_from(spark, versions, loans, str(tmp_path))
+    report = marts.report_on_facts(built)["report_revenue_misattribution"]
+    assert "customer_id" not in plan_text(report)
+    expected = norm_rows(misattribution_report(loans, versions).collect())
+    assert norm_rows(report.collect()) == expected
+    assert norm_rows(read_published(spark, f"{tmp_path}/marts/report_revenue_misattribution").collect()) == expected
+
+
 def test_changed_customers_take_one_comparison_of_rows(spark):
     old, new = history(spark, [*EXTRACT1, EXTRACT1[0]]), history(spark, [*EXTRACT2, EXTRACT2[2]])
     changed = snapshots.changed_customers(old, new)
