@@ -114,7 +114,7 @@ class HistoryArchive(HistoryStore):
         closed = F.col("valid_to").isNotNull()
         of_run = F.lit(None if run_ts == START else str(run_ts)).cast("timestamp_ntz")
         (rows.select(*HISTORY_COLUMNS, F.when(closed, of_run).alias("archived_run"), closed.alias("closed"))
-         .write.partitionBy("closed").parquet(location))
+         .write.option("compression", "zstd").partitionBy("closed").parquet(location))
         self.commit(run_ts, location)
 
 

@@ -2,10 +2,13 @@
 
 import re
 
+from historymart.operators.attribution import distinct_history
 from historymart.operators.changes import apply_changes
 from historymart.operators.reconcile import misattribution_report
 from historymart.operators.snapshot import initial_snapshot
 from historymart.plans import marts, snapshots
+from historymart.plans.incremental import open_archive
+from historymart.sources.history_store import read_history, write_history
 from historymart.sources.tables import read_published
 from historymart.sources.validation import doubtful_keys, quarantined_rows
 from tests.builders import EXTRACT1, EXTRACT2, GOLDEN_LOANS, RUN1, cdc_df, customer, extract_df, loans_df, ts
@@ -49,3 +52,10 @@ def test_the_change_fold_sorts_twice(spark):
     changes = cdc_df(spark, [(1, 1, "update", "2024-02-01 00:00:00", "2024-02-01 00:00:00", "Premium", "2024-02-01 00:00:00")])
     text = plan_text(apply_changes(history(spark, EXTRACT1), changes))
     assert len(re.findall(r"Sort \[customer_id#\d+L? ASC NULLS FIRST, ", text)) == 2
+
+
+def test_stored_histories_are_packed_tightly(spark, tmp_path):
+    versions = distinct_history(history(spark, EXTRACT1))
+    whole = read_history(spark, write_history(versions, f"{tmp_path}/whole"))
+    archive = open_archive(spark, f"{tmp_path}/archive", versions)
+    assert all(".zstd." in name for df in (whole, archive.current()) for name in df.inputFiles())
