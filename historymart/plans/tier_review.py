@@ -42,7 +42,8 @@ def tier_review_cycle(spark: SparkSession, tables_dir: str, root: str | None = N
     """Review all customers, store the reviewed customer source, fold it into the history, build
     the marts from it, and return the customers whose loans current-tier reports relabel."""
     root = root or job_dir(spark, "tier_review_cycle")
-    extracts, loans = read_table(spark, tables_dir, "customer_extracts"), marts.loans_current(spark, tables_dir)
+    extracts = read_table(spark, tables_dir, "customer_extracts")
+    loans = publish(marts.loans_current(spark, tables_dir), f"{root}/loans_current")
     archive = open_archive(spark, f"{root}/history", read_table(spark, tables_dir, "customer_history"))
     apply_missing(archive, extracts)
     latest = extracts.where(F.col("extracted_at") == extracts.select(F.max("extracted_at")).scalar()).select(*CUSTOMER_COLUMNS)

@@ -17,7 +17,8 @@ from historymart.sources.logs import add_entry
 from historymart.sources.schemas import HISTORY_COLUMNS
 from historymart.sources.tables import read_published, read_table
 from historymart.sources.validation import valid_extract_rows
-from tests.builders import GOLDEN_HISTORY, RUN1, RUN2, RUN3, customer, history_df, interval_set, loans_df, ts
+from tests.builders import (
+    GOLDEN_HISTORY, GOLDEN_LOANS, RUN1, RUN2, RUN3, customer, history_df, interval_set, loans_df, ts)
 from tests.oracle import assert_same, norm_rows
 from tests.test_restatement import version
 from tests.test_stored_layouts import BACK, EXTRACTS, RUN4, tables_of
@@ -94,6 +95,7 @@ def test_a_review_reaches_source_history_and_marts(spark, tmp_path):
         (4, "High-Risk", "Standard", 1, Decimal("12800.00")), (6, "Standard", "Premium", 1, Decimal("51200.00"))}
     open_now = {(c, t) for c, t, _, end in interval_set(HistoryArchive(spark, f"{root}/history").both_parts()) if end is None}
     assert open_now == {(1, "Premium"), (2, "Premium"), (4, "Standard"), (5, "Premium"), (6, "Premium")}
+    assert read_published(spark, f"{root}/loans_current").count() == len(GOLDEN_LOANS)  # chosen once, for review and marts
     after = read_published(spark, f"{root}/marts/fct_loans_type2").select("loan_id", "risk_tier_at_origination")
     assert norm_rows(after.collect()) == norm_rows(before.select("loan_id", "risk_tier_at_origination").collect())
 
