@@ -20,7 +20,7 @@ from historymart.session import job_dir
 from historymart.sources.history_archive import START, BucketedHistory, HistoryArchive, bucket_of_customer
 from historymart.sources.history_store import HistoryStore, run_values
 from historymart.sources.schemas import HISTORY_COLUMNS
-from historymart.sources.tables import read_published, read_table, released
+from historymart.sources.tables import publish, read_published, read_table, released
 from historymart.sources.validation import classify_extract
 
 KEY = "customer_id"
@@ -115,7 +115,8 @@ def monthly_refresh_cycle(spark: SparkSession, tables_dir: str, root: str | None
     call builds them before it goes on to the next extract."""
     root = root or job_dir(spark, "monthly_refresh_cycle")
     archive = open_archive(spark, f"{root}/history", read_table(spark, tables_dir, "customer_history"))
-    loans = marts.loans_current(spark, tables_dir)
+    # Stored once: every refresh joins the same current loans.
+    loans = publish(marts.loans_current(spark, tables_dir), f"{root}/loans_current")
     done = {r.label for r in released(spark, f"{root}/marts")}
     if (last := archive.completed()[-1]["run_ts"]) and last not in done:
         refresh_month(spark, archive, loans, root)

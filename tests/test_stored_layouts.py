@@ -142,4 +142,5 @@ def test_each_month_replaces_all_marts_in_one_step(spark, tmp_path, monkeypatch)
     assert [tuple(r)[1:] for r in found.where(f"extracted_at = '{RUN3}'").orderBy("risk_tier").collect()] == GOLDEN_REPORT
     assert {str(r[0]) for r in found.select("extracted_at").distinct().collect()} == {RUN1, RUN2, RUN3}
     assert read_published(spark, f"{root}/marts/dim_customers").count() == 5
+    assert read_published(spark, f"{root}/loans_current").count() == len(GOLDEN_LOANS)  # chosen once, for all months
     assert norm_rows(incremental.monthly_refresh_cycle(spark, tables, root).collect()) == norm_rows(found.collect())
